@@ -49,3 +49,32 @@ def assert_no_violations(report: DataFrame) -> None:
     if bad:
         detail = "; ".join(f"{r['table_name']}.{r['check_name']}({r['column_list']})={r['violations']}" for r in bad)
         raise IntegrityError(f"constraint violations: {detail}")
+
+
+def constraint_report(tables: dict, constraints) -> DataFrame:
+    """Violation counts of declared constraints, one row per constraint, in order.
+
+    ``constraints`` holds tuples ``(table, check, columns)`` with check
+    ``not_null`` or ``unique``, and ``(table, "foreign_key", (column,),
+    (parent_table, parent_column))``.
+    """
+    parts = []
+    for pos, spec in enumerate(constraints):
+        table, check, cols = spec[0], spec[1], tuple(spec[2])
+        df = tables[table]
+        if check == "not_null":
+            counted = df.agg(F.count_if(F.col(cols[0]).isNull()).alias("violations"))
+        elif check == "unique":
+            counted = count_unique_violations(df, cols)
+        elif check == "foreign_key":
+            parent, parent_col = spec[3]
+            counted = count_fk_violations(df.select(cols[0]), tables[parent], cols[0], parent_col)
+        else:
+            raise ValueError(f"unknown check {check}")
+        parts.append(counted.select(F.lit(pos).alias("pos"), F.lit(table).alias("table_name"),
+                                    F.lit(check).alias("check_name"), F.lit(",".join(cols)).alias("column_list"),
+                                    F.col("violations").cast("bigint").alias("violations")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("pos").drop("pos")
