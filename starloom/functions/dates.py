@@ -66,3 +66,14 @@ def month_key(date_col) -> Column:
     """yyyymm of a date, used to partition the fact table."""
     d = _c(date_col)
     return (F.year(d) * 100 + F.month(d)).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime or 'YYYY-MM-DD HH:MM:SS' text.
+
+    Built from text, so the wall time does not shift with any time zone.
+    """
+    if isinstance(value, Column):
+        return value
+    text = value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
