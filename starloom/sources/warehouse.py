@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import full_date_of, month_key
-from starloom.sources.tables import CITY_SCHEMA, CONDITION_SCHEMA, COUNTRY_SCHEMA, DATE_SCHEMA, FACT_SCHEMA
+from starloom.sources.tables import (CITY_SCHEMA, CONDITION_SCHEMA, COUNTRY_SCHEMA, DATE_SCHEMA, FACT_SCHEMA,
+                                     STAGE_SCHEMA)
 
 # Tables of the warehouse, their schemas, and the fact's partition column.
 WAREHOUSE_SCHEMAS = {
@@ -23,6 +24,8 @@ WAREHOUSE_SCHEMAS = {
     "city": CITY_SCHEMA,
     "conditions": CONDITION_SCHEMA,
     "temperature": FACT_SCHEMA,
+    "stage": STAGE_SCHEMA,
+    "reply_rejects": "response_id BIGINT, city STRING, status INT, reason STRING, batch STRING",
 }
 FACT_TABLE = "temperature"
 FACT_PARTITION = "month"
@@ -78,6 +81,18 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic").partitionBy(FACT_PARTITION)
          .parquet(self.path(FACT_TABLE)))
 
+    def exists(self, table: str) -> bool:
+        try:
+            self.spark.read.parquet(self.path(table)).schema
+            return True
+        except Exception as err:  # only "path does not exist" means absent
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return False
+            raise
+
+    def read_or_empty(self, table: str) -> DataFrame:
+        return self.read(table) if self.exists(table) else self.empty(table)
+
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
 
