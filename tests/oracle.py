@@ -58,7 +58,7 @@ def assert_same(spark_df, duck_df: pd.DataFrame, rel: float = 1e-9) -> None:
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
-            if x[0] == "2num" and y[0] == "2num":
+            if x[0] == "2num" and y[0] == "2num" and rel > 0:
                 assert math.isclose(float(x[1]), float(y[1]), rel_tol=rel, abs_tol=1e-12), (ra, rb)
             else:
                 assert x == y, (ra, rb)
