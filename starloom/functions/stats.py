@@ -43,3 +43,18 @@ def mean_sql(col: str, scale: int = MEAN_SCALE) -> str:
     """The same mean as SQL text, for engines that run the reference queries."""
     x = f"(CASE WHEN {nan_sql(col)} THEN NULL ELSE {col} END)"
     return f"(CAST(SUM(CAST({x} AS DECIMAL(38,{scale}))) AS DOUBLE) / COUNT({x}))"
+
+
+# log2 of the sketch size K: about 0.8% relative standard error once the
+# sketch leaves its exact list mode.
+DISTINCT_SKETCH_LG_K = 14
+
+
+def approx_distinct(col, lg_k: int = DISTINCT_SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values (DataSketches HLL).
+
+    The sketch keeps exact hash lists while a group is small, so small
+    groups are counted exactly, and it switches to HLL registers as it
+    grows.  Partial sketches merge across tasks.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_c(col), lg_k)).cast("double")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import CALENDAR_DAYS, full_date_of
 from starloom.functions.ranges import ALL_TEMP_RANGES, range_predicate
-from starloom.functions.stats import exact_mean, mean_sql, nan_sql
+from starloom.functions.stats import approx_distinct, exact_mean, mean_sql, nan_sql
 from starloom.functions.text import format_metric
 from starloom.operators import report as rep
 from starloom.operators.cleaning import facet_filter
+from starloom.operators.joins import bounded_broadcast
 from starloom.operators.keys import number_rows
 from starloom.session import scratch_path
 from starloom.sources.csv_export import export_csv, read_csv_text
@@ -247,10 +248,10 @@ SELECT CAST(temperature_id AS VARCHAR) AS temperature_id,
 FROM r WHERE condition_name IN ('Rain', 'Clear', 'Fog') AND temp_range IN ('<10°C', '≥30°C')"""
 
 
-def approx_city_count_by_date(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cities per day (HyperLogLog++, relative standard deviation ``rsd``)."""
+def approx_city_count_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct cities per day from mergeable HLL sketches."""
     frame = load_report_frame(spark, folder)
-    return (frame.groupBy("date_id").agg(F.approx_count_distinct("city_name", rsd).cast("double").alias("est_cities"))
+    return (frame.groupBy("date_id").agg(approx_distinct("city_name").alias("est_cities"))
             .select(full_date_of("date_id").alias("full_date"), "est_cities"))
 
 
@@ -264,7 +265,7 @@ def approx_city_temp_quantiles(spark: SparkSession, folder: str, accuracy: int =
     t = SourceTables(spark, folder)
     temps = (t.wh_temperature.select("city_id", "temp")
              .filter(F.col("temp").isNotNull() & ~F.isnan("temp"))
-             .join(t.wh_city.select("city_id", "city_name"), "city_id"))
+             .join(bounded_broadcast(t.wh_city.select("city_id", "city_name")), "city_id"))
     q = F.percentile_approx("temp", [0.5, 0.9], accuracy)
     return (temps.groupBy("city_name").agg(F.count(F.lit(1)).alias("facts"), q.alias("q"))
             .select("city_name", "facts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))

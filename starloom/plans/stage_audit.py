@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_id_of, in_calendar
-from starloom.functions.stats import nan_sql
+from starloom.functions.stats import approx_distinct, nan_sql
 from starloom.operators.cleaning import dedup_by_id
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.stage import (STAGE_COLUMNS, cities_with_country, first_failed_rule,
@@ -150,11 +150,10 @@ SELECT insert_time, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT c
 FROM {_DEDUP} GROUP BY insert_time"""
 
 
-def approx_stage_city_count(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct city names and countries in the stage (HyperLogLog++)."""
+def approx_stage_city_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct city names and countries in the stage, from HLL sketches."""
     s = SourceTables(spark, folder).observations
-    return s.agg(F.approx_count_distinct("city", rsd).cast("double").alias("est_cities"),
-                 F.approx_count_distinct("country", rsd).cast("double").alias("est_countries"))
+    return s.agg(approx_distinct("city").alias("est_cities"), approx_distinct("country").alias("est_countries"))
 
 
 def dimension_candidates(stage: DataFrame) -> DataFrame:

@@ -26,15 +26,12 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-# Reader options that give back each field's text: an empty field reads as
-# the empty string, because no field can equal the NUL null marker.
+# Reader options that give back each field's text (quoted fields may span lines).
 CSV_READ_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "\u0000",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -65,8 +62,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The data lines of an export, each field as text (the header line removed)."""
+    """The data lines of an export, each field as text (the header line removed).
+
+    The CSV reader yields NULL for an empty field; it is returned as the
+    empty text the file holds.
+    """
     schema = ", ".join(f"`{c}` STRING" for c in columns)
     rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     first = columns[0]
-    return rows.filter(F.col(first) != F.lit(first))
+    text = rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+    return text.filter(F.col(first) != F.lit(first))
