@@ -48,8 +48,9 @@ def range_predicate(col, selected: Sequence[str], edges: Sequence[float] = TEMP_
                     labels: Sequence[str] = TEMP_LABELS, missing_label: str = UNKNOWN) -> Column:
     """The same selection as ``bucketize(col).isin(selected)``, written as comparisons.
 
-    Plain comparisons on the raw column can be pushed to the Parquet scan,
-    where a label test cannot.
+    Without the missing label the result is ``(ranges) AND NOT isnan``: the
+    range comparisons can be pushed to the Parquet scan and NaN (which
+    compares above every number in Spark) is removed after it.
     """
     c = _c(col)
     parts = []
@@ -58,17 +59,16 @@ def range_predicate(col, selected: Sequence[str], edges: Sequence[float] = TEMP_
         if label not in selected:
             continue
         lo, hi = bounds[i], bounds[i + 1]
-        cond = ~F.isnan(c)
+        cond = F.lit(True)
         if lo is not None:
-            cond = cond & (c >= F.lit(lo))
+            cond = c >= F.lit(lo)
         if hi is not None:
-            cond = cond & (c < F.lit(hi))
+            cond = (cond & (c < F.lit(hi))) if lo is not None else (c < F.lit(hi))
         parts.append(cond)
+    ranges = None
+    for p in parts:
+        ranges = p if ranges is None else (ranges | p)
+    numbers = ranges & ~F.isnan(c) if ranges is not None else None
     if missing_label in selected:
-        parts.append(is_missing(c))
-    if not parts:
-        return F.lit(False)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out | p
-    return out
+        return is_missing(c) if numbers is None else (numbers | is_missing(c))
+    return numbers if numbers is not None else F.lit(False)
