@@ -69,3 +69,56 @@ def new_conditions(stage: DataFrame, existing: DataFrame | None) -> DataFrame:
         F.col("conditions").alias("condition_name"), "description")
     numbered = load_dimension(firsts, existing, "condition_name", "condition_id")
     return numbered.select("condition_id", "condition_name", "description")
+
+
+# Dimensions built together, and their (name, attribute) columns.
+DIMENSIONS = {
+    "country": ("country_id", "country_name", None),
+    "city": ("city_id", "city_name", "country_name"),
+    "conditions": ("condition_id", "condition_name", "description"),
+}
+
+
+def dimension_firsts(stage: DataFrame) -> DataFrame:
+    """Per dimension and name, the attribute of the lowest-id stage row, from one scan.
+
+    Columns: dim, name, attr.  Cities count only rows with a country (their
+    attribute is that country); conditions carry the row's description.
+    """
+    rows = stage.selectExpr(
+        "id", "stack(3, 'country', country, CAST(NULL AS STRING), 'city', city, country, "
+        "'conditions', conditions, description) AS (dim, name, attr)")
+    rows = rows.filter(F.col("name").isNotNull() & ((F.col("dim") != "city") | F.col("attr").isNotNull()))
+    # The lowest id per name is a hash aggregate on fixed-width values; the
+    # attribute is then fetched by joining the few (dim, name, id) winners
+    # back, instead of carrying strings through a sort-based aggregate.
+    lowest = rows.groupBy("dim", "name").agg(F.min("id").alias("id"))
+    return rows.join(lowest, ["dim", "name", "id"], "left_semi").dropDuplicates(["dim", "name"]).drop("id")
+
+
+def new_dimension_rows(stage: DataFrame, existing: dict | None = None) -> dict:
+    """New country, city and conditions rows, numbered together in one pass.
+
+    ``existing`` maps each dimension to its current table (or is None for an
+    empty warehouse).  Each dimension's new names get keys after its own
+    largest key, in code-point order of the name.
+    """
+    firsts = dimension_firsts(stage)
+    starts = {}
+    if existing:
+        known = None
+        for dim, (id_col, name_col, _) in DIMENSIONS.items():
+            names = existing[dim].select(F.lit(dim).alias("dim"), F.col(name_col).alias("name"))
+            known = names if known is None else known.unionByName(names)
+            starts[dim] = max_key(existing[dim], id_col)
+        firsts = firsts.join(known, ["dim", "name"], "left_anti")
+    numbered = number_rows(firsts, ["name"], "key", group="dim", starts=starts).persist()
+    out = {}
+    for dim, (id_col, name_col, attr) in DIMENSIONS.items():
+        rows = numbered.filter(F.col("dim") == dim).select(F.col("key").alias(id_col), F.col("name").alias(name_col),
+                                                          *([F.col("attr").alias(attr)] if attr else []))
+        out[dim] = rows
+    countries = out["country"] if not existing else existing["country"].unionByName(out["country"])
+    out["city"] = (out["city"].join(bounded_broadcast(countries.select("country_id", "country_name")), "country_name")
+                   .select("city_id", "city_name", "country_id"))
+    return out

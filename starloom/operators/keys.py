@@ -21,32 +21,49 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def number_rows(df: DataFrame, order: Sequence, id_col: str, start: int = 0) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence, id_col: str, start: int = 0,
+                group: str | None = None, starts: dict | None = None) -> DataFrame:
     """Add ``id_col`` = start+1, start+2, ... following ``order``.
 
-    ``order`` must be a total order of the rows (unique keys), so the result
-    does not depend on partitioning.  The range-partitioned, sorted rows are
-    checkpointed once, which freezes partition membership between the job
-    that sizes the partitions and the one that uses the numbers.
+    ``order`` must be a total order of the rows (within a group), so the
+    result does not depend on partitioning.  With ``group``, each group is
+    numbered on its own from ``starts[group value]`` (default ``start``).
+
+    The range-partitioned, sorted rows are checkpointed once, which freezes
+    partition membership between the job that sizes the partitions and the
+    one that uses the numbers.  Only one row per (partition, group) reaches
+    the driver.
     """
-    cols = [_col(c) for c in order]
-    staged = (df.repartitionByRange(*cols)
-                .sortWithinPartitions(*cols)
-                .withColumn(_ROW, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    cols = ([F.col(group)] if group else []) + [_col(c) for c in order]
+    source = df.persist()  # read by the range sampling and the checkpoint job; computed once
+    staged = (source.repartitionByRange(*cols)
+                    .sortWithinPartitions(*cols)
+                    .withColumn(_ROW, F.monotonically_increasing_id())
+                    .checkpoint(eager=True))
+    source.unpersist()
     part = F.shiftright(F.col(_ROW), _LOW_BITS)
     index = F.col(_ROW).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
-    # One row per partition: bounded by the partition count, not the data.
-    sizes = {r["p"]: r["n"] for r in staged.groupBy(part.alias("p"))
-             .agg((F.max(index) + 1).alias("n")).collect()}
+    key = F.col(group) if group else F.lit(None).cast("string")
+    sizes = (staged.groupBy(part.alias("p"), key.alias("g"))
+             .agg(F.min(index).alias("first"), F.count(F.lit(1)).alias("n")).collect())
     if not sizes:
         return staged.withColumn(id_col, F.lit(None).cast("bigint")).drop(_ROW)
-    offsets, running = [], 0
-    for p in range(max(sizes) + 1):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    base = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
-    return staged.withColumn(id_col, (F.lit(start) + base + index + 1).cast("bigint")).drop(_ROW)
+    running: dict = {}
+    bases = []
+    for r in sorted(sizes, key=lambda r: r["p"]):
+        g = r["g"]
+        begin = running.get(g, (starts or {}).get(g, start))
+        bases.append((r["p"], g, begin - r["first"]))
+        running[g] = begin + r["n"]
+    spark = df.sparkSession
+    offsets = spark.createDataFrame(bases, "_p BIGINT, _g STRING, _base BIGINT")
+    joined = staged.withColumn("_p", part)
+    if group:
+        joined = joined.withColumn("_g", key.cast("string")).join(F.broadcast(offsets), ["_p", "_g"])
+    else:
+        joined = joined.join(F.broadcast(offsets.drop("_g")), "_p")
+    return (joined.withColumn(id_col, (F.col("_base") + index + 1).cast("bigint"))
+            .drop(_ROW, "_p", "_g", "_base"))
 
 
 def max_key(df: DataFrame, id_col: str) -> int:

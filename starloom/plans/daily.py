@@ -31,12 +31,15 @@ def stage_replies(responses: DataFrame, warehouse: Warehouse, load_time) -> bool
     stage is replaced only when the batch has rows; otherwise the old stage
     stays.  Returns whether a batch was staged.
     """
-    accepted, rejects = split_responses(responses)
+    classified = classify_replies(responses).persist()
+    accepted = classified.filter(F.col("reason").isNull())
+    rejects = classified.filter(F.col("reason").isNotNull())
     batch = stage_batch(flatten_days(accepted), load_time)
     run = str(load_time)
     (rejects.select("response_id", "city", "status", "reason", F.lit(run).alias("batch"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
      .parquet(warehouse.path("reply_rejects")))
+    classified.unpersist()
     if batch.isEmpty():
         return False
     warehouse.overwrite("stage", batch)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import CALENDAR_DAYS, ntz_literal
 from starloom.operators.checks import assert_no_violations, constraint_report
-from starloom.operators.dimensions import dim_date, new_cities, new_conditions, new_countries
+from starloom.operators.dimensions import dim_date, new_cities, new_conditions, new_countries, new_dimension_rows
 from starloom.operators.facts import new_fact, upsert_fact, winners
 from starloom.operators.keys import max_key
 from starloom.operators.replay import replay_runs
@@ -54,9 +54,8 @@ def check_load(tables: dict[str, DataFrame]) -> None:
 
 def build_reload(spark: SparkSession, stage: DataFrame, load_time) -> dict[str, DataFrame]:
     """Calendar, dimensions and fact rebuilt from the stage, keys 1..n."""
-    countries = new_countries(stage, None)
-    cities = new_cities(stage, countries, None)
-    conditions = new_conditions(stage, None)
+    dims = new_dimension_rows(stage)
+    countries, cities, conditions = dims["country"], dims["city"], dims["conditions"]
     best = winners(stage, cities, conditions)
     fact = new_fact(best, ntz_literal(load_time))
     return {"date": dim_date(spark), "country": countries, "city": cities,
@@ -77,7 +76,16 @@ def full_reload(stage: DataFrame, warehouse: Warehouse, load_time) -> None:
 
 
 def merge_dimensions(stage: DataFrame, warehouse: Warehouse, which=("country", "city", "conditions")) -> None:
-    """Append stage members new to the dimensions; existing rows never change."""
+    """Append stage members new to the dimensions; existing rows never change.
+
+    Merging all three builds them in one pass (countries are appended
+    first, so each new city finds its country).
+    """
+    if tuple(which) == ("country", "city", "conditions"):
+        dims = new_dimension_rows(stage, {d: warehouse.read(d) for d in which})
+        for d in which:
+            warehouse.append(d, dims[d])
+        return
     if "country" in which:
         warehouse.append("country", new_countries(stage, warehouse.read("country")))
     if "city" in which:

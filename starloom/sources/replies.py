@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import ntz_literal
 from starloom.operators.keys import number_rows
+from starloom.operators.partitioning import ensure_parallel
 
 # Country given to every staged row: the daily run only requests cities of one country.
 DEFAULT_COUNTRY = "Brazil"
@@ -30,7 +31,9 @@ def _valid_day(day: Column) -> Column:
 
 def classify_replies(responses: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
     """Add ``days`` (the parsed day elements, NULL when absent) and ``reason``
-    (NULL for an accepted reply)."""
+    (NULL for an accepted reply).  Bodies are spread over the cluster first
+    when the input arrives in too few partitions."""
+    responses = ensure_parallel(responses)
     doc = F.try_parse_json(F.col(body))
     is_object = doc.isNotNull() & F.col(body).rlike(_OBJECT_START)
     days = F.try_variant_get(doc, "$.days", "array<variant>")
