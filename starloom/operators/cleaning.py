@@ -53,3 +53,26 @@ def facet_filter(df: DataFrame, selection: Mapping[str, Sequence[str] | None],
         test = predicates[col] if predicates and col in predicates else F.col(col).isin(list(values))
         cond = cond & test
     return df.filter(cond)
+
+
+def conform(df: DataFrame, schema, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Coerce rows to a target schema.
+
+    Present columns are cast with ``try_cast`` (a value that does not fit
+    becomes NULL instead of failing the job); absent columns take their
+    default (a literal or a Column) or NULL.  An explicit NULL stays NULL:
+    defaults only fill columns the input lacks.
+    """
+    from pyspark.sql.types import StructType
+
+    target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    have = set(df.columns)
+    cols = []
+    for field in target.fields:
+        if field.name in have:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            value = (defaults or {}).get(field.name)
+            lit = value if isinstance(value, Column) else F.lit(value)
+            cols.append(lit.cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -13,14 +13,26 @@ from starloom.operators.stage import latest_per_grain, usable
 FACT_COLUMNS = ("temperature_id", "date_id", "city_id", "condition_id", "temp", "insert_time")
 
 
-def winners(stage: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
+class DuplicateGrainError(ValueError):
+    """A batch holds two usable rows for one (date, city) and no winner rule was chosen."""
+
+
+def winners(stage: DataFrame, cities: DataFrame, conditions: DataFrame, on_duplicate: str = "last") -> DataFrame:
     """Usable stage rows of known cities, the highest id per (date, city), as keys.
 
-    Columns: date_id, city_id, condition_id, temp, id.
+    Columns: date_id, city_id, condition_id, temp, id.  With
+    ``on_duplicate="error"`` a (date, city) held by two distinct ids raises
+    before anything is written, as an upsert without a winner rule would.
     """
     city_ids = bounded_broadcast(cities.select(F.col("city_name").alias("city"), "city_id"))
     cond_ids = bounded_broadcast(conditions.select(F.col("condition_name").alias("conditions"), "condition_id"))
     known = stage.filter(usable()).join(city_ids.select("city"), "city", "left_semi")
+    if on_duplicate == "error":
+        clash = known.groupBy("city", "date").agg(F.count_distinct("id").alias("ids")).filter("ids > 1")
+        if not clash.isEmpty():
+            raise DuplicateGrainError(f"{clash.count()} (city, date) keys have several stage rows")
+    elif on_duplicate != "last":
+        raise ValueError(f"unknown on_duplicate {on_duplicate}")
     best = latest_per_grain(known, ("id", "city", "date", "temp", "conditions"))
     return (best.join(city_ids, "city").join(cond_ids, "conditions")
             .select(date_id_of("date").alias("date_id"), "city_id", "condition_id", "temp", "id"))

@@ -52,23 +52,23 @@ def check_load(tables: dict[str, DataFrame]) -> None:
     assert_no_violations(constraint_report(tables, specs))
 
 
-def build_reload(spark: SparkSession, stage: DataFrame, load_time) -> dict[str, DataFrame]:
+def build_reload(spark: SparkSession, stage: DataFrame, load_time, on_duplicate: str = "last") -> dict[str, DataFrame]:
     """Calendar, dimensions and fact rebuilt from the stage, keys 1..n."""
     dims = new_dimension_rows(stage)
     countries, cities, conditions = dims["country"], dims["city"], dims["conditions"]
-    best = winners(stage, cities, conditions)
+    best = winners(stage, cities, conditions, on_duplicate)
     fact = new_fact(best, ntz_literal(load_time))
     return {"date": dim_date(spark), "country": countries, "city": cities,
             "conditions": conditions, "temperature": fact}
 
 
-def full_reload(stage: DataFrame, warehouse: Warehouse, load_time) -> None:
+def full_reload(stage: DataFrame, warehouse: Warehouse, load_time, on_duplicate: str = "last") -> None:
     """Replace the warehouse with tables rebuilt from the stage.
 
     The new tables are checkpointed and checked before the old ones are
     emptied (fact first) and rewritten (calendar, dimensions, fact).
     """
-    tables = build_reload(warehouse.spark, stage, load_time)
+    tables = build_reload(warehouse.spark, stage, load_time, on_duplicate)
     check_load(tables)
     warehouse.reset()
     for name in ("date", "country", "city", "conditions", "temperature"):
@@ -94,7 +94,7 @@ def merge_dimensions(stage: DataFrame, warehouse: Warehouse, which=("country", "
         warehouse.append("conditions", new_conditions(stage, warehouse.read("conditions")))
 
 
-def merge_batch(stage: DataFrame, warehouse: Warehouse, load_time) -> None:
+def merge_batch(stage: DataFrame, warehouse: Warehouse, load_time, on_duplicate: str = "last") -> None:
     """Upsert one stage batch into the warehouse, keeping existing keys.
 
     Only the fact months the batch touches are read and rewritten (dynamic
@@ -103,7 +103,7 @@ def merge_batch(stage: DataFrame, warehouse: Warehouse, load_time) -> None:
     """
     lt = ntz_literal(load_time)
     merge_dimensions(stage, warehouse)
-    best = winners(stage, warehouse.read("city"), warehouse.read("conditions")).checkpoint()
+    best = winners(stage, warehouse.read("city"), warehouse.read("conditions"), on_duplicate).checkpoint()
     # One value per calendar month the batch touches: bounded by the calendar.
     months = [r[0] for r in best.select(fact_month().alias("m")).distinct().collect()]
     if not months:

@@ -178,3 +178,35 @@ def test_metric_text(spark):
     got = [r[0] for r in df.select(format_metric("m", "n")).collect()]
     assert got == ["0.12", "2.67", "1234.50", "0.38", "nan", "–", "-0.00"]
     assert got[:4] == [f"{x:.2f}" for x in (0.125, 2.675, 1234.5, 0.375)]
+
+
+def test_duplicate_grain_rule(spark, first_load):
+    from starloom.operators.facts import DuplicateGrainError
+    later = dt.datetime(2024, 1, 10, 6, 0, 0)
+    batch = [(12, "Belem", "Brazil", dt.date(2024, 1, 6), 26.0, "Haze", "Hazy."),
+             (14, "Belem", "Brazil", dt.date(2024, 1, 6), 26.5, "Haze", "Hazy.")]
+    before = first_load.read("temperature").count()
+    with pytest.raises(DuplicateGrainError):
+        merge_batch(stage_of(spark, batch, later), first_load, later, on_duplicate="error")
+    assert first_load.read("temperature").count() == before
+    merge_batch(stage_of(spark, batch, later), first_load, later, on_duplicate="last")
+    assert first_load.read("temperature").filter("city_id = 4").first()["temp"] == 26.5
+
+
+def test_catalog_registration(spark, first_load):
+    from starloom.sources.catalog import register_warehouse
+    names = register_warehouse(spark, first_load)
+    assert {"dim.city", "dim.country", "dim.conditions", "dim.date", "fact.temperature"} <= set(names)
+    got = spark.sql("SELECT c.city_name, count(*) AS n FROM fact.temperature f JOIN dim.city c USING (city_id) "
+                    "GROUP BY c.city_name").collect()
+    assert {r["city_name"]: r["n"] for r in got} == {"Recife": 3, "Curitiba": 2, "Natal": 1}
+
+
+def test_conform_casts_and_fills(spark):
+    from starloom.operators.cleaning import conform
+    raw = spark.createDataFrame([("Recife", "2024-01-06", "30.5"), ("Natal", "not a date", None)],
+                                "city STRING, date STRING, temp STRING")
+    out = conform(raw, STAGE_SCHEMA, {"country": "Brazil", "insert_time": F.lit("2024-01-09 06:00:00")}).collect()
+    assert out[0]["date"] == dt.date(2024, 1, 6) and out[0]["temp"] == 30.5 and out[0]["country"] == "Brazil"
+    assert out[1]["date"] is None and out[1]["temp"] is None and out[1]["id"] is None
+    assert out[1]["insert_time"] == dt.datetime(2024, 1, 9, 6, 0, 0)
