@@ -269,3 +269,31 @@ def approx_city_temp_quantiles(spark: SparkSession, folder: str, accuracy: int =
     q = F.percentile_approx("temp", [0.5, 0.9], accuracy)
     return (temps.groupBy("city_name").agg(F.count(F.lit(1)).alias("facts"), q.alias("q"))
             .select("city_name", "facts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def city_temperature_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's coldest and hottest report day (earliest day on ties) and its fact count.
+
+    Missing temperatures count as facts but never as an extreme; a city
+    whose temperatures are all missing has NULL extremes.
+    """
+    frame = load_report_frame(spark, folder)
+    valued = F.when(~F.isnan("temp"), F.col("temp"))
+    cold = F.min_by(F.struct(valued.alias("t"), F.col("date_id").alias("d")),
+                    F.when(valued.isNotNull(), F.struct(valued, F.col("date_id"))))
+    hot = F.min_by(F.struct(valued.alias("t"), F.col("date_id").alias("d")),
+                   F.when(valued.isNotNull(), F.struct(-valued, F.col("date_id"))))
+    out = frame.groupBy("city_name").agg(F.count(F.lit(1)).alias("facts"), cold.alias("c"), hot.alias("h"))
+    return out.select("city_name", F.col("c.t").alias("min_temp"), full_date_of("c.d").alias("min_date"),
+                      F.col("h.t").alias("max_temp"), full_date_of("h.d").alias("max_date"), "facts")
+
+
+CITY_TEMPERATURE_EXTREMES_SQL = REPORT_ROWS_SQL + """,
+v AS (SELECT city_name, full_date, CASE WHEN temp_range = 'Unknown' THEN NULL ELSE temp END AS t FROM r),
+lo AS (SELECT city_name, t AS min_temp, full_date AS min_date FROM v WHERE t IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY t, full_date) = 1),
+hi AS (SELECT city_name, t AS max_temp, full_date AS max_date FROM v WHERE t IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY t DESC, full_date) = 1),
+n AS (SELECT city_name, CAST(count(*) AS BIGINT) AS facts FROM r GROUP BY city_name)
+SELECT n.city_name, lo.min_temp, lo.min_date, hi.max_temp, hi.max_date, n.facts
+FROM n LEFT JOIN lo USING (city_name) LEFT JOIN hi USING (city_name)"""

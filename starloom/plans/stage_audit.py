@@ -209,3 +209,52 @@ FROM observations o
 JOIN wh_city c ON c.city_name = o.city
 JOIN wh_condition k ON k.condition_name = o.conditions
 WHERE o.temp IS NOT NULL AND o.date {_CAL}"""
+
+
+def fact_stage_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """City-days where the warehouse fact lags the latest usable stage revision.
+
+    kind 'missing_in_fact': the stage has a usable revision for a city-day
+    the fact lacks (by city name); 'changed': both exist but temp (NaN
+    equals NaN) or condition name differ.  Fact rows must resolve to a city,
+    a condition and a calendar date; stage rows to a calendar date.  Both
+    sides are one row per (date, city) before the full outer join.
+    """
+    from starloom.functions.dates import CALENDAR_DAYS, full_date_of
+
+    t = SourceTables(spark, folder)
+    latest = latest_per_grain(t.observations.filter(usable()), ("id", "city", "date", "temp", "conditions"))
+    stage = latest.select(F.col("date").alias("full_date"), F.col("city").alias("city_name"),
+                          F.col("temp").alias("stage_temp"), F.col("conditions").alias("stage_condition"))
+    fact = (t.wh_temperature.filter(F.col("date_id").between(1, CALENDAR_DAYS))
+            .join(bounded_broadcast(t.wh_city.select("city_id", "city_name")), "city_id")
+            .join(bounded_broadcast(t.wh_condition.select("condition_id", "condition_name")), "condition_id")
+            .select(full_date_of("date_id").alias("full_date"), "city_name", F.col("temp").alias("fact_temp"),
+                    F.col("condition_name").alias("fact_condition")))
+    j = stage.join(fact, ["full_date", "city_name"], "left")
+    same_temp = F.col("fact_temp").eqNullSafe(F.col("stage_temp")) | (F.isnan("fact_temp") & F.isnan("stage_temp"))
+    kind = (F.when(F.col("fact_condition").isNull(), F.lit("missing_in_fact"))
+            .when(~same_temp | (F.col("fact_condition") != F.col("stage_condition")), F.lit("changed")))
+    return (j.withColumn("kind", kind).filter(F.col("kind").isNotNull())
+            .select("full_date", "city_name", "kind", "fact_temp", "stage_temp", "fact_condition", "stage_condition"))
+
+
+FACT_STAGE_DRIFT_SQL = f"""
+WITH latest AS (
+  SELECT date AS full_date, city AS city_name, temp AS stage_temp, conditions AS stage_condition
+  FROM observations
+  WHERE city IS NOT NULL AND date IS NOT NULL AND temp IS NOT NULL AND conditions IS NOT NULL AND date {_CAL}
+  QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY id DESC) = 1),
+fact AS (
+  SELECT DATE '2000-01-01' + CAST(f.date_id - 1 AS INTEGER) AS full_date, c.city_name, f.temp AS fact_temp,
+         k.condition_name AS fact_condition
+  FROM wh_temperature f JOIN wh_city c ON c.city_id = f.city_id JOIN wh_condition k ON k.condition_id = f.condition_id
+  WHERE f.date_id BETWEEN 1 AND 36161),
+j AS (
+  SELECT l.full_date, l.city_name, f.fact_temp, l.stage_temp, f.fact_condition, l.stage_condition,
+         CASE WHEN f.fact_condition IS NULL THEN 'missing_in_fact'
+              WHEN NOT (CAST(f.fact_temp AS VARCHAR) = CAST(l.stage_temp AS VARCHAR))
+                   OR f.fact_condition <> l.stage_condition THEN 'changed' END AS kind
+  FROM latest l LEFT JOIN fact f ON f.full_date = l.full_date AND f.city_name = l.city_name)
+SELECT full_date, city_name, kind, fact_temp, stage_temp, fact_condition, stage_condition FROM j
+WHERE kind IS NOT NULL"""
