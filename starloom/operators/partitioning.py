@@ -12,5 +12,7 @@ def ensure_parallel(df: DataFrame, minimum: int | None = None) -> DataFrame:
     its rows there would use one core.  Inputs that are already split widely
     (the normal case on a cluster) are returned as they are, with no shuffle.
     """
+    if df.isStreaming:
+        return df  # each micro-batch is spread when it is processed
     n = minimum or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
