@@ -77,7 +77,7 @@ def fetch_responses(plan: DataFrame, transport, target: str, parallelism: int |
     ``parallelism`` bounds the concurrent requests (one task per slice).
     """
     n = parallelism or plan.sparkSession.sparkContext.defaultParallelism
-    replies = plan.repartition(n).mapInPandas(_sender(transport), FETCH_SCHEMA)
+    replies = (plan.repartition(n).mapInPandas(_sender(transport), FETCH_SCHEMA)
+               .withColumn("response_id", F.monotonically_increasing_id()))
     replies.write.mode("overwrite").parquet(target)
-    saved = plan.sparkSession.read.parquet(target)
-    return saved.withColumn("response_id", F.monotonically_increasing_id())
+    return plan.sparkSession.read.parquet(target)
