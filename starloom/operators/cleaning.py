@@ -21,10 +21,20 @@ def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def dedup_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per id, for tables whose rows with equal ids are copies."""
+    """One row per id (any of its rows)."""
     return df.dropDuplicates([id_col])
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per id for tables whose rows with equal ids are exact copies.
+
+    Equal to ``dedup_by_id`` there, but planned as a hash aggregate on the
+    row itself, with no sort: ``dropDuplicates`` keeps its string columns in
+    an aggregation buffer, which Spark can only run sort-based.
+    """
+    return df.distinct()
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], attrs: Sequence[str], order_col: str,
                   highest: bool = False) -> DataFrame:
     """For each key, the attributes of the row with the lowest (or highest) ``order_col``.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_id_of
-from starloom.operators.cleaning import dedup_by_id
+from starloom.operators.cleaning import drop_copies
 from starloom.operators.keys import number_rows
 from starloom.operators.stage import usable
 
@@ -31,7 +31,7 @@ RUN = "insert_time"
 
 
 def replay_runs(stage: DataFrame) -> dict[str, DataFrame]:
-    s = dedup_by_id(stage)
+    s = drop_copies(stage)
     first = F.struct(F.col(RUN), F.col("id"))
 
     countries = number_rows(

@@ -103,15 +103,18 @@ def merge_batch(stage: DataFrame, warehouse: Warehouse, load_time, on_duplicate:
     """
     lt = ntz_literal(load_time)
     merge_dimensions(stage, warehouse)
-    best = winners(stage, warehouse.read("city"), warehouse.read("conditions"), on_duplicate).checkpoint()
+    # reused by the month list and the upsert; the upsert result is checkpointed before writing
+    best = winners(stage, warehouse.read("city"), warehouse.read("conditions"), on_duplicate).persist()
     # One value per calendar month the batch touches: bounded by the calendar.
     months = [r[0] for r in best.select(fact_month().alias("m")).distinct().collect()]
     if not months:
+        best.unpersist()
         return
     fact = warehouse.read("temperature", with_partition=True)
     start = max_key(fact, "temperature_id")
     touched = fact.filter(F.col("month").isin(months)).drop("month")
     merged = upsert_fact(touched, best, lt, start).checkpoint()
+    best.unpersist()
     check_load({"temperature": merged})
     warehouse.overwrite_fact_months(merged)
 

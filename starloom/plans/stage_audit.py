@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_id_of, in_calendar
 from starloom.functions.stats import approx_distinct, nan_sql
-from starloom.operators.cleaning import dedup_by_id
+from starloom.operators.cleaning import drop_copies
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.stage import (STAGE_COLUMNS, cities_with_country, first_failed_rule,
                                       latest_per_grain, usable)
@@ -48,7 +48,7 @@ def unresolved_rows(stage: DataFrame) -> DataFrame:
     rows are found with a window per (city, date), a group of a few
     revisions at most.
     """
-    s = dedup_by_id(stage)
+    s = drop_copies(stage)
     has = cities_with_country(stage).withColumn("_has_city_row", F.lit(True))
     r = s.join(has, "city", "left").withColumn(
         "reason", first_failed_rule(F.coalesce(F.col("_has_city_row"), F.lit(False))))
@@ -84,7 +84,7 @@ def late_stage_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stage rows loaded more than the refetch window after their observed day."""
     s = SourceTables(spark, folder).observations
     late = F.datediff(F.to_date("insert_time"), F.col("date"))
-    return dedup_by_id(
+    return drop_copies(
         s.filter(F.col("date").isNotNull() & (late > REFETCH_WINDOW_DAYS))
         .select("id", "city", "date", "insert_time", late.cast("int").alias("days_late")))
 
@@ -134,7 +134,7 @@ QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY id DESC) = 1"""
 
 def stage_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily run (one insert_time): ids loaded, cities, date span and rows unusable for facts."""
-    s = dedup_by_id(SourceTables(spark, folder).observations
+    s = drop_copies(SourceTables(spark, folder).observations
                     .select("id", "city", "date", "temp", "conditions", "insert_time"))
     return (s.groupBy("insert_time")
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("city").alias("cities"),
@@ -199,7 +199,7 @@ def resolve_keys(stage: DataFrame, city: DataFrame, condition: DataFrame) -> Dat
 def resolve_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable stage id with its existing warehouse keys."""
     t = SourceTables(spark, folder)
-    return dedup_by_id(resolve_keys(t.observations, t.wh_city, t.wh_condition))
+    return drop_copies(resolve_keys(t.observations, t.wh_city, t.wh_condition))
 
 
 RESOLVE_FACT_KEYS_SQL = f"""
