@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import checkpointed
+
 _ROW = "_starloom_row"
 _LOW_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
@@ -36,10 +38,9 @@ def number_rows(df: DataFrame, order: Sequence, id_col: str, start: int = 0,
     """
     cols = ([F.col(group)] if group else []) + [_col(c) for c in order]
     source = df.persist()  # read by the range sampling and the checkpoint job; computed once
-    staged = (source.repartitionByRange(*cols)
-                    .sortWithinPartitions(*cols)
-                    .withColumn(_ROW, F.monotonically_increasing_id())
-                    .checkpoint(eager=True))
+    staged = checkpointed(source.repartitionByRange(*cols)
+                                .sortWithinPartitions(*cols)
+                                .withColumn(_ROW, F.monotonically_increasing_id()))
     source.unpersist()
     part = F.shiftright(F.col(_ROW), _LOW_BITS)
     index = F.col(_ROW).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))

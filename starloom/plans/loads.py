@@ -20,7 +20,7 @@ from starloom.operators.dimensions import dim_date, new_cities, new_conditions,
 from starloom.operators.facts import new_fact, upsert_fact, winners
 from starloom.operators.keys import max_key
 from starloom.operators.replay import replay_runs
-from starloom.session import scratch_path
+from starloom.session import checkpointed, scratch_path
 from starloom.sources.tables import SourceTables
 from starloom.sources.warehouse import Warehouse, fact_month
 
@@ -113,7 +113,7 @@ def merge_batch(stage: DataFrame, warehouse: Warehouse, load_time, on_duplicate:
     fact = warehouse.read("temperature", with_partition=True)
     start = max_key(fact, "temperature_id")
     touched = fact.filter(F.col("month").isin(months)).drop("month")
-    merged = upsert_fact(touched, best, lt, start).checkpoint()
+    merged = checkpointed(upsert_fact(touched, best, lt, start))
     best.unpersist()
     check_load({"temperature": merged})
     warehouse.overwrite_fact_months(merged)
@@ -177,7 +177,7 @@ def replay(stage: DataFrame, warehouse: Warehouse) -> None:
     Computed set-wise for all runs (see ``starloom.operators.replay``),
     checked, then written; a rerun after a stop writes the same tables.
     """
-    tables = {k: v.checkpoint() for k, v in replay_runs(stage).items()}
+    tables = {k: checkpointed(v) for k, v in replay_runs(stage).items()}
     check_load(tables)
     warehouse.reset()
     warehouse.overwrite("date", dim_date(warehouse.spark))

@@ -44,18 +44,19 @@ def unresolved_rows(stage: DataFrame) -> DataFrame:
     """Stage rows (one per id) that a full reload would not load, with the first reason.
 
     The city's country check joins a distinct city list (adaptive execution
-    broadcasts it when small, or splits a hot city when not); superseded
-    rows are found with a window per (city, date), a group of a few
-    revisions at most.
+    broadcasts it when small, or splits a hot city when not).  Only rows
+    that pass every rule go through the superseded test, a window per
+    (city, date): a few revisions at most, and never a NULL key.
     """
     s = drop_copies(stage)
     has = cities_with_country(stage).withColumn("_has_city_row", F.lit(True))
     r = s.join(has, "city", "left").withColumn(
         "reason", first_failed_rule(F.coalesce(F.col("_has_city_row"), F.lit(False))))
-    top = F.max(F.when(F.col("reason").isNull(), F.col("id"))).over(Window.partitionBy("city", "date"))
-    r = r.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("id") < top), F.lit("superseded"))
-                     .otherwise(F.col("reason")))
-    return r.filter(F.col("reason").isNotNull()).select(*STAGE_COLUMNS, "reason")
+    broken = r.filter(F.col("reason").isNotNull())
+    ok = r.filter(F.col("reason").isNull())
+    top = F.max("id").over(Window.partitionBy("city", "date"))
+    superseded = ok.withColumn("_top", top).filter(F.col("id") < F.col("_top")).withColumn("reason", F.lit("superseded"))
+    return broken.select(*STAGE_COLUMNS, "reason").unionByName(superseded.select(*STAGE_COLUMNS, "reason"))
 
 
 def unresolved_stage_rows(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:

@@ -63,3 +63,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/starloom-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Reliable checkpoints survive the loss of the executors that computed
+    them, unlike cached or locally checkpointed data.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,7 +20,7 @@ from starloom.operators.dimensions import new_conditions, new_countries
 from starloom.operators.facts import upsert_fact
 from starloom.operators.keys import max_key, number_rows
 from starloom.operators.joins import bounded_broadcast
-from starloom.session import scratch_path
+from starloom.session import checkpointed, scratch_path
 from starloom.sources.replies import classify_replies, flatten_days
 from starloom.sources.tables import RESPONSES_SCHEMA, STAGE_SCHEMA
 from starloom.sources.warehouse import Warehouse
@@ -195,7 +195,7 @@ def start_daily_means(observations: DataFrame, root: str, available_now: bool =
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        before = _known_cities(spark, root).select("city").checkpoint()
+        before = checkpointed(_known_cities(spark, root).select("city"))
         months = set(_fold_latest(spark, root, batch))
         _fold_cities(spark, root, batch)
         cities = _known_cities(spark, root)
@@ -203,7 +203,7 @@ def start_daily_means(observations: DataFrame, root: str, available_now: bool =
         gained = cities.select("city").join(before, "city", "left_anti")
         months |= {r[0] for r in latest.join(gained, "city", "left_semi").select("bucket").distinct().collect()}
         if months:
-            fresh = _daily_means(latest.filter(F.col("bucket").isin(sorted(months))), cities).checkpoint()
+            fresh = checkpointed(_daily_means(latest.filter(F.col("bucket").isin(sorted(months))), cities))
             (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
              .parquet(f"{root}/daily_means"))
         batch.unpersist()
@@ -262,8 +262,8 @@ def start_fact_upsert(observations: DataFrame, root: str, available_now: bool =
                     .select(date_id_of("date").alias("date_id"), "city_id", "condition_id", "temp"))
             fact = wh.read("temperature", with_partition=True)
             touched = fact.filter(F.col("month").isin(sorted(months))).drop("month")
-            merged = upsert_fact(touched, best, F.lit(str(load_time)).cast("timestamp_ntz"),
-                                 max_key(fact, "temperature_id")).checkpoint()
+            merged = checkpointed(upsert_fact(touched, best, F.lit(str(load_time)).cast("timestamp_ntz"),
+                                              max_key(fact, "temperature_id")))
             wh.overwrite_fact_months(merged)
         batch.unpersist()
     return _start(observations, root, handle, available_now)

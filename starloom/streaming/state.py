@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import checkpointed
+
 # Buckets of state tables keyed by name alone.
 NAME_BUCKETS = 64
 
@@ -50,7 +52,7 @@ def fold_into(spark: SparkSession, path: str, schema: str, incoming: DataFrame,
     if not touched:
         return []
     old = read_state(spark, path, schema).filter(F.col(bucket).isin(touched))
-    merged = reduce(old.unionByName(incoming.select(*old.columns))).checkpoint()
+    merged = checkpointed(reduce(old.unionByName(incoming.select(*old.columns))))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(bucket).parquet(path))
     return touched
