@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_id_of
-from starloom.operators.cleaning import drop_copies
 from starloom.operators.keys import number_rows
 from starloom.operators.stage import usable
 
@@ -31,25 +30,33 @@ RUN = "insert_time"
 
 
 def replay_runs(stage: DataFrame) -> dict[str, DataFrame]:
-    s = drop_copies(stage)
+    # Every aggregate below (min, and min_by / max_by over (run, id)) gives the
+    # same answer whether or not a row's exact copies are present, so the
+    # stage is used as it is, without a deduplicating shuffle.
+    s = stage
     first = F.struct(F.col(RUN), F.col("id"))
 
-    countries = number_rows(
-        s.filter(F.col("country").isNotNull()).groupBy(F.col("country").alias("country_name"))
-        .agg(F.min(RUN).alias("first_run")),
-        ["first_run", "country_name"], "country_id")
+    # First run of every country, city (with a country) and condition, with the
+    # attribute of its lowest-id row in that run; numbered together, each
+    # dimension by (first run, name).
+    members = s.selectExpr(
+        RUN, "id", "stack(3, 'country', country, CAST(NULL AS STRING), 'city', city, country, "
+        "'conditions', conditions, description) AS (dim, name, attr)")
+    members = members.filter(F.col("name").isNotNull() & ((F.col("dim") != "city") | F.col("attr").isNotNull()))
+    firsts = members.groupBy("dim", "name").agg(
+        F.min_by(F.struct(F.col(RUN).alias("first_run"), F.col("attr")), first).alias("f"))
+    numbered = number_rows(firsts.select("dim", "name", "f.first_run", "f.attr"), ["first_run", "name"], "key",
+                           group="dim").persist()
 
-    city_rows = s.filter(F.col("city").isNotNull() & F.col("country").isNotNull())
-    city_first = city_rows.groupBy(F.col("city").alias("city_name")).agg(
-        F.min_by(F.struct(F.col(RUN).alias("first_run"), F.col("country").alias("country_name")), first).alias("f"))
-    cities = number_rows(city_first.select("city_name", "f.first_run", "f.country_name"),
-                         ["first_run", "city_name"], "city_id")
-    cities = cities.join(countries.select("country_name", "country_id"), "country_name")
+    def dim(name: str) -> DataFrame:
+        return numbered.filter(F.col("dim") == name)
 
-    cond_first = s.filter(F.col("conditions").isNotNull()).groupBy(F.col("conditions").alias("condition_name")).agg(
-        F.min_by(F.struct(F.col(RUN).alias("first_run"), F.col("description")), first).alias("f"))
-    conditions = number_rows(cond_first.select("condition_name", "f.first_run", "f.description"),
-                             ["first_run", "condition_name"], "condition_id")
+    countries = dim("country").select(F.col("key").alias("country_id"), F.col("name").alias("country_name"))
+    cities = (dim("city").select(F.col("key").alias("city_id"), F.col("name").alias("city_name"),
+                                 F.col("attr").alias("country_name"), "first_run")
+              .join(countries, "country_name"))
+    conditions = dim("conditions").select(F.col("key").alias("condition_id"), F.col("name").alias("condition_name"),
+                                          F.col("attr").alias("description"))
 
     joined = cities.select(F.col("city_name").alias("city"), "city_id", F.col("first_run").alias("city_run"))
     eligible = (s.filter(usable()).join(joined, "city")
@@ -63,8 +70,8 @@ def replay_runs(stage: DataFrame) -> dict[str, DataFrame]:
             .select("temperature_id", "date_id", "city_id", "condition_id",
                     F.col("w.temp").alias("temp"), F.col("w.loaded").alias("insert_time")))
     return {
-        "country": countries.select("country_id", "country_name"),
+        "country": countries,
         "city": cities.select("city_id", "city_name", "country_id"),
-        "conditions": conditions.select("condition_id", "condition_name", "description"),
+        "conditions": conditions,
         "temperature": fact,
     }

@@ -18,10 +18,10 @@ STAGE_COLUMNS = ("id", "city", "country", "date", "temp", "conditions", "descrip
 GRAIN = ("city", "date")
 
 
-def usable(df: DataFrame | None = None) -> Column:
-    cond = (F.col("city").isNotNull() & F.col("date").isNotNull() & F.col("temp").isNotNull()
+def usable() -> Column:
+    """City, date, temp and conditions present (NaN counts) and the date in the calendar."""
+    return (F.col("city").isNotNull() & F.col("date").isNotNull() & F.col("temp").isNotNull()
             & F.col("conditions").isNotNull() & in_calendar("date"))
-    return cond
 
 
 def first_failed_rule(has_city_row: Column) -> Column:

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import CALENDAR_DAYS, ntz_literal
+from starloom.functions.dates import ntz_literal
 from starloom.operators.checks import assert_no_violations, constraint_report
 from starloom.operators.dimensions import dim_date, new_cities, new_conditions, new_countries, new_dimension_rows
 from starloom.operators.facts import new_fact, upsert_fact, winners
@@ -177,12 +177,16 @@ def replay(stage: DataFrame, warehouse: Warehouse) -> None:
     Computed set-wise for all runs (see ``starloom.operators.replay``),
     checked, then written; a rerun after a stop writes the same tables.
     """
-    tables = {k: checkpointed(v) for k, v in replay_runs(stage).items()}
+    # the tables' lineage reads only the stage, so caching (not a lineage cut)
+    # is enough for the checks and the writes to share them
+    tables = {k: v.persist() for k, v in replay_runs(stage).items()}
     check_load(tables)
     warehouse.reset()
     warehouse.overwrite("date", dim_date(warehouse.spark))
     for name in ("country", "city", "conditions", "temperature"):
         warehouse.overwrite(name, tables[name])
+    for table in tables.values():
+        table.unpersist()
 
 
 def replay_stage_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

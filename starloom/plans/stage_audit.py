@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_id_of, in_calendar
+from starloom.functions.dates import date_id_of
 from starloom.functions.stats import approx_distinct, nan_sql
 from starloom.operators.cleaning import drop_copies
 from starloom.operators.joins import bounded_broadcast
@@ -48,15 +48,16 @@ def unresolved_rows(stage: DataFrame) -> DataFrame:
     that pass every rule go through the superseded test, a window per
     (city, date): a few revisions at most, and never a NULL key.
     """
-    s = drop_copies(stage)
     has = cities_with_country(stage).withColumn("_has_city_row", F.lit(True))
-    r = s.join(has, "city", "left").withColumn(
+    r = stage.join(has, "city", "left").withColumn(
         "reason", first_failed_rule(F.coalesce(F.col("_has_city_row"), F.lit(False))))
     broken = r.filter(F.col("reason").isNotNull())
     ok = r.filter(F.col("reason").isNull())
     top = F.max("id").over(Window.partitionBy("city", "date"))
     superseded = ok.withColumn("_top", top).filter(F.col("id") < F.col("_top")).withColumn("reason", F.lit("superseded"))
-    return broken.select(*STAGE_COLUMNS, "reason").unionByName(superseded.select(*STAGE_COLUMNS, "reason"))
+    # copies of one id share every rule's outcome (the window max ignores
+    # them), so only the rejected rows need deduplicating
+    return drop_copies(broken.select(*STAGE_COLUMNS, "reason").unionByName(superseded.select(*STAGE_COLUMNS, "reason")))
 
 
 def unresolved_stage_rows(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
