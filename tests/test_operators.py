@@ -112,3 +112,24 @@ def test_approx_quantiles_are_observed_values_near_rank(spark, root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got[city][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 1)
+
+
+def test_number_rows_groups_start_independently(spark):
+    rows = [("a", "x"), ("a", "y"), ("b", "x"), ("b", "z"), ("b", "y"), ("c", "q")]
+    df = spark.createDataFrame(rows * 1, "g STRING, name STRING").repartition(3)
+    got = {(r["g"], r["name"]): r["k"] for r in
+           number_rows(df, ["name"], "k", group="g", starts={"a": 10, "b": 0}).collect()}
+    assert got == {("a", "x"): 11, ("a", "y"): 12, ("b", "x"): 1, ("b", "y"): 2, ("b", "z"): 3, ("c", "q"): 1}
+
+
+def test_latest_per_grain_with_a_hot_city(spark):
+    from starloom.operators.stage import latest_per_grain
+    # made-up stage: one city holds a third of the rows, revised many times per day
+    hot = [(i, "Hot", f"d{i % 50}", float(i)) for i in range(3000)]
+    cold = [(3000 + i, f"c{i % 600}", f"d{i % 50}", float(i)) for i in range(6000)]
+    df = spark.createDataFrame(hot + cold, "id BIGINT, city STRING, date STRING, temp DOUBLE").repartition(8)
+    got = {(r["city"], r["date"]): r["id"] for r in latest_per_grain(df, ("id", "city", "date", "temp")).collect()}
+    expected = {}
+    for i, c, d, _ in hot + cold:
+        expected[(c, d)] = max(expected.get((c, d), -1), i)
+    assert got == expected
