@@ -15,6 +15,9 @@ Merging runs one after another is a fold whose result has a closed form:
 
 Each part is one aggregate over the stage, so the rebuild is a handful of
 shuffles however many runs the stage holds, instead of one job per run.
+The same aggregates give each run's changes (``run_changes``: members and
+facts a run inserted, facts it updated), the record a run-by-run merge
+would have kept.
 """
 
 from __future__ import annotations
@@ -64,14 +67,26 @@ def replay_runs(stage: DataFrame) -> dict[str, DataFrame]:
     per_key = eligible.groupBy("city_id", date_id_of("date").alias("date_id")).agg(
         F.min(RUN).alias("first_run"),
         F.max_by(F.struct("conditions", "temp", F.col(RUN).alias("loaded")), first).alias("w"))
-    keyed = number_rows(per_key, ["first_run", "date_id", "city_id"], "temperature_id")
+    keyed = number_rows(per_key, ["first_run", "date_id", "city_id"], "temperature_id").persist()
     fact = (keyed.join(conditions.select(F.col("condition_name").alias("_name"), "condition_id"),
                        F.col("w.conditions") == F.col("_name"))
             .select("temperature_id", "date_id", "city_id", "condition_id",
                     F.col("w.temp").alias("temp"), F.col("w.loaded").alias("insert_time")))
+    # What each run changed: members and facts it added, facts it updated.
+    runs_per_key = eligible.select("city_id", date_id_of("date").alias("date_id"), F.col(RUN).alias("run")).distinct()
+    updates = (runs_per_key.join(keyed.select("city_id", "date_id", "temperature_id", "first_run"), ["city_id", "date_id"])
+               .filter(F.col("run") > F.col("first_run"))
+               .select("run", F.lit("temperature").alias("table_name"), F.col("temperature_id").alias("key"),
+                       F.lit("update").alias("action")))
+    inserts = keyed.select(F.col("first_run").alias("run"), F.lit("temperature").alias("table_name"),
+                           F.col("temperature_id").alias("key"), F.lit("insert").alias("action"))
+    members = numbered.select(F.col("first_run").alias("run"), F.col("dim").alias("table_name"),
+                              F.col("key"), F.lit("insert").alias("action"))
+    changes = members.unionByName(inserts).unionByName(updates)
     return {
         "country": countries,
         "city": cities.select("city_id", "city_name", "country_id"),
         "conditions": conditions,
         "temperature": fact,
+        "run_changes": changes,
     }

@@ -180,11 +180,13 @@ def replay(stage: DataFrame, warehouse: Warehouse) -> None:
     # the tables' lineage reads only the stage, so caching (not a lineage cut)
     # is enough for the checks and the writes to share them
     tables = {k: v.persist() for k, v in replay_runs(stage).items()}
-    check_load(tables)
+    check_load({k: v for k, v in tables.items() if k != "run_changes"})
     warehouse.reset()
     warehouse.overwrite("date", dim_date(warehouse.spark))
     for name in ("country", "city", "conditions", "temperature"):
         warehouse.overwrite(name, tables[name])
+    (tables["run_changes"].withColumn("run_day", F.to_date("run")).write.mode("overwrite")
+     .partitionBy("run_day").parquet(warehouse.path("run_changes")))
     for table in tables.values():
         table.unpersist()
 

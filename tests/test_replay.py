@@ -49,3 +49,25 @@ def test_replay_matches_sequential_merges(spark):
         expected = sorted(repr(tuple(r)) for r in wh.read(table).collect())
         got = sorted(repr(tuple(r)) for r in fast[table].select(*wh.read(table).columns).collect())
         assert got == expected, table
+
+
+def test_replay_change_log_matches_sequential_runs(spark):
+    stage = spark.createDataFrame(ROWS, STAGE_SCHEMA)
+    changes = replay_runs(stage)["run_changes"]
+    got = sorted((r["run"], r["table_name"], r["key"], r["action"]) for r in changes.collect())
+    wh = Warehouse.seeded(spark, scratch_path(spark, "seq-log"), *[spark.createDataFrame([], s) for s in (
+        "country_id BIGINT, country_name STRING", "city_id BIGINT, city_name STRING, country_id BIGINT",
+        "condition_id BIGINT, condition_name STRING, description STRING")])
+    expected, seen = [], {t: {} for t in ("country", "city", "conditions", "temperature")}
+    ids = {"country": "country_id", "city": "city_id", "conditions": "condition_id", "temperature": "temperature_id"}
+    for t in sorted({r[-1] for r in ROWS}):
+        merge_batch(stage.filter(F.col("insert_time") == F.lit(t)).dropDuplicates(["id"]), wh, t)
+        for table, key in ids.items():
+            for r in wh.read(table).collect():
+                k = r[key]
+                if k not in seen[table]:
+                    expected.append((t, table, k, "insert"))
+                elif table == "temperature" and r["insert_time"] == t:
+                    expected.append((t, table, k, "update"))
+                seen[table][k] = r
+    assert got == sorted(expected)
