@@ -33,6 +33,19 @@ FACT_PARTITION = "month"
 RESET_ORDER = ("temperature", "conditions", "city", "country", "date")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet data exists at ``path`` (a missing folder is the only "no")."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def fact_month(date_id_col="date_id"):
     return F.coalesce(month_key(full_date_of(date_id_col)), F.lit(0)).cast("int")
 
@@ -82,13 +95,7 @@ class Warehouse:
          .parquet(self.path(FACT_TABLE)))
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except Exception as err:  # only "path does not exist" means absent
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return False
-            raise
+        return path_exists(self.spark, self.path(table))
 
     def read_or_empty(self, table: str) -> DataFrame:
         return self.read(table) if self.exists(table) else self.empty(table)

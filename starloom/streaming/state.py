@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import checkpointed
+from starloom.sources.warehouse import path_exists
 
 # Buckets of state tables keyed by name alone.
 NAME_BUCKETS = 64
@@ -25,16 +26,6 @@ def name_bucket(col: str) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(NAME_BUCKETS)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:  # only a missing path means "no state yet"
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
