@@ -297,3 +297,45 @@ hi AS (SELECT city_name, t AS max_temp, full_date AS max_date FROM v WHERE t IS
 n AS (SELECT city_name, CAST(count(*) AS BIGINT) AS facts FROM r GROUP BY city_name)
 SELECT n.city_name, lo.min_temp, lo.min_date, hi.max_temp, hi.max_date, n.facts
 FROM n LEFT JOIN lo USING (city_name) LEFT JOIN hi USING (city_name)"""
+
+
+def daily_city_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report day: active places listed by then, how many of them have a fact, and the share.
+
+    A place counts from the day it was added (``added_at``).  The listed
+    count per day is a running sum over distinct days (a window without
+    partitions over at most one row per day), and covered cities are found
+    with an equi-join on the city name plus a date filter, never a cross join.
+    """
+    t = SourceTables(spark, folder)
+    since = (t.places.filter(F.col("active") & F.col("city").isNotNull())
+             .groupBy("city").agg(F.min(F.to_date("added_at")).alias("since")))
+    frame = load_report_frame(spark, folder)
+    covered = (frame.select("full_date", "city_name").distinct()
+               .join(since.withColumnRenamed("city", "city_name"), "city_name")
+               .filter(F.col("since") <= F.col("full_date"))
+               .groupBy("full_date").agg(F.count(F.lit(1)).alias("covered_cities")))
+    days = frame.select(F.col("full_date").alias("day")).distinct().withColumn("added", F.lit(0))
+    added = since.groupBy(F.col("since").alias("day")).agg(F.count(F.lit(1)).alias("added"))
+    timeline = (days.withColumn("reported", F.lit(True)).unionByName(added.withColumn("reported", F.lit(False)))
+                .groupBy("day").agg(F.sum("added").alias("added"), F.max("reported").alias("reported")))
+    listed = timeline.withColumn("planned_cities", F.sum("added").over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    out = (listed.filter("reported").select(F.col("day").alias("full_date"), F.col("planned_cities").cast("bigint"))
+           .join(covered, "full_date", "left")
+           .select("full_date", F.coalesce("covered_cities", F.lit(0)).cast("bigint").alias("covered_cities"),
+                   "planned_cities"))
+    return out.withColumn("coverage", F.try_divide(F.col("covered_cities").cast("double"), F.col("planned_cities")))
+
+
+DAILY_CITY_COVERAGE_SQL = REPORT_ROWS_SQL + """,
+p AS (SELECT city, min(CAST(added_at AS DATE)) AS since FROM places WHERE active AND city IS NOT NULL GROUP BY city),
+d AS (SELECT DISTINCT full_date FROM r),
+c AS (SELECT d.full_date,
+             (SELECT count(DISTINCT r.city_name) FROM r JOIN p ON p.city = r.city_name
+              WHERE r.full_date = d.full_date AND p.since <= d.full_date) AS covered_cities,
+             (SELECT count(*) FROM p WHERE p.since <= d.full_date) AS planned_cities
+      FROM d)
+SELECT full_date, CAST(covered_cities AS BIGINT) AS covered_cities, CAST(planned_cities AS BIGINT) AS planned_cities,
+       CASE WHEN planned_cities = 0 THEN NULL ELSE CAST(covered_cities AS DOUBLE) / planned_cities END AS coverage
+FROM c"""

@@ -13,7 +13,7 @@ JOBS = [
     (stage_audit, "namesake_cities"), (stage_audit, "unresolved_stage_rows"), (stage_audit, "late_stage_rows"),
     (stage_audit, "revision_summary"), (stage_audit, "stage_dedup_latest"), (stage_audit, "stage_run_summary"),
     (stage_audit, "new_dimension_members"), (stage_audit, "resolve_fact_keys"), (stage_audit, "fact_stage_drift"),
-    (dashboard, "city_temperature_extremes"),
+    (dashboard, "city_temperature_extremes"), (dashboard, "daily_city_coverage"),
     (daily, "response_rejects"), (daily, "reply_day_counts"), (daily, "ingest_weather_responses"),
     (daily, "daily_etl_run"), (daily, "daily_merge_run"),
     (loads, "warehouse_full_reload"), (loads, "warehouse_merge_batch"), (loads, "country_dimension_merge"),
