@@ -54,3 +54,21 @@ def test_failing_batch_leaves_stage_intact(spark, root):
     with pytest.raises(Exception):
         stage_replies(broken, wh, dt.datetime(2026, 1, 2))
     assert sorted(repr(tuple(r)) for r in wh.read("stage").collect()) == staged
+
+
+def test_constraints_hold_and_keys_survive_across_merges(spark, root):
+    from starloom.operators.checks import constraint_report
+    from starloom.plans.loads import LOAD_CONSTRAINTS, merge_batch, seeded_warehouse
+
+    stage = read_source(spark, f"{root}/sf0.001", "observations")
+    wh = seeded_warehouse(spark, f"{root}/sf0.001", with_fact=True)
+    tables = ("country", "city", "conditions", "temperature")
+    merge_batch(stage.filter(F.col("id") % 2 == 0), wh, LOAD)
+    first = {(r["date_id"], r["city_id"]): r["temperature_id"] for r in wh.read("temperature").collect()}
+    dims_first = {t: {tuple(r) for r in wh.read(t).collect()} for t in tables[:3]}
+    merge_batch(stage.filter(F.col("id") % 2 == 1), wh, dt.datetime(2026, 1, 2))
+    after = {(r["date_id"], r["city_id"]): r["temperature_id"] for r in wh.read("temperature").collect()}
+    assert all(after[k] == v for k, v in first.items())
+    assert all(dims_first[t] <= {tuple(r) for r in wh.read(t).collect()} for t in tables[:3])
+    report = constraint_report({t: wh.read(t) for t in tables}, LOAD_CONSTRAINTS).collect()
+    assert {r["violations"] for r in report} == {0}
