@@ -29,3 +29,15 @@ def preview_tables(spark: SparkSession, loaders: Mapping[str, Callable[[], DataF
         except Exception as err:  # a broken table is reported, the rest still previewed
             rows.append((name, None, f"{type(err).__name__}: {str(err).splitlines()[0] if str(err) else ''}"))
     return spark.createDataFrame(rows, PREVIEW_SCHEMA)
+
+
+def preview_catalog(spark: SparkSession, databases=("dim", "fact", "stage"), n: int = PREVIEW_ROWS) -> DataFrame:
+    """Previews of every table the catalog lists in ``databases`` (names sorted)."""
+    loaders = {}
+    for db in databases:
+        if not spark.catalog.databaseExists(db):
+            continue
+        for t in sorted(spark.catalog.listTables(db), key=lambda t: t.name):
+            name = f"{db}.{t.name}"
+            loaders[name] = (lambda name=name: spark.table(name))
+    return preview_tables(spark, loaders, n)

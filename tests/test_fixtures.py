@@ -210,3 +210,17 @@ def test_conform_casts_and_fills(spark):
     assert out[0]["date"] == dt.date(2024, 1, 6) and out[0]["temp"] == 30.5 and out[0]["country"] == "Brazil"
     assert out[1]["date"] is None and out[1]["temp"] is None and out[1]["id"] is None
     assert out[1]["insert_time"] == dt.datetime(2024, 1, 9, 6, 0, 0)
+
+
+def test_calendar_skips_present_dates(spark):
+    present = dim_date(spark).filter("date_id <= 36000")
+    missing = dim_date(spark, existing=present)
+    assert missing.count() == 161 and missing.agg(F.min("date_id")).first()[0] == 36001
+
+
+def test_catalog_previews(spark, first_load):
+    from starloom.sources.catalog import register_warehouse
+    from starloom.sources.previews import preview_catalog
+    register_warehouse(spark, first_load)
+    got = {r["table_name"]: r["count"] for r in preview_catalog(spark).groupBy("table_name").count().collect()}
+    assert got["dim.date"] == 500 and got["fact.temperature"] == 6 and got["dim.city"] == 3
