@@ -10,6 +10,7 @@ transport object and never in a column.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import urllib.error
 import urllib.request
 
@@ -39,17 +40,25 @@ def request_plan(places: DataFrame, as_of: _dt.date, lookback_days: int = LOOKBA
 
 
 class HttpTransport:
-    """Sends one GET request; returns (status, body).  Errors become status 0."""
+    """Sends one GET request; returns (status, body).
 
-    def __init__(self, base_url: str, api_key: str | None = None, timeout: float = 30.0):
+    Throttling (429), server errors (5xx) and connection failures are
+    retried ``retries`` times with exponential backoff; the last answer is
+    returned either way, a connection failure as status 0.  The access key
+    is added to the URL here and never stored.
+    """
+
+    RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+
+    def __init__(self, base_url: str, api_key: str | None = None, timeout: float = 30.0,
+                 retries: int = 2, backoff: float = 1.0):
         self.base_url = base_url.rstrip("/")
         self.api_key = api_key
         self.timeout = timeout
+        self.retries = retries
+        self.backoff = backoff
 
-    def __call__(self, path: str, query: str) -> tuple[int, str]:
-        url = f"{self.base_url}{path}?{query}"
-        if self.api_key:
-            url += f"&key={self.api_key}"
+    def _once(self, url: str) -> tuple[int, str]:
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as reply:
                 return reply.status, reply.read().decode("utf-8", "replace")
@@ -58,6 +67,18 @@ class HttpTransport:
         except (urllib.error.URLError, OSError) as err:
             return 0, f"request failed: {err}"
 
+    def __call__(self, path: str, query: str) -> tuple[int, str]:
+        url = f"{self.base_url}{path}?{query}"
+        if self.api_key:
+            url += f"&key={self.api_key}"
+        status, body = self._once(url)
+        for attempt in range(self.retries):
+            if status != 0 and status not in self.RETRY_STATUSES:
+                break
+            time.sleep(self.backoff * (2 ** attempt))
+            status, body = self._once(url)
+        return status, body
+
 
 def _sender(transport):
     def send(batches):

@@ -65,3 +65,59 @@ def test_jdbc_options():
         read_options("jdbc:x", "t", "id")
     w = write_options("jdbc:postgresql://db/warehouse", "dim.city")
     assert w["truncate"] == "true" and w["dbtable"] == "dim.city"
+
+
+class _Reply:
+    def __init__(self, status, body):
+        self.status, self._body = status, body
+
+    def read(self):
+        return self._body.encode()
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_retries_throttling(monkeypatch):
+    import io
+    import urllib.error
+
+    from starloom.sources import fetch
+
+    # made-up server answers: throttled twice, then a reply
+    answers = [urllib.error.HTTPError("u", 429, "busy", {}, io.BytesIO(b"quota")),
+               urllib.error.HTTPError("u", 503, "down", {}, io.BytesIO(b"later")),
+               _Reply(200, '{"days": []}')]
+    seen = []
+
+    def fake_urlopen(url, timeout):
+        seen.append(url)
+        answer = answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", fake_urlopen)
+    t = fetch.HttpTransport("https://api.example", api_key="k", retries=2, backoff=0.0)
+    assert t("/timeline/x/a/b", "q=1") == (200, '{"days": []}')
+    assert len(seen) == 3 and seen[0] == "https://api.example/timeline/x/a/b?q=1&key=k"
+
+
+def test_http_transport_gives_up_on_client_errors(monkeypatch):
+    import io
+    import urllib.error
+
+    from starloom.sources import fetch
+
+    calls = []
+
+    def fake_urlopen(url, timeout):
+        calls.append(url)
+        raise urllib.error.HTTPError(url, 404, "missing", {}, io.BytesIO(b"no such city"))
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", fake_urlopen)
+    assert fetch.HttpTransport("https://api.example", retries=3, backoff=0.0)("/p", "q") == (404, "no such city")
+    assert len(calls) == 1
