@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def ensure_parallel(df: DataFrame, minimum: int | None = None) -> DataFrame:
+def ensure_parallel(df: DataFrame, minimum: int | None = None, key: str | None = None) -> DataFrame:
     """Spread rows over at least ``minimum`` tasks before CPU-heavy per-row work.
 
     A table stored as one large row group is read by a single task; parsing
     its rows there would use one core.  Inputs that are already split widely
     (the normal case on a cluster) are returned as they are, with no shuffle.
+    With ``key`` the rows are hash-partitioned on it, which avoids the local
+    sort Spark adds before a round-robin repartition.
     """
     if df.isStreaming:
         return df  # each micro-batch is spread when it is processed
     n = minimum or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, key) if key else df.repartition(n)

@@ -33,7 +33,8 @@ def classify_replies(responses: DataFrame, status: str = "status", body: str = "
     """Add ``days`` (the parsed day elements, NULL when absent) and ``reason``
     (NULL for an accepted reply).  Bodies are spread over the cluster first
     when the input arrives in too few partitions."""
-    responses = ensure_parallel(responses)
+    key = "response_id" if "response_id" in responses.columns else None
+    responses = ensure_parallel(responses, key=key)
     doc = F.try_parse_json(F.col(body))
     is_object = doc.isNotNull() & F.col(body).rlike(_OBJECT_START)
     days = F.try_variant_get(doc, "$.days", "array<variant>")

@@ -19,6 +19,7 @@ from starloom.functions.stats import exact_mean
 from starloom.operators.dimensions import new_conditions, new_countries
 from starloom.operators.facts import upsert_fact
 from starloom.operators.keys import max_key, number_rows
+from starloom.operators.partitioning import ensure_parallel
 from starloom.operators.joins import bounded_broadcast
 from starloom.session import checkpointed, scratch_path
 from starloom.sources.replies import classify_replies, flatten_days
@@ -162,7 +163,7 @@ def _known_cities(spark: SparkSession, root: str) -> DataFrame:
 
 def start_dimension_growth(observations: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _fold_cities(batch.sparkSession, root, batch)
+        _fold_cities(batch.sparkSession, root, ensure_parallel(batch, key="id"))
     return _start(observations, root, handle, available_now)
 
 
@@ -194,7 +195,7 @@ def start_daily_means(observations: DataFrame, root: str, available_now: bool =
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = ensure_parallel(batch, key="id").persist()
         before = checkpointed(_known_cities(spark, root).select("city"))
         months = set(_fold_latest(spark, root, batch))
         _fold_cities(spark, root, batch)
@@ -234,7 +235,7 @@ def start_fact_upsert(observations: DataFrame, root: str, available_now: bool =
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = ensure_parallel(batch, key="id").persist()
         wh = Warehouse(spark, f"{root}/warehouse")
         if not wh.exists("country"):
             Warehouse.seeded(spark, wh.root, wh.empty("country"), wh.empty("city"), wh.empty("conditions"))
