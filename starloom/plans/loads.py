@@ -185,8 +185,10 @@ def replay(stage: DataFrame, warehouse: Warehouse) -> None:
     warehouse.overwrite("date", dim_date(warehouse.spark))
     for name in ("country", "city", "conditions", "temperature"):
         warehouse.overwrite(name, tables[name])
-    (tables["run_changes"].withColumn("run_day", F.to_date("run")).write.mode("overwrite")
-     .partitionBy("run_day").parquet(warehouse.path("run_changes")))
+    # one table sorted by run inside each file: readers filtering on run skip
+    # row groups by their statistics, without a folder per run day
+    (tables["run_changes"].sortWithinPartitions("run", "table_name", "key").write.mode("overwrite")
+     .parquet(warehouse.path("run_changes")))
     for table in tables.values():
         table.unpersist()
 
