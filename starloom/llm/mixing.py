@@ -19,20 +19,20 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: DataFrame, budget: Column) -> DataFrame:
+def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: DataFrame, budget: float) -> DataFrame:
     """Tokens that each leaf of a tree is to give, as column ``share``.
 
-    ``leaves`` has one row per leaf: the ``levels`` columns from the root down,
-    ``supply`` (the tokens it can give at most) and ``total`` (the supply of all
-    leaves).  ``weights`` has level, name, weight: a node's weight among its
-    siblings, 1 where it is not listed.  ``budget`` may use ``total``.
+    ``leaves`` has one row per leaf: the ``levels`` columns from the root down
+    and ``supply``, the tokens it can give at most.  ``budget`` is the root's, at
+    most all that the leaves supply.  ``weights`` has level, name, weight: a
+    node's weight among its siblings, 1 where it is not listed.
 
     Each node's budget is divided among its children by weight.  A child that
     cannot use its part gives all it has, and the rest goes to its siblings by
     weight; one of weight 0 gives nothing.  A node never gets more than its leaves can give, so a shortage is
     met by siblings first and reaches other branches only when these run dry.
     """
-    shares = leaves.withColumn("share", F.least(F.col("total").cast("double"), budget.cast("double")))
+    shares = leaves.withColumn("share", F.lit(float(budget)))
     for depth, level in enumerate(levels):
         above, node = list(levels[:depth]), list(levels[: depth + 1])
         listed = weights.where(F.col("level") == level).select(F.col("name").alias(level), "weight")
@@ -71,9 +71,9 @@ def plan_mixture(docs: DataFrame, levels: Sequence[str], weights: DataFrame, fra
     """
     docs = docs.withColumn("tokens", F.col("tokens").cast("long"))
     per_leaf = docs.groupBy(*levels).agg(F.sum("tokens").alias("once"))
-    whole = per_leaf.agg(F.sum(F.col("once") * max_epochs).alias("total"), F.sum("once").alias("corpus"))
-    leaves = per_leaf.withColumn("supply", F.col("once") * max_epochs).crossJoin(F.broadcast(whole))
-    shares = share_budgets(leaves, levels, weights, F.col("corpus") * fraction)
+    corpus = per_leaf.agg(F.sum("once")).first()[0] or 0
+    leaves = per_leaf.withColumn("supply", F.col("once") * max_epochs)
+    shares = share_budgets(leaves, levels, weights, min(corpus * max_epochs, corpus * fraction))
     shares = (shares.withColumn("epochs", F.when(F.col("once") > 0, F.floor(F.col("share") / F.col("once")))
                                 .otherwise(0).cast("int"))
               .withColumn("rest", F.col("share") - F.col("epochs") * F.col("once")))

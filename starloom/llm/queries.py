@@ -7,9 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.class_ngram import score_texts
+from starloom.llm.grid_join import link_vectors
 from starloom.llm.language_id import identify_languages, train_languages
 from starloom.llm.mixing import count_tokens, mix_sources
 from starloom.llm.packing import pack_documents
+from starloom.llm.page_text import extract_pages
+from starloom.llm.phrase_fingerprint import fingerprint_splices
+from starloom.llm.role_repair import repair_roles
+from starloom.llm.sharding import balanced_shards
 from starloom.llm.simhash import near_duplicates
 
 #: The mixture's tree, and its target weights among siblings; nodes that are not listed weigh 1.
@@ -32,6 +38,44 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn with the role that makes its conversation legal, in chat markup."""
+    return repair_roles(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a class bigram model; one fold of seven is held out of training."""
+    held_out = fold("doc_id", 7) == 2
+    scores = score_texts(documents(spark, folder).select("doc_id", "text"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score", "perplexity")
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's phrase fingerprint, and how it compares with an edited copy and with the next document."""
+    return fingerprint_splices(documents(spark, folder))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight contiguous shards of nearly equal UTF-8 size."""
+    text = F.coalesce("text", F.lit(""))
+    sized = documents(spark, folder).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                            F.crc32(text.cast("binary")).alias("text_crc32"))
+    return balanced_shards(sized, 8).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                            F.lit(None).cast("int").alias("grown_shard"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links at cosine 0.98 within its label, and the component that they form."""
+    return link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.98)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language; one fold of five is held out of training."""
     docs = documents(spark, folder)
