@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import functools
-import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -13,14 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Unicode white space, as the tokenizer's split pattern sees it.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Words with the space before them, and white space.  No token crosses these borders.
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: The split pattern of byte-level BPE, which cuts these further.
+#: The split pattern of byte-level BPE.
 _UNIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: How many chunks a worker remembers, and the longest that it remembers.
-_REMEMBERED, _LONGEST_REMEMBERED = 1_000_000, 40
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -35,45 +27,29 @@ class TextEncoder:
 
     Gives what ``tokenizers`` gives for a byte-level BPE file with
     ``Tokenizer.encode(text, add_special_tokens=False)``, several times as
-    fast: most words of a corpus repeat, so their ids are remembered, and
-    ``tiktoken`` merges new words with the ranks of the same file.
+    fast: ``tiktoken`` merges the bytes, by the ranks of the same file.
     """
 
     def __init__(self, tokenizer_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        added = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         letters = _byte_of_letter()
         ranks = {bytes(map(letters.__getitem__, token)): rank
-                 for token, rank in self._tokenizer.get_vocab(with_added_tokens=False).items() if token not in added}
-        self._merge = tiktoken.Encoding("file", pat_str=_UNIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self._known: dict[str, bytes] = {}
+                 for token, rank in self._tokenizer.get_vocab(with_added_tokens=False).items() if token not in self._added}
+        self._encoding = tiktoken.Encoding("file", pat_str=_UNIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if self._added.search(text):
-            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        chunks = _CHUNK.findall(text)
-        known, merge = self._known, self._merge
-        new = set(chunks).difference(known)
-        if new and len(known) > _REMEMBERED:
-            known.clear()
-            new = set(chunks)
-        for chunk in new:
-            known[chunk] = array("I", merge(chunk)).tobytes()
-        ids = b"".join(map(known.__getitem__, chunks))
-        for chunk in new:
-            if len(chunk) > _LONGEST_REMEMBERED:
-                del known[chunk]
-        return ids
+        if any(token in text for token in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(array("I", self._encoding.encode_ordinary(text)), "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=1)
 def text_encoder(tokenizer_path: str) -> TextEncoder:
-    """One encoder for each Python worker, which keeps what it remembers from task to task."""
+    """One encoder for each Python worker, kept from task to task."""
     return TextEncoder(tokenizer_path)
 
 
