@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept when temperatures are summed exactly.
-MEAN_SCALE = 6
+# Decimal places kept when values are summed exactly: all digits of a double from about 0.01 up.
+MEAN_SCALE = 18
 
 
 def _c(col) -> Column:
@@ -23,11 +23,13 @@ def exact_mean(col, scale: int = MEAN_SCALE) -> Column:
 
     Values are summed as DECIMAL(38, scale), so the result does not depend
     on how rows are split across partitions or in which order partial sums
-    are merged.  A double ``avg`` does, in its last bits.
+    are merged.  A double ``avg`` does, in its last bits.  Infinite values
+    make the mean infinite, or NaN if both signs occur.
     """
     x = finite_or_null(col)
-    total = F.sum(x.cast(f"decimal(38,{scale})")).cast("double")
-    return F.try_divide(total, F.count(x).cast("double"))
+    infinite = F.abs(x) == float("inf")
+    exact = F.sum(F.when(~infinite, x).cast(f"decimal(38,{scale})")).cast("double")
+    return F.try_divide(F.coalesce(F.sum(F.when(infinite, x)), exact), F.count(x).cast("double"))
 
 
 def nan_sql(col: str) -> str:
@@ -42,7 +44,8 @@ def nan_sql(col: str) -> str:
 def mean_sql(col: str, scale: int = MEAN_SCALE) -> str:
     """The same mean as SQL text, for engines that run the reference queries."""
     x = f"(CASE WHEN {nan_sql(col)} THEN NULL ELSE {col} END)"
-    return f"(CAST(SUM(CAST({x} AS DECIMAL(38,{scale}))) AS DOUBLE) / COUNT({x}))"
+    # through text, as a direct cast adds digits that the value's shortest form doesn't have
+    return f"(CAST(SUM(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,{scale}))) AS DOUBLE) / COUNT({x}))"
 
 
 # log2 of the sketch size K: about 0.8% relative standard error once the

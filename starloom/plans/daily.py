@@ -51,11 +51,13 @@ def run_daily(responses: DataFrame, warehouse: Warehouse, load_time, mode: str =
 
     ``reload`` rebuilds the warehouse from the stage even when nothing new
     was staged; ``merge`` upserts the staged batch into the existing tables.
-    Failures raise; nothing is half-replaced before all checks pass.
+    A new warehouse gets its tables first.  Failures raise, and leave the tables
+    as they were.
     """
+    warehouse.create()
     staged = stage_replies(responses, warehouse, load_time)
     if mode == "reload":
-        full_reload(warehouse.read_or_empty("stage"), warehouse, load_time)
+        full_reload(warehouse.read("stage"), warehouse, load_time)
     elif mode == "merge":
         if staged:
             merge_batch(warehouse.read("stage"), warehouse, load_time)
@@ -90,8 +92,9 @@ def reply_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_weather_responses(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stage every accepted reply of the batch and quarantine the rest; returns the stage."""
     wh = Warehouse(spark, root or scratch_path(spark, "ingest"))
+    wh.create()
     stage_replies(read_source(spark, folder, "weather_responses"), wh, RUN_LOAD_TIME)
-    return wh.read_or_empty("stage")
+    return wh.read("stage")
 
 
 def daily_etl_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

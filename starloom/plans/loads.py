@@ -18,7 +18,6 @@ from starloom.functions.dates import ntz_literal
 from starloom.operators.checks import assert_no_violations, constraint_report
 from starloom.operators.dimensions import dim_date, new_cities, new_conditions, new_countries, new_dimension_rows
 from starloom.operators.facts import new_fact, upsert_fact, winners
-from starloom.operators.keys import max_key
 from starloom.operators.replay import replay_runs
 from starloom.session import checkpointed, scratch_path
 from starloom.sources.tables import SourceTables
@@ -65,14 +64,14 @@ def build_reload(spark: SparkSession, stage: DataFrame, load_time, on_duplicate:
 def full_reload(stage: DataFrame, warehouse: Warehouse, load_time, on_duplicate: str = "last") -> None:
     """Replace the warehouse with tables rebuilt from the stage.
 
-    The new tables are checkpointed and checked before the old ones are
-    emptied (fact first) and rewritten (calendar, dimensions, fact).
+    The new tables are checkpointed and checked, and replace the old ones
+    together when all are written.
     """
     tables = build_reload(warehouse.spark, stage, load_time, on_duplicate)
     check_load(tables)
-    warehouse.reset()
-    for name in ("date", "country", "city", "conditions", "temperature"):
-        warehouse.overwrite(name, tables[name])
+    with warehouse.changes():
+        for name in ("date", "country", "city", "conditions", "temperature"):
+            warehouse.overwrite(name, tables[name])
 
 
 def merge_dimensions(stage: DataFrame, warehouse: Warehouse, which=("country", "city", "conditions")) -> None:
@@ -83,40 +82,41 @@ def merge_dimensions(stage: DataFrame, warehouse: Warehouse, which=("country", "
     """
     if tuple(which) == ("country", "city", "conditions"):
         dims = new_dimension_rows(stage, {d: warehouse.read(d) for d in which})
-        for d in which:
-            warehouse.append(d, dims[d])
+        with warehouse.changes():
+            for d in which:
+                warehouse.append(d, dims[d])
         return
-    if "country" in which:
-        warehouse.append("country", new_countries(stage, warehouse.read("country")))
-    if "city" in which:
-        warehouse.append("city", new_cities(stage, warehouse.read("country"), warehouse.read("city")))
-    if "conditions" in which:
-        warehouse.append("conditions", new_conditions(stage, warehouse.read("conditions")))
+    with warehouse.changes():
+        if "country" in which:
+            warehouse.append("country", new_countries(stage, warehouse.read("country")))
+        if "city" in which:
+            warehouse.append("city", new_cities(stage, warehouse.read("country"), warehouse.read("city")))
+        if "conditions" in which:
+            warehouse.append("conditions", new_conditions(stage, warehouse.read("conditions")))
 
 
 def merge_batch(stage: DataFrame, warehouse: Warehouse, load_time, on_duplicate: str = "last") -> None:
     """Upsert one stage batch into the warehouse, keeping existing keys.
 
-    Only the fact months the batch touches are read and rewritten (dynamic
-    partition overwrite); their rows outside the batch are written back
-    unchanged and every other month is left alone.
+    Only the fact months the batch touches are read and rewritten; their rows
+    outside the batch are written back unchanged and every other month is left
+    alone.  Dimensions and fact change together, after the checks.
     """
-    lt = ntz_literal(load_time)
-    merge_dimensions(stage, warehouse)
-    # reused by the month list and the upsert; the upsert result is checkpointed before writing
-    best = winners(stage, warehouse.read("city"), warehouse.read("conditions"), on_duplicate).persist()
-    # One value per calendar month the batch touches: bounded by the calendar.
-    months = [r[0] for r in best.select(fact_month().alias("m")).distinct().collect()]
-    if not months:
+    with warehouse.changes():
+        merge_dimensions(stage, warehouse)
+        # reused by the month list and the upsert; the upsert result is checkpointed before writing
+        best = winners(stage, warehouse.read("city"), warehouse.read("conditions"), on_duplicate).persist()
+        # One value per calendar month the batch touches: bounded by the calendar.
+        months = [r[0] for r in best.select(fact_month().alias("m")).distinct().collect()]
+        if months:
+            touched = warehouse.read("temperature", with_partition=True).filter(F.col("month").isin(months)).drop("month")
+            merged = checkpointed(upsert_fact(touched, best, ntz_literal(load_time), warehouse.largest_fact_key()))
+            check_load({"temperature": merged})
+            # references of the rows that this batch wrote; older rows are as they were
+            check_load({"temperature": merged.filter(F.col("insert_time") == ntz_literal(load_time)),
+                        **{t: warehouse.read(t) for t in ("country", "city", "conditions")}})
+            warehouse.overwrite_fact_months(merged)
         best.unpersist()
-        return
-    fact = warehouse.read("temperature", with_partition=True)
-    start = max_key(fact, "temperature_id")
-    touched = fact.filter(F.col("month").isin(months)).drop("month")
-    merged = checkpointed(upsert_fact(touched, best, lt, start))
-    best.unpersist()
-    check_load({"temperature": merged})
-    warehouse.overwrite_fact_months(merged)
 
 
 def fact_with_names(warehouse: Warehouse) -> DataFrame:
@@ -181,14 +181,13 @@ def replay(stage: DataFrame, warehouse: Warehouse) -> None:
     # is enough for the checks and the writes to share them
     tables = {k: v.persist() for k, v in replay_runs(stage).items()}
     check_load({k: v for k, v in tables.items() if k != "run_changes"})
-    warehouse.reset()
-    warehouse.overwrite("date", dim_date(warehouse.spark))
-    for name in ("country", "city", "conditions", "temperature"):
-        warehouse.overwrite(name, tables[name])
-    # one table sorted by run inside each file: readers filtering on run skip
-    # row groups by their statistics, without a folder per run day
-    (tables["run_changes"].sortWithinPartitions("run", "table_name", "key").write.mode("overwrite")
-     .parquet(warehouse.path("run_changes")))
+    with warehouse.changes():
+        # one table sorted by run inside each file: readers filtering on run skip
+        # row groups by their statistics, without a folder per run day
+        warehouse.store("run_changes", tables["run_changes"].sortWithinPartitions("run", "table_name", "key"))
+        warehouse.overwrite("date", dim_date(warehouse.spark))
+        for name in ("country", "city", "conditions", "temperature"):
+            warehouse.overwrite(name, tables[name])
     for table in tables.values():
         table.unpersist()
 

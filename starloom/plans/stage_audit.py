@@ -3,7 +3,7 @@ run summaries, rows a load would drop, and members new to the dimensions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_id_of
@@ -43,21 +43,18 @@ GROUP BY city HAVING count(DISTINCT country) >= 2"""
 def unresolved_rows(stage: DataFrame) -> DataFrame:
     """Stage rows (one per id) that a full reload would not load, with the first reason.
 
-    The city's country check joins a distinct city list (adaptive execution
-    broadcasts it when small, or splits a hot city when not).  Only rows
-    that pass every rule go through the superseded test, a window per
-    (city, date): a few revisions at most, and never a NULL key.
+    The latest id of each city-day comes from an aggregate over the scan, so no
+    step gathers a city's rows: the joins on a city's days and on the list
+    of cities with a country can both be split where a city is large.
     """
+    sound = first_failed_rule(F.lit(True)).isNull()
+    top = stage.filter(sound).groupBy("city", "date").agg(F.max("id").alias("_top"))
     has = cities_with_country(stage).withColumn("_has_city_row", F.lit(True))
-    r = stage.join(has, "city", "left").withColumn(
-        "reason", first_failed_rule(F.coalesce(F.col("_has_city_row"), F.lit(False))))
-    broken = r.filter(F.col("reason").isNotNull())
-    ok = r.filter(F.col("reason").isNull())
-    top = F.max("id").over(Window.partitionBy("city", "date"))
-    superseded = ok.withColumn("_top", top).filter(F.col("id") < F.col("_top")).withColumn("reason", F.lit("superseded"))
-    # copies of one id share every rule's outcome (the window max ignores
-    # them), so only the rejected rows need deduplicating
-    return drop_copies(broken.select(*STAGE_COLUMNS, "reason").unionByName(superseded.select(*STAGE_COLUMNS, "reason")))
+    reason = first_failed_rule(F.coalesce(F.col("_has_city_row"), F.lit(False)))
+    r = (stage.join(top, ["city", "date"], "left").join(has, "city", "left")
+         .withColumn("reason", F.coalesce(reason, F.when(F.col("id") < F.col("_top"), F.lit("superseded")))))
+    # copies of one id share every rule's outcome, so only the rejected rows need deduplicating
+    return drop_copies(r.filter(F.col("reason").isNotNull()).select(*STAGE_COLUMNS, "reason"))
 
 
 def unresolved_stage_rows(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
@@ -218,25 +215,28 @@ def fact_stage_drift(spark: SparkSession, folder: str) -> DataFrame:
 
     kind 'missing_in_fact': the stage has a usable revision for a city-day
     the fact lacks (by city name); 'changed': both exist but temp (NaN
-    equals NaN) or condition name differ.  Fact rows must resolve to a city,
-    a condition and a calendar date; stage rows to a calendar date.  Both
-    sides are one row per (date, city) before the full outer join.
+    equals NaN) or condition name differ.  A fact whose condition is unknown
+    has changed: the merge gives it a known one.  City-days count only if the
+    merge would load them: their city is in the warehouse, or staged with a
+    country.  Both sides are one row per (date, city) before the join.
     """
     from starloom.functions.dates import CALENDAR_DAYS, full_date_of
 
     t = SourceTables(spark, folder)
-    latest = latest_per_grain(t.observations.filter(usable()), ("id", "city", "date", "temp", "conditions"))
+    loadable = cities_with_country(t.observations).union(t.wh_city.select("city_name")).distinct()
+    latest = (latest_per_grain(t.observations.filter(usable()), ("id", "city", "date", "temp", "conditions"))
+              .join(loadable, "city", "left_semi"))
     stage = latest.select(F.col("date").alias("full_date"), F.col("city").alias("city_name"),
                           F.col("temp").alias("stage_temp"), F.col("conditions").alias("stage_condition"))
     fact = (t.wh_temperature.filter(F.col("date_id").between(1, CALENDAR_DAYS))
             .join(bounded_broadcast(t.wh_city.select("city_id", "city_name")), "city_id")
-            .join(bounded_broadcast(t.wh_condition.select("condition_id", "condition_name")), "condition_id")
+            .join(bounded_broadcast(t.wh_condition.select("condition_id", "condition_name")), "condition_id", "left")
             .select(full_date_of("date_id").alias("full_date"), "city_name", F.col("temp").alias("fact_temp"),
-                    F.col("condition_name").alias("fact_condition")))
+                    F.col("condition_name").alias("fact_condition"), "temperature_id"))
     j = stage.join(fact, ["full_date", "city_name"], "left")
     same_temp = F.col("fact_temp").eqNullSafe(F.col("stage_temp")) | (F.isnan("fact_temp") & F.isnan("stage_temp"))
-    kind = (F.when(F.col("fact_condition").isNull(), F.lit("missing_in_fact"))
-            .when(~same_temp | (F.col("fact_condition") != F.col("stage_condition")), F.lit("changed")))
+    kind = (F.when(F.col("temperature_id").isNull(), F.lit("missing_in_fact"))
+            .when(~same_temp | ~F.col("fact_condition").eqNullSafe(F.col("stage_condition")), F.lit("changed")))
     return (j.withColumn("kind", kind).filter(F.col("kind").isNotNull())
             .select("full_date", "city_name", "kind", "fact_temp", "stage_temp", "fact_condition", "stage_condition"))
 
@@ -246,17 +246,19 @@ WITH latest AS (
   SELECT date AS full_date, city AS city_name, temp AS stage_temp, conditions AS stage_condition
   FROM observations
   WHERE city IS NOT NULL AND date IS NOT NULL AND temp IS NOT NULL AND conditions IS NOT NULL AND date {_CAL}
+    AND (city IN (SELECT city_name FROM wh_city)
+         OR city IN (SELECT city FROM observations WHERE city IS NOT NULL AND country IS NOT NULL))
   QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY id DESC) = 1),
 fact AS (
   SELECT DATE '2000-01-01' + CAST(f.date_id - 1 AS INTEGER) AS full_date, c.city_name, f.temp AS fact_temp,
-         k.condition_name AS fact_condition
-  FROM wh_temperature f JOIN wh_city c ON c.city_id = f.city_id JOIN wh_condition k ON k.condition_id = f.condition_id
+         k.condition_name AS fact_condition, f.temperature_id
+  FROM wh_temperature f JOIN wh_city c ON c.city_id = f.city_id LEFT JOIN wh_condition k ON k.condition_id = f.condition_id
   WHERE f.date_id BETWEEN 1 AND 36161),
 j AS (
   SELECT l.full_date, l.city_name, f.fact_temp, l.stage_temp, f.fact_condition, l.stage_condition,
-         CASE WHEN f.fact_condition IS NULL THEN 'missing_in_fact'
+         CASE WHEN f.temperature_id IS NULL THEN 'missing_in_fact'
               WHEN NOT (CAST(f.fact_temp AS VARCHAR) = CAST(l.stage_temp AS VARCHAR))
-                   OR f.fact_condition <> l.stage_condition THEN 'changed' END AS kind
+                   OR f.fact_condition IS DISTINCT FROM l.stage_condition THEN 'changed' END AS kind
   FROM latest l LEFT JOIN fact f ON f.full_date = l.full_date AND f.city_name = l.city_name)
 SELECT full_date, city_name, kind, fact_temp, stage_temp, fact_condition, stage_condition FROM j
 WHERE kind IS NOT NULL"""

@@ -69,6 +69,10 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     """
     schema = ", ".join(f"`{c}` STRING" for c in columns)
     rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    first = columns[0]
     text = rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
-    return text.filter(F.col(first) != F.lit(first))
+    is_header = F.lit(True)
+    for c in columns:
+        is_header &= F.col(c) == F.lit(c)
+    same = text.filter(is_header).count()  # one header line, and data rows that equal it
+    data = text.filter(~is_header)
+    return data if same < 2 else data.unionByName(text.filter(is_header).limit(same - 1))

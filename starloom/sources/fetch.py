@@ -10,6 +10,7 @@ transport object and never in a column.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -63,8 +64,11 @@ class HttpTransport:
             with urllib.request.urlopen(url, timeout=self.timeout) as reply:
                 return reply.status, reply.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, OSError) as err:
+            try:
+                return err.code, err.read().decode("utf-8", "replace")
+            except (http.client.HTTPException, OSError):
+                return err.code, ""
+        except (http.client.HTTPException, OSError, ValueError) as err:  # cut off, refused, or no HTTP at all
             return 0, f"request failed: {err}"
 
     def __call__(self, path: str, query: str) -> tuple[int, str]:

@@ -21,7 +21,9 @@ DEFAULT_COUNTRY = "Brazil"
 # Schema-of-variant names of JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_OBJECT_START = r"^[ \t\r\n]*\{"
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+# A JSON number, which a quoted temperature must be: not NaN, Infinity, 30f or 0x1p3.
+_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def _valid_day(day: Column) -> Column:
@@ -32,12 +34,20 @@ def _valid_day(day: Column) -> Column:
 def classify_replies(responses: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
     """Add ``days`` (the parsed day elements, NULL when absent) and ``reason``
     (NULL for an accepted reply).  Bodies are spread over the cluster first
-    when the input arrives in too few partitions."""
+    when the input arrives in too few partitions.
+
+    The body must be one object and nothing else: it is parsed as the only
+    element of an array, since the parser overlooks text after a value.  Where
+    a key repeats, its last value counts, for which the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     key = "response_id" if "response_id" in responses.columns else None
     responses = ensure_parallel(responses, key=key)
-    doc = F.try_parse_json(F.col(body))
-    is_object = doc.isNotNull() & F.col(body).rlike(_OBJECT_START)
-    days = F.try_variant_get(doc, "$.days", "array<variant>")
+    doc = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    alone = F.size(F.try_variant_get(doc, "$", "array<variant>")) == 1
+    is_object = F.coalesce(alone & F.col(body).rlike(_OBJECT), F.lit(False))
+    days = F.try_variant_get(doc, "$[0].days", "array<variant>")
     reason = (F.when(F.col(status) != 200, F.lit("http_status"))
               .when(~is_object, F.lit("invalid_json"))
               .when(F.coalesce(F.exists(days, lambda d: ~F.coalesce(_valid_day(d), F.lit(False))), F.lit(False)),
@@ -54,9 +64,10 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _temp(day: Column) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(day, "$.temp", "variant"))
+    text = F.try_variant_get(day, "$.temp", "string")
     return (F.when(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"),
                    F.try_variant_get(day, "$.temp", "double"))
-            .when(kind == "STRING", F.try_variant_get(day, "$.temp", "string").try_cast("double")))
+            .when((kind == "STRING") & text.rlike(_NUMBER_TEXT), text.try_cast("double")))
 
 
 def _text(day: Column, key: str) -> Column:

@@ -1,11 +1,9 @@
-"""Parquet storage of a warehouse: calendar, country, city, conditions and
-the temperature fact under one root folder.
+"""Storage of a warehouse: calendar, country, city, conditions, the
+temperature fact and the stage under one root folder.
 
 The fact is partitioned by calendar month (yyyymm of its date; 0 for keys
 outside the calendar), so a merge rewrites only the months its batch
-touches.  Every write takes a DataFrame whose lineage no longer reads the
-table being written (callers checkpoint first), which is what makes an
-overwrite of a table from its own rows safe.
+touches.  All writes of a load take effect together (see ``snapshots``).
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import full_date_of, month_key
+from starloom.operators.dimensions import dim_date
+from starloom.sources.snapshots import TableStore, largest
 from starloom.sources.tables import (CITY_SCHEMA, CONDITION_SCHEMA, COUNTRY_SCHEMA, DATE_SCHEMA, FACT_SCHEMA,
                                      STAGE_SCHEMA)
 
@@ -33,88 +33,78 @@ FACT_PARTITION = "month"
 RESET_ORDER = ("temperature", "conditions", "city", "country", "date")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet data exists at ``path`` (a missing folder is the only "no")."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def fact_month(date_id_col="date_id"):
     return F.coalesce(month_key(full_date_of(date_id_col)), F.lit(0)).cast("int")
 
 
-class Warehouse:
+class Warehouse(TableStore):
     """A warehouse stored as Parquet folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
     def path(self, table: str) -> str:
+        """The folder of a log that jobs write beside the tables."""
         return f"{self.root}/{table}"
 
-    def _columns(self, table: str) -> list[str]:
+    def columns(self, table: str) -> list[str]:
         return [c.strip().split(" ")[0] for c in WAREHOUSE_SCHEMAS[table].split(",")]
 
     def read(self, table: str, with_partition: bool = False) -> DataFrame:
-        schema = WAREHOUSE_SCHEMAS[table]
-        if table == FACT_TABLE:
-            df = self.spark.read.schema(f"{schema}, {FACT_PARTITION} INT").parquet(self.path(table))
-            return df if with_partition else df.drop(FACT_PARTITION)
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def _shape(self, table: str, df: DataFrame) -> DataFrame:
-        out = df.select(*self._columns(table))
-        if table == FACT_TABLE:
-            out = out.withColumn(FACT_PARTITION, fact_month())
-        return out
+        """The table's rows; a table that was never written raises FileNotFoundError."""
+        if table != FACT_TABLE:
+            return self.load(table, WAREHOUSE_SCHEMAS[table])
+        fact = self.load(table, WAREHOUSE_SCHEMAS[table], FACT_PARTITION)
+        return fact if with_partition else fact.drop(FACT_PARTITION)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
-        writer = self._shape(table, df).write.mode("overwrite")
         if table == FACT_TABLE:
-            writer = writer.option("partitionOverwriteMode", "static").partitionBy(FACT_PARTITION)
-        writer.parquet(self.path(table))
+            self._write_fact(df, keep=False)
+        else:
+            self.store(table, df.select(*self.columns(table)))
 
     def append(self, table: str, df: DataFrame) -> None:
-        writer = self._shape(table, df).write.mode("append")
-        if table == FACT_TABLE:
-            writer = writer.partitionBy(FACT_PARTITION)
-        writer.parquet(self.path(table))
+        """Add rows to a table other than the fact."""
+        self.add(table, df.select(*self.columns(table)), WAREHOUSE_SCHEMAS[table])
 
     def overwrite_fact_months(self, df: DataFrame) -> None:
-        """Replace only the fact months present in ``df`` (dynamic partition overwrite)."""
-        (self._shape(FACT_TABLE, df).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(FACT_PARTITION)
-         .parquet(self.path(FACT_TABLE)))
+        """Replace only the fact months present in ``df``."""
+        self._write_fact(df, keep=True)
 
-    def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+    def _write_fact(self, df: DataFrame, keep: bool) -> None:
+        with self.changes():
+            before = self.largest_fact_key() if keep else 0
+            rows = df.select(*self.columns(FACT_TABLE))
+            self.store(FACT_TABLE, rows.withColumn(FACT_PARTITION, fact_month()), FACT_PARTITION, keep)
+            self.note("largest fact key", max(before, largest(df, "temperature_id")))
 
-    def read_or_empty(self, table: str) -> DataFrame:
-        return self.read(table) if self.exists(table) else self.empty(table)
+    def largest_fact_key(self) -> int:
+        """Kept with the fact, so that merges need not scan it."""
+        return self.noted("largest fact key") or 0
 
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
 
+    def create(self) -> None:
+        """Make each table that doesn't exist yet: the calendar complete, the others empty."""
+        missing = [t for t in (*RESET_ORDER, "stage") if not self.exists(t)]
+        with self.changes():
+            for table in missing:
+                self.overwrite(table, dim_date(self.spark) if table == "date" else self.empty(table))
+
     def reset(self) -> None:
         """Empty the fact, then the dimensions."""
-        for table in RESET_ORDER:
-            self.overwrite(table, self.empty(table))
+        with self.changes():
+            for table in RESET_ORDER:
+                self.overwrite(table, self.empty(table))
 
     @classmethod
     def seeded(cls, spark: SparkSession, root: str, country: DataFrame, city: DataFrame,
                conditions: DataFrame, fact: DataFrame | None = None) -> Warehouse:
         """A warehouse at ``root`` holding copies of existing tables."""
         wh = cls(spark, root)
-        wh.overwrite("country", country)
-        wh.overwrite("city", city)
-        wh.overwrite("conditions", conditions)
-        wh.overwrite("temperature", fact if fact is not None else wh.empty("temperature"))
+        with wh.changes():
+            wh.overwrite("country", country)
+            wh.overwrite("city", city)
+            wh.overwrite("conditions", conditions)
+            if fact is not None:
+                wh.overwrite("temperature", fact)
+            wh.create()
         return wh

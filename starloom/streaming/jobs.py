@@ -23,30 +23,32 @@ from starloom.operators.partitioning import ensure_parallel
 from starloom.operators.joins import bounded_broadcast
 from starloom.session import checkpointed, scratch_path
 from starloom.sources.replies import classify_replies, flatten_days
+from starloom.sources.snapshots import TableStore
 from starloom.sources.tables import RESPONSES_SCHEMA, STAGE_SCHEMA
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.state import fold_into, latest_reduce, name_bucket, read_state
+from starloom.streaming.state import fold_into, latest_reduce, name_bucket, read_batches, read_state
 
+# Files that one micro-batch reads at most.
+FILES_PER_BATCH = 100
 INGESTED_SCHEMA = ("response_id BIGINT, day_index INT, city STRING, country STRING, date DATE, temp DOUBLE, "
                    "conditions STRING, description STRING, batch BIGINT")
 REJECTED_SCHEMA = "response_id BIGINT, city STRING, status INT, reason STRING, batch BIGINT"
-LATEST_SCHEMA = "city STRING, date DATE, temp DOUBLE, conditions STRING, id BIGINT, bucket INT"
+LATEST_SCHEMA = "city STRING, date DATE, temp DOUBLE, conditions STRING, id BIGINT"
 CITY_STATE_SCHEMA = ("city STRING, first_seen TIMESTAMP_NTZ, country_row BIGINT, country STRING, "
-                     "countries ARRAY<STRING>, bucket INT")
-DAILY_MEANS_SCHEMA = "date DATE, cities BIGINT, avg_temp DOUBLE, bucket INT"
+                     "countries ARRAY<STRING>")
+DAILY_MEANS_SCHEMA = "date DATE, cities BIGINT, avg_temp DOUBLE"
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """A table's Parquet files in ``folder`` read as a stream with a declared schema.
 
-    ``table.parquet`` and ``table-*.parquet`` files are picked up, so new
-    files landing beside the first are read as later batches.
+    ``table.parquet`` and ``table-*.parquet`` are picked up, each a file or a
+    folder of part files, so new files landing beside the first are read as
+    later batches.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
+            .parquet(f"{folder}/{table}*.parquet"))
 
 
 def _start(stream: DataFrame, root: str, handler, available_now: bool = True) -> StreamingQuery:
@@ -84,7 +86,7 @@ def start_response_ingest(replies: DataFrame, root: str, available_now: bool = T
 
 
 def response_ingest_state(spark: SparkSession, root: str) -> DataFrame:
-    return read_state(spark, f"{root}/stage", INGESTED_SCHEMA).drop("batch")
+    return read_batches(spark, f"{root}/stage", INGESTED_SCHEMA).drop("batch")
 
 
 def streaming_response_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ def start_reject_counts(replies: DataFrame, root: str, available_now: bool = Tru
               .groupBy("reason", "status").agg(F.count(F.lit(1)).alias("replies")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/counts")
+        TableStore(batch.sparkSession, root).store("counts", batch)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(handle)
             .option("checkpointLocation", f"{root}/_checkpoint")
@@ -113,11 +115,15 @@ def start_reject_counts(replies: DataFrame, root: str, available_now: bool = Tru
             .start())
 
 
+def reject_counts_state(spark: SparkSession, root: str) -> DataFrame:
+    return read_state(TableStore(spark, root), "counts", "reason STRING, status INT, replies BIGINT")
+
+
 def streaming_reject_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Counts of rejected replies by reason and status after streaming a folder's replies."""
     root = root or scratch_path(spark, "stream-rejects")
     _run(start_reject_counts(stream_table(spark, folder, "weather_responses", RESPONSES_SCHEMA), root))
-    return read_state(spark, f"{root}/counts", "reason STRING, status INT, replies BIGINT")
+    return reject_counts_state(spark, root)
 
 
 # Observation state shared by the daily means and the fact upsert -----------------
@@ -127,11 +133,11 @@ def _eligible(batch: DataFrame) -> DataFrame:
                         & F.col("conditions").isNotNull() & in_calendar("date"))
 
 
-def _fold_latest(spark: SparkSession, root: str, batch: DataFrame) -> list:
+def _fold_latest(store: TableStore, batch: DataFrame) -> list:
     """Highest-id eligible row per (city, date), bucketed by month."""
     rows = _eligible(batch).select("city", "date", "temp", "conditions", "id",
                                    month_key("date").alias("bucket"))
-    return fold_into(spark, f"{root}/latest", LATEST_SCHEMA, rows, "bucket",
+    return fold_into(store, "latest", LATEST_SCHEMA, rows, "bucket",
                      latest_reduce(["city", "date"], ["temp", "conditions"]))
 
 
@@ -144,31 +150,41 @@ def _city_reduce(df: DataFrame) -> DataFrame:
                     F.col("_c.country").alias("country"), "countries", "bucket"))
 
 
-def _fold_cities(spark: SparkSession, root: str, batch: DataFrame) -> list:
-    """Per city: first load time, country of its lowest-id row with a country, all countries."""
-    rows = batch.filter(F.col("city").isNotNull()).select(
-        "city", F.col("insert_time").alias("first_seen"),
-        F.when(F.col("country").isNotNull(), F.col("id")).alias("country_row"), "country",
-        F.when(F.col("country").isNotNull(), F.array(F.col("country")))
-        .otherwise(F.array().cast("array<string>")).alias("countries"),
-        name_bucket("city").alias("bucket"))
-    return fold_into(spark, f"{root}/cities", CITY_STATE_SCHEMA, rows, "bucket", _city_reduce)
+def _fold_cities(store: TableStore, batch: DataFrame) -> None:
+    """Per city: first load time, country of its lowest-id row with a country, all countries.
+
+    The batch is first reduced to one row per city, with its countries as a
+    set, so a city with many rows costs each task one small buffer.
+    """
+    located = F.when(F.col("country").isNotNull(), F.col("id"))
+    rows = (batch.filter(F.col("city").isNotNull()).groupBy("city")
+            .agg(F.min("insert_time").alias("first_seen"), F.min(located).alias("country_row"),
+                 F.min_by("country", located).alias("country"), F.collect_set("country").alias("countries"))
+            .withColumn("bucket", name_bucket("city")))
+    fold_into(store, "cities", CITY_STATE_SCHEMA, rows, "bucket", _city_reduce)
+
+
+def _known_cities(store: TableStore) -> DataFrame:
+    return read_state(store, "cities", CITY_STATE_SCHEMA, "bucket").filter(F.col("country").isNotNull())
 
 
-def _known_cities(spark: SparkSession, root: str) -> DataFrame:
-    return read_state(spark, f"{root}/cities", CITY_STATE_SCHEMA).filter(F.col("country").isNotNull())
+def _months_of(latest: DataFrame, cities: DataFrame) -> set:
+    """Months in which cities that were just given a country have rows; none is read if there are no such cities."""
+    if cities.isEmpty():
+        return set()
+    return {r[0] for r in latest.join(bounded_broadcast(cities), "city", "left_semi").select("bucket").distinct().collect()}
 
 
 # Dimension growth -----------------------------------------------------------------
 
 def start_dimension_growth(observations: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _fold_cities(batch.sparkSession, root, ensure_parallel(batch, key="id"))
+        _fold_cities(TableStore(batch.sparkSession, root), ensure_parallel(batch, key="id"))
     return _start(observations, root, handle, available_now)
 
 
 def dimension_growth_state(spark: SparkSession, root: str) -> DataFrame:
-    return _known_cities(spark, root).select("city", "first_seen", "country",
+    return _known_cities(TableStore(spark, root)).select("city", "first_seen", "country",
                                              F.size("countries").cast("bigint").alias("countries"))
 
 
@@ -194,25 +210,24 @@ def start_daily_means(observations: DataFrame, root: str, available_now: bool =
     that gained a country in this batch, every month they have rows in.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        store = TableStore(batch.sparkSession, root)
         batch = ensure_parallel(batch, key="id").persist()
-        before = checkpointed(_known_cities(spark, root).select("city"))
-        months = set(_fold_latest(spark, root, batch))
-        _fold_cities(spark, root, batch)
-        cities = _known_cities(spark, root)
-        latest = read_state(spark, f"{root}/latest", LATEST_SCHEMA)
-        gained = cities.select("city").join(before, "city", "left_anti")
-        months |= {r[0] for r in latest.join(gained, "city", "left_semi").select("bucket").distinct().collect()}
-        if months:
-            fresh = checkpointed(_daily_means(latest.filter(F.col("bucket").isin(sorted(months))), cities))
-            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-             .parquet(f"{root}/daily_means"))
+        with store.changes():  # a batch that is stopped leaves no trace, so its retry sees the same gains
+            before = _known_cities(store).select("city")
+            months = set(_fold_latest(store, batch))
+            _fold_cities(store, batch)
+            cities = _known_cities(store)
+            latest = read_state(store, "latest", LATEST_SCHEMA, "bucket")
+            months |= _months_of(latest, checkpointed(cities.select("city").join(before, "city", "left_anti")))
+            if months:
+                fresh = checkpointed(_daily_means(latest.filter(F.col("bucket").isin(sorted(months))), cities))
+                store.store("daily_means", fresh, "bucket", keep=True)
         batch.unpersist()
     return _start(observations, root, handle, available_now)
 
 
 def daily_means_state(spark: SparkSession, root: str) -> DataFrame:
-    return read_state(spark, f"{root}/daily_means", DAILY_MEANS_SCHEMA).drop("bucket")
+    return read_state(TableStore(spark, root), "daily_means", DAILY_MEANS_SCHEMA, "bucket").drop("bucket")
 
 
 def streaming_daily_means(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -232,46 +247,48 @@ def start_fact_upsert(observations: DataFrame, root: str, available_now: bool =
     to the warehouse dimensions; then upsert, month by month, the facts of
     every (date, city) whose inputs changed, from the latest-row state, so
     a revision that arrived early still wins over older ones arriving later.
+    State and warehouse change together at the end of the batch, so a batch
+    that is stopped half-way is repeated from where it began.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        wh = Warehouse(batch.sparkSession, root)
         batch = ensure_parallel(batch, key="id").persist()
-        wh = Warehouse(spark, f"{root}/warehouse")
-        if not wh.exists("country"):
-            Warehouse.seeded(spark, wh.root, wh.empty("country"), wh.empty("city"), wh.empty("conditions"))
-        load_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        months = set(_fold_latest(spark, root, batch))
-        _fold_cities(spark, root, batch)
-        wh.append("country", new_countries(batch, wh.read("country")))
-        known = _known_cities(spark, root)
-        city_dim = wh.read("city")
-        fresh = known.join(city_dim.select(F.col("city_name").alias("city")), "city", "left_anti")
-        added = (number_rows(fresh.select(F.col("city").alias("city_name"), F.col("country").alias("country_name")),
-                             ["city_name"], "city_id", max_key(city_dim, "city_id"))
-                 .join(bounded_broadcast(wh.read("country")), "country_name")
-                 .select("city_id", "city_name", "country_id"))
-        wh.append("city", added)
-        wh.append("conditions", new_conditions(batch, wh.read("conditions")))
-        latest = read_state(spark, f"{root}/latest", LATEST_SCHEMA)
-        months |= {r[0] for r in latest.join(added.select(F.col("city_name").alias("city")), "city", "left_semi")
-                   .select("bucket").distinct().collect()}
-        if months:
-            cities = bounded_broadcast(wh.read("city").select(F.col("city_name").alias("city"), "city_id"))
-            conds = bounded_broadcast(wh.read("conditions").select(F.col("condition_name").alias("conditions"),
-                                                                   "condition_id"))
-            best = (latest.filter(F.col("bucket").isin(sorted(months))).join(cities, "city").join(conds, "conditions")
-                    .select(date_id_of("date").alias("date_id"), "city_id", "condition_id", "temp"))
-            fact = wh.read("temperature", with_partition=True)
-            touched = fact.filter(F.col("month").isin(sorted(months))).drop("month")
-            merged = checkpointed(upsert_fact(touched, best, F.lit(str(load_time)).cast("timestamp_ntz"),
-                                              max_key(fact, "temperature_id")))
-            wh.overwrite_fact_months(merged)
+        with wh.changes():
+            wh.create()
+            _upsert_facts(wh, batch)
         batch.unpersist()
     return _start(observations, root, handle, available_now)
 
 
+def _upsert_facts(wh: Warehouse, batch: DataFrame) -> None:
+    load_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    months = set(_fold_latest(wh, batch))
+    _fold_cities(wh, batch)
+    wh.append("country", new_countries(batch, wh.read("country")))
+    city_dim = wh.read("city")
+    fresh = _known_cities(wh).join(city_dim.select(F.col("city_name").alias("city")), "city", "left_anti")
+    added = checkpointed(
+        number_rows(fresh.select(F.col("city").alias("city_name"), F.col("country").alias("country_name")),
+                    ["city_name"], "city_id", max_key(city_dim, "city_id"))
+        .join(bounded_broadcast(wh.read("country")), "country_name").select("city_id", "city_name", "country_id"))
+    wh.append("city", added)
+    fresh_conditions = checkpointed(new_conditions(batch, wh.read("conditions")))
+    wh.append("conditions", fresh_conditions)
+    latest = read_state(wh, "latest", LATEST_SCHEMA, "bucket")
+    months |= _months_of(latest, added.select(F.col("city_name").alias("city")))
+    if months:
+        cities = bounded_broadcast(wh.read("city").select(F.col("city_name").alias("city"), "city_id"))
+        conds = bounded_broadcast(wh.read("conditions").select(F.col("condition_name").alias("conditions"), "condition_id"))
+        best = (latest.filter(F.col("bucket").isin(sorted(months))).join(cities, "city").join(conds, "conditions")
+                .select(date_id_of("date").alias("date_id"), "city_id", "condition_id", "temp"))
+        fact = wh.read("temperature", with_partition=True)
+        touched = fact.filter(F.col("month").isin(sorted(months))).drop("month")
+        wh.overwrite_fact_months(checkpointed(upsert_fact(
+            touched, best, F.lit(str(load_time)).cast("timestamp_ntz"), wh.largest_fact_key())))
+
+
 def fact_upsert_state(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, f"{root}/warehouse")
+    wh = Warehouse(spark, root)
     if not wh.exists("temperature"):
         return spark.createDataFrame([], "full_date DATE, city_name STRING, condition_name STRING, temp DOUBLE")
     return (wh.read("temperature")

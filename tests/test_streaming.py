@@ -61,5 +61,5 @@ def test_reply_ingest_and_reject_counts_with_restart(spark, root):
     two_sessions(jobs.start_reject_counts, src, counts)
     assert_same(jobs.response_ingest_state(spark, staged),
                 duck_result(f"{root}/odd", jobs.STREAMING_RESPONSE_INGEST_SQL), rel=0.0)
-    assert_same(spark.read.parquet(f"{counts}/counts").select("reason", "status", "replies"),
+    assert_same(jobs.reject_counts_state(spark, counts),
                 duck_result(f"{root}/odd", jobs.STREAMING_REJECT_COUNTS_SQL), rel=0.0)
