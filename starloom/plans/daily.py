@@ -5,6 +5,7 @@ previews."""
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from starloom.sources.fetch import request_plan as plan_requests
 from starloom.sources.previews import preview_tables
 from starloom.sources.replies import classify_replies, flatten_days, split_responses, stage_batch
 from starloom.sources.tables import SourceTables, read_source
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import RESET_ORDER, Warehouse
 
 # Run date of the scheduled run these jobs reproduce.
 RUN_DATE = _dt.date(2025, 12, 31)
@@ -111,6 +112,27 @@ def daily_merge_run(spark: SparkSession, folder: str, root: str | None = None) -
     return wh.read("temperature")
 
 
+def profile(warehouse: Warehouse, tables=("stage", *RESET_ORDER)) -> DataFrame:
+    """Rows, filled values and distinct values of every column of the warehouse's tables."""
+    found = []
+    for table in tables:
+        columns = warehouse.columns(table)
+        counts = warehouse.read(table).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            *[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"),
+                       F.count_distinct(c).alias("distinct_values")).alias(c) for c in columns])
+        found.append(counts.select(F.lit(table).alias("table_name"), "row_count", F.explode(F.array(*columns)).alias("c"))
+                     .select("table_name", "c.column_name", "row_count", "c.filled", "c.distinct_values"))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def new_warehouse_first_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Create a warehouse, run the first daily merge into it and profile all six tables."""
+    wh = Warehouse(spark, root or scratch_path(spark, "first-run"))
+    run_daily(read_source(spark, folder, "weather_responses"), wh, RUN_LOAD_TIME, "merge")
+    return profile(wh)
+
+
 def table_previews(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 500 rows of each warehouse table; a failing table yields an error row."""
     t = SourceTables(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import CALENDAR_DAYS, full_date_of
 from starloom.functions.ranges import ALL_TEMP_RANGES, range_predicate
-from starloom.functions.stats import approx_distinct, exact_mean, mean_sql, nan_sql
+from starloom.functions.stats import approx_distinct, exact_mean, finite_or_null, mean_sql, nan_sql
 from starloom.functions.text import format_metric
 from starloom.operators import report as rep
 from starloom.operators.cleaning import facet_filter
@@ -339,3 +339,25 @@ c AS (SELECT d.full_date,
 SELECT full_date, CAST(covered_cities AS BIGINT) AS covered_cities, CAST(planned_cities AS BIGINT) AS planned_cities,
        CASE WHEN planned_cities = 0 THEN NULL ELSE CAST(covered_cities AS DOUBLE) / planned_cities END AS coverage
 FROM c"""
+
+
+def temperature_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each temperature against its city's normal: the median of the same calendar month in all years.
+
+    Equal temperatures are counted before they meet, so a city with very many
+    readings adds only its distinct values to a median.
+    """
+    rows = (load_report_frame(spark, folder).filter(finite_or_null("temp").isNotNull())
+            .select("temperature_id", "city_name", "full_date", "temp", F.month("full_date").alias("month")))
+    normals = (rows.groupBy("city_name", "month", "temp").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("city_name", "month").agg(F.percentile("temp", 0.5, F.col("n")).alias("normal")))
+    return (rows.join(bounded_broadcast(normals), ["city_name", "month"])
+            .select("temperature_id", "city_name", "full_date", "temp", "normal",
+                    (F.col("temp") - F.col("normal")).alias("departure")))
+
+
+TEMPERATURE_DEPARTURES_SQL = REPORT_ROWS_SQL + f""",
+v AS (SELECT * FROM r WHERE temp IS NOT NULL AND NOT {nan_sql("temp")}),
+n AS (SELECT city_name, month(full_date) AS month, median(temp) AS normal FROM v GROUP BY ALL)
+SELECT v.temperature_id, v.city_name, v.full_date, v.temp, n.normal, v.temp - n.normal AS departure
+FROM v JOIN n ON n.city_name = v.city_name AND n.month = month(v.full_date)"""

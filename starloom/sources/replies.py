@@ -20,15 +20,39 @@ from starloom.operators.partitioning import ensure_parallel
 DEFAULT_COUNTRY = "Brazil"
 # Schema-of-variant names of JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 # A JSON number, which a quoted temperature must be: not NaN, Infinity, 30f or 0x1p3.
-_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def json_object(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """(``column`` parsed as the only element of an array, whether it is one JSON object and nothing else).
+
+    The array is there because the parser overlooks text after a value.  Where
+    a key repeats, its last value counts, for which the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    alone = F.size(F.try_variant_get(doc, "$", "array<variant>")) == 1
+    return doc, F.coalesce(alone & F.col(column).rlike(_OBJECT), F.lit(False))
+
+
+def json_date(text: Column) -> Column:
+    """The day that a text names as YYYY-MM-DD, else NULL."""
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def json_number(value: Column) -> Column:
+    """A JSON number, or a string that is exactly one, as DOUBLE; else NULL."""
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    return (F.when(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "double"))
+            .when((kind == "STRING") & text.rlike(_NUMBER_TEXT), text.try_cast("double")))
 
 
 def _valid_day(day: Column) -> Column:
-    text = F.try_variant_get(day, "$.datetime", "string")
-    return (text.rlike(_DATE_TEXT) & F.try_to_date(text, "yyyy-MM-dd").isNotNull())
+    return json_date(F.try_variant_get(day, "$.datetime", "string")).isNotNull()
 
 
 def classify_replies(responses: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
@@ -36,17 +60,11 @@ def classify_replies(responses: DataFrame, status: str = "status", body: str = "
     (NULL for an accepted reply).  Bodies are spread over the cluster first
     when the input arrives in too few partitions.
 
-    The body must be one object and nothing else: it is parsed as the only
-    element of an array, since the parser overlooks text after a value.  Where
-    a key repeats, its last value counts, for which the session's
-    ``spark.sql.variant.allowDuplicateKeys`` is set.
+    The body must be one object and nothing else.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     key = "response_id" if "response_id" in responses.columns else None
     responses = ensure_parallel(responses, key=key)
-    doc = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    alone = F.size(F.try_variant_get(doc, "$", "array<variant>")) == 1
-    is_object = F.coalesce(alone & F.col(body).rlike(_OBJECT), F.lit(False))
+    doc, is_object = json_object(responses, body)
     days = F.try_variant_get(doc, "$[0].days", "array<variant>")
     reason = (F.when(F.col(status) != 200, F.lit("http_status"))
               .when(~is_object, F.lit("invalid_json"))
@@ -62,35 +80,29 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
             classified.filter(F.col("reason").isNotNull()).drop("days"))
 
 
-def _temp(day: Column) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(day, "$.temp", "variant"))
-    text = F.try_variant_get(day, "$.temp", "string")
-    return (F.when(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"),
-                   F.try_variant_get(day, "$.temp", "double"))
-            .when((kind == "STRING") & text.rlike(_NUMBER_TEXT), text.try_cast("double")))
-
-
 def _text(day: Column, key: str) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(day, f"$.{key}", "variant"))
     return F.when(kind == "STRING", F.try_variant_get(day, f"$.{key}", "string"))
 
 
-def flatten_days(accepted: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def flatten_days(accepted: DataFrame, country: str = DEFAULT_COUNTRY, keep_empty: bool = False) -> DataFrame:
     """One row per day element: response_id, day_index, city, country, date, temp,
     conditions, description.
 
     temp is a JSON number, or a string holding one; conditions a JSON
     string.  description is the description value when the key is present
-    (an explicit null stays NULL), otherwise the conditions value.
+    (an explicit null stays NULL), otherwise the conditions value.  With
+    ``keep_empty`` a reply without days gives one row, whose day_index is NULL.
     """
-    d = accepted.select("response_id", "city", F.posexplode("days").alias("day_index", "day"))
+    each = F.posexplode_outer if keep_empty else F.posexplode
+    d = accepted.select("response_id", "city", each("days").alias("day_index", "day"))
     day = F.col("day")
     conditions = _text(day, "conditions")
     described = F.try_variant_get(day, "$.description", "variant").isNotNull()
     return d.select(
         "response_id", F.col("day_index").cast("int"), "city", F.lit(country).alias("country"),
         F.to_date(F.try_variant_get(day, "$.datetime", "string")).alias("date"),
-        _temp(day).alias("temp"), conditions.alias("conditions"),
+        json_number(F.try_variant_get(day, "$.temp", "variant")).alias("temp"), conditions.alias("conditions"),
         F.when(described, F.try_variant_get(day, "$.description", "string")).otherwise(conditions)
         .alias("description"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,11 +99,12 @@ class TableStore:
         reader = self.spark.read.schema(f"{full}, run STRING").option("basePath", base)
         return reader.parquet(*[f"{base}/{f}" for f in folders]).drop("run")
 
-    def store(self, table: str, df: DataFrame, part: str | None = None, keep: bool = False) -> None:
+    def store(self, table: str, df: DataFrame, part: str | None = None, keep: bool = False,
+              gone: Iterable[int] = ()) -> None:
         """Write ``df`` as the table.
 
         With ``keep`` the old rows stay: all of them, or with ``part`` those of
-        the parts that ``df`` has no rows of.
+        the parts that ``df`` has no rows of, except those listed in ``gone``.
         """
         run = f"run={uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{run}"
@@ -115,7 +116,8 @@ class TableStore:
             else:
                 df.write.parquet(path)
                 fresh = {run: run}
-            old = self._changed.get(table, {}) if keep else {}
+            dropped = {str(g) for g in gone}
+            old = {k: v for k, v in self._changed.get(table, {}).items() if k not in dropped} if keep else {}
             self._changed[table] = {**old, **fresh}
 
     def add(self, table: str, df: DataFrame, schema: str) -> None:

@@ -21,6 +21,10 @@ DATE_SCHEMA = ("date_id BIGINT, full_date DATE, year INT, month INT, day INT, we
 FACT_SCHEMA = ("temperature_id BIGINT, date_id BIGINT, city_id BIGINT, condition_id BIGINT, "
                "temp DOUBLE, insert_time TIMESTAMP_NTZ")
 
+# Rows staged by an older ingest, each with the reply it came from.
+REPLY_STAGE_SCHEMA = ("stage_id BIGINT, response_id BIGINT, city STRING, date DATE, temp DOUBLE, "
+                      "conditions STRING, insert_time TIMESTAMP_NTZ")
+
 # Input tables of a data folder and their schemas.
 SOURCE_SCHEMAS = {
     "observations": STAGE_SCHEMA,
@@ -30,6 +34,9 @@ SOURCE_SCHEMAS = {
     "wh_city": CITY_SCHEMA,
     "wh_condition": CONDITION_SCHEMA,
     "wh_temperature": FACT_SCHEMA,
+    "reply_archive": RESPONSES_SCHEMA,
+    "reply_stage": REPLY_STAGE_SCHEMA,
+    "history_lines": "line_no BIGINT, line STRING",
 }
 
 

@@ -8,6 +8,8 @@ touches.  All writes of a load take effect together (see ``snapshots``).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ WAREHOUSE_SCHEMAS = {
     "temperature": FACT_SCHEMA,
     "stage": STAGE_SCHEMA,
     "reply_rejects": "response_id BIGINT, city STRING, status INT, reason STRING, batch STRING",
+    "line_rejects": "line_no BIGINT, line STRING, reason STRING",
 }
 FACT_TABLE = "temperature"
 FACT_PARTITION = "month"
@@ -64,15 +67,16 @@ class Warehouse(TableStore):
         """Add rows to a table other than the fact."""
         self.add(table, df.select(*self.columns(table)), WAREHOUSE_SCHEMAS[table])
 
-    def overwrite_fact_months(self, df: DataFrame) -> None:
-        """Replace only the fact months present in ``df``."""
-        self._write_fact(df, keep=True)
+    def overwrite_fact_months(self, df: DataFrame, months: Iterable[int] = ()) -> None:
+        """Replace only the fact months present in ``df``; those of ``months`` that it has no rows of become empty."""
+        with self.changes():
+            self._write_fact(df, keep=True, gone=months)
 
-    def _write_fact(self, df: DataFrame, keep: bool) -> None:
+    def _write_fact(self, df: DataFrame, keep: bool, gone: Iterable[int] = ()) -> None:
         with self.changes():
             before = self.largest_fact_key() if keep else 0
             rows = df.select(*self.columns(FACT_TABLE))
-            self.store(FACT_TABLE, rows.withColumn(FACT_PARTITION, fact_month()), FACT_PARTITION, keep)
+            self.store(FACT_TABLE, rows.withColumn(FACT_PARTITION, fact_month()), FACT_PARTITION, keep, gone)
             self.note("largest fact key", max(before, largest(df, "temperature_id")))
 
     def largest_fact_key(self) -> int:

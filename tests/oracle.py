@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("observations", "weather_responses", "places", "wh_country", "wh_city",
-          "wh_condition", "wh_temperature")
+          "wh_condition", "wh_temperature", "reply_archive", "reply_stage", "history_lines")
 
 
 def duck_result(folder: str, sql: str) -> pd.DataFrame:
@@ -53,6 +53,8 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 def assert_same(spark_df, duck_df: pd.DataFrame, rel: float = 1e-9) -> None:
     got = spark_df.toPandas()
+    whole = [c for c, t in spark_df.dtypes if t in ("int", "bigint") and got[c].isna().any()]
+    got = got.astype(dict.fromkeys(whole, "Int64"))  # pandas reads whole numbers with gaps as floats
     assert list(got.columns) == list(duck_df.columns), (list(got.columns), list(duck_df.columns))
     a, b = _rows(got), _rows(duck_df)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
