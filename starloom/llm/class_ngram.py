@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import in_small_batches
 from starloom.session import checkpointed
 
 #: The most frequent words are clustered; the others are classed by their last two bytes.
@@ -198,7 +199,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     Repeated rows are scored each.  Counts of all words are kept: those of
     frequent words go to every task, the others are joined by word.
     """
-    learned = docs.where(training)
+    learned = in_small_batches(docs).where(training)
     vocabulary = checkpointed(count_words(learned))
     model = train_class_model(learned, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import in_small_batches
+
 #: Families of closely related written languages, by ISO 639-1 code.  A language that is not listed is its own family.
 FAMILIES = {
     "germanic": ("en", "de", "nl", "af", "sv", "da", "no", "is"),
@@ -122,7 +124,7 @@ def train_languages(labelled: DataFrame, per_language: int = 300) -> LanguageMod
             found = [features(t).astype(np.float32).tobytes() for t in rows["text"]]
             yield pd.DataFrame({"lang": rows["lang"], "place": rows["place"], "x": found})
 
-    sample = near.mapInPandas(measure, "lang string, place long, x binary").toPandas()
+    sample = in_small_batches(near).mapInPandas(measure, "lang string, place long, x binary").toPandas()
     sample = sample.sort_values(["lang", "place", "x"]).groupby("lang").head(per_language)
     x = np.stack([np.frombuffer(b, np.float32) for b in sample["x"]]).astype(float)
     names = sample["lang"].to_numpy()
@@ -156,5 +158,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     if model is None:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
-    return docs.withColumn("_found", predict(F.col("text").cast("string"))).select(
+    return in_small_batches(docs).withColumn("_found", predict(F.col("text").cast("string"))).select(
         *[F.col(f"`{c}`") for c in docs.columns], "_found.lang_pred", "_found.score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 from array import array
 from collections.abc import Iterator
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import in_small_batches
+
 #: The split pattern of byte-level BPE.
 _UNIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -32,15 +35,23 @@ class TextEncoder:
 
     def __init__(self, tokenizer_path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._path = tokenizer_path
+        with open(tokenizer_path, encoding="utf-8") as file:
+            described = json.load(file)
+        self._added = [t["content"] for t in described["added_tokens"]]
         letters = _byte_of_letter()
         ranks = {bytes(map(letters.__getitem__, token)): rank
-                 for token, rank in self._tokenizer.get_vocab(with_added_tokens=False).items() if token not in self._added}
+                 for token, rank in described["model"]["vocab"].items() if token not in self._added}
         self._encoding = tiktoken.Encoding("file", pat_str=_UNIT, mergeable_ranks=ranks, special_tokens={})
 
+    @functools.cached_property
+    def _tokenizer(self):
+        """Loaded only where a text holds a special token, to save memory."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._path)
+
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self._added):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -89,13 +100,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, longes
                     rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], n))
                     start += length
                 held += len(ids)
-                if held > 16_000_000:
+                if held > 4_000_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                     rows, held = [], 0
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    pieces = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
     return (pieces.withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long"))

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import in_small_batches
+
 #: Smallest phrase hashes that a fingerprint keeps.
 SIGNATURE_SIZE = 64
 
@@ -112,7 +114,7 @@ def fingerprint_splices(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _TYPES)], _NAMES)
                 out = []
 
-    return with_next_row(docs).mapInArrow(compare, (
+    return with_next_row(in_small_batches(docs)).mapInArrow(compare, (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"))
 

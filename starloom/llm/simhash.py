@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import in_small_batches
 from starloom.llm.components import connected_components, spanning_links
 from starloom.session import checkpointed
 
@@ -180,7 +181,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     def fingerprint_of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
 
-    prints = checkpointed(docs.select("doc_id", fingerprint_of(F.col("text").cast("string")).alias("fingerprint")))
+    prints = checkpointed(in_small_batches(docs).select("doc_id", fingerprint_of(F.col("text").cast("string")).alias("fingerprint")))
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     groups = connected_components(close_fingerprints(distinct, max_bits))
     component = (distinct.join(groups, distinct["id"] == groups["node"], "left")
