@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import in_small_batches
@@ -48,11 +48,10 @@ def features(text: str) -> np.ndarray:
 def train_machine(x: np.ndarray, y: np.ndarray, strength: float = 10.0, rounds: int = 12) -> np.ndarray:
     """Weights of a linear support vector machine (labels -1 and 1), by dual coordinate descent.
 
-    Both classes weigh the same in total.  The last weight is the bias.
+    Both classes weigh the same in total.  The last column of ``x`` is 1, so the last weight is the bias.
     """
-    x = np.hstack([x, np.ones((len(x), 1))])
     limit = strength * np.where(y > 0, len(y) / (2 * max(1, (y > 0).sum())), len(y) / (2 * max(1, (y < 0).sum())))
-    squares, alpha, w = (x * x).sum(1), np.zeros(len(x)), np.zeros(x.shape[1])
+    squares, alpha, w = np.einsum("ij,ij->i", x, x, dtype=float), np.zeros(len(x)), np.zeros(x.shape[1])
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for i in order.permutation(len(x)):
@@ -118,16 +117,17 @@ def train_languages(labelled: DataFrame, per_language: int = 300) -> LanguageMod
     bounds = F.create_map(*[F.lit(v) for lang, n in sizes.items()
                             for v in (lang, min(span, span * (4 * per_language / n) - span))])
     near = known.where(place.cast("double") <= F.element_at(bounds, F.col("lang"))).select("lang", "text", place.alias("place"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text")) <= per_language
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [features(t).astype(np.float32).tobytes() for t in rows["text"]]
+            found = [np.append(features(t), 1).astype(np.float32).tobytes() for t in rows["text"]]
             yield pd.DataFrame({"lang": rows["lang"], "place": rows["place"], "x": found})
 
-    sample = in_small_batches(near).mapInPandas(measure, "lang string, place long, x binary").toPandas()
-    sample = sample.sort_values(["lang", "place", "x"]).groupby("lang").head(per_language)
-    x = np.stack([np.frombuffer(b, np.float32) for b in sample["x"]]).astype(float)
+    sample = in_small_batches(near.withColumn("first", first).where("first")).mapInPandas(measure, "lang string, place long, x binary").toPandas()
+    sample = sample.sort_values(["lang", "place", "x"])
     names = sample["lang"].to_numpy()
+    x = np.frombuffer(b"".join(sample.pop("x")), np.float32).reshape(len(names), -1)
     groups: dict[str, list[str]] = {}
     for language in sorted(sizes):
         groups.setdefault(_family_of(language), []).append(language)
