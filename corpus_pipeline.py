@@ -1,6 +1,6 @@
 """The corpus pipeline: from raw documents to training sequences.
 
-Documents without a recognisable language go, one document of each group of
+Documents without text or letters go, one document of each group of
 near duplicates stays, sources are mixed to their target weights, and what is
 left is packed into sequences.  Each stage is written as Parquet and read again
 by the next one, so that a lost executor costs one stage's tasks at most.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import queries
-from starloom.llm.language_id import UNKNOWN, identify_languages, train_languages
+from starloom.llm.language_id import has_letters, identify_languages, train_languages
 from starloom.llm.mixing import mix_sources
 from starloom.llm.packing import pack_documents
 from starloom.llm.simhash import near_duplicates
@@ -21,9 +21,15 @@ from starloom.session import scratch_path
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, and set ``lang`` to the language found."""
-    found = identify_languages(docs, train_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents without text or letters, and set ``lang`` to the language found.
+
+    If no document names its language there is nothing to learn from, and ``lang`` stays as it is.
+    """
+    docs = docs.where(has_letters(F.col("text")))
+    model = train_languages(docs)
+    if model is None:
+        return docs
+    return identify_languages(docs, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
