@@ -17,7 +17,7 @@ from starloom.llm.mixing import mix_sources
 from starloom.llm.packing import pack_documents
 from starloom.llm.simhash import near_duplicates
 from starloom.operators.joins import bounded_broadcast
-from starloom.session import scratch_path
+from starloom.session import checkpointed, scratch_path
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +33,20 @@ def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document by id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle=3, max_bits=3)
-    repeats = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(bounded_broadcast(repeats), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the first by doc_id, nulls last.
+
+    Rows are told apart by a number of their own, which is written down before
+    they are grouped, so repeated and null ids count as rows like any other.
+    """
+    path = scratch_path(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=3)
+    members = checkpointed(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    repeats = checkpointed(members.select("_row").join(kept, "_row", "left_anti"))
+    return rows.join(bounded_broadcast(repeats), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,3 +9,11 @@ def test_documents_stay_when_none_names_its_language(spark):
     rows = [(1, "some words", None, "a"), (2, None, None, "a"), (3, "12 !?", None, "a"), (4, "日本語", None, "b")]
     kept = corpus_pipeline.identify(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted(map(tuple, kept)) == [rows[0], rows[3]]
+
+
+def test_one_row_stays_of_repeated_and_unnumbered_documents(spark):
+    one, two, three = ("the first text of all", "quite another story is told here", "nothing like the others at any point")
+    texts = [(5, one), (5, one), (7, one), (None, one), (None, two), (None, two), (9, three)]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in texts], SCHEMA)
+    kept = corpus_pipeline.deduplicate(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted([(one, 5), (two, None), (three, 9)])
