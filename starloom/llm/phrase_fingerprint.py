@@ -18,11 +18,11 @@ SIGNATURE_SIZE = 64
 
 
 def phrases(text: str) -> set[str]:
-    """The dictionary that LZ78 builds over a text's words: each phrase is a known one and the next word."""
+    """The dictionary that LZ78 builds over a text's characters: each phrase is a known one and the next character."""
     found: set[str] = set()
     phrase = ""
-    for word in text.split():
-        phrase = f"{phrase} {word}" if phrase else word
+    for character in text:
+        phrase += character
         if phrase not in found:
             found.add(phrase)
             phrase = ""
@@ -92,8 +92,8 @@ def fingerprint_splices(docs: DataFrame) -> DataFrame:
     """Fingerprint each document and its splice with the next one by doc_id.
 
     A text's fingerprint is the minimum-hash signature of its Lempel-Ziv
-    phrases, in hexadecimal.  The phrases run over words, so texts without
-    white space are one phrase.  Returns doc_id, n_chars, edited_sha256,
+    phrases, in hexadecimal.  The phrases run over characters, so that texts
+    without white space have as many as others.  Returns doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next: how alike the
     fingerprint is to the splice's and to the next document's.  A null text
     counts as empty, and the fingerprint of an empty text is empty.  Rows of
