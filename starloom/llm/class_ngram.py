@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import in_small_batches
-from starloom.session import checkpointed
+from starloom.operators.joins import bounded_broadcast
+from starloom.session import checkpointed, scratch_path
 
-#: The most frequent words are clustered; the others are classed by their last two bytes.
+#: The most frequent words found the classes, which all words seen twice or more then join.
+#: Words seen once or never are classed by their last two bytes.
 CLUSTERED, CLASSES, ENDINGS = 1_000, 40, 64
+#: Rounds in which all words move to their best class.
+ROUNDS = 2
 #: Counts of so many frequent words are sent to every task; those of all others are joined.
 HEAD = 32_768
 _FLUSH = 500_000
@@ -51,6 +55,7 @@ class ClassModel:
     emission: np.ndarray  # log10 of the word given its class; for endings without the word's own count
     base: np.ndarray  # log10 of the count plus one; 0 for endings
     transition: np.ndarray  # log10 of a class after another
+    class_tokens: np.ndarray  # log10
     base_total: float
     tokens: int
 
@@ -150,38 +155,111 @@ def exchange_clustering(follows: np.ndarray, words: int, classes: int = CLASSES,
     return class_of
 
 
-def train_class_model(docs: DataFrame, vocabulary: DataFrame) -> ClassModel:
-    """Learn from ``docs`` (text), whose word counts are ``vocabulary``."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """(a, b, n): how often word b follows word a; an empty word stands for the end of a text.
+
+    A pair has a row for each task that met it, or several.  They are kept as Parquet, where words repeat cheaply.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[tuple[bytes, bytes]] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                words = [b"", *words_of(text.as_py()), b""]
+                seen.update(zip(words, words[1:]))
+                if len(seen) > _FLUSH:
+                    yield counted(seen)
+                    seen = Counter()
+        yield counted(seen)
+
+    def counted(seen: Counter) -> pa.RecordBatch:
+        first, second = zip(*seen) if seen else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(first, pa.binary()), pa.array(second, pa.binary()),
+                                           pa.array(list(seen.values()), pa.int64())], ["a", "b", "n"])
+
+    path = scratch_path(docs.sparkSession, "word-pairs")
+    docs.select(F.col("text").cast("string")).mapInArrow(count, "a binary, b binary, n long").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pairs`` with the classes of both words, ``class_a`` and ``class_b``."""
+    for side in ("a", "b"):
+        of_side = classes.select(F.col("word").alias(side), F.col("class").alias(f"class_{side}"))
+        pairs = pairs.join(bounded_broadcast(of_side, 1_000_000), side)
+    return pairs
+
+
+def _class_pairs(pairs: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+    size = CLASSES + ENDINGS + 1
+    table = np.zeros((size, size))
+    for r in pairs.groupBy("class_a", "class_b").agg(F.sum("n").alias("n")).collect():
+        table[r["class_a"], r["class_b"]] = r["n"]
+    return table
+
+
+def join_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``classes`` (word, n, class) after every word seen twice or more moved to its most likely class.
+
+    A word's neighbours are counted by class, and it moves to the class whose
+    own neighbours make these counts likeliest.
+    """
+    size = CLASSES + ENDINGS + 1
+    classed = _with_classes(pairs, classes)
+    table = _class_pairs(classed) + 0.1
+    after, before = table[:CLASSES], table[:, :CLASSES].T
+    weights = np.concatenate([np.log(after / after.sum(1, keepdims=True)).T, np.log(before / before.sum(1, keepdims=True)).T])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [int(np.argmax(np.array(n, float) @ weights[slots]))
+                     for slots, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int32())], ["word", "best"])
+
+    sides = F.array(F.struct(F.col("a").alias("word"), F.col("class_b").alias("slot")),
+                    F.struct(F.col("b").alias("word"), (F.col("class_a") + size).alias("slot")))
+    seen = F.struct("slot", "n")
+    best = (classed.select(F.explode(sides).alias("side"), "n").groupBy("side.word", "side.slot").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.collect_list(seen).alias("seen")).select("word", "seen.slot", "seen.n")
+            .mapInArrow(choose, "word binary, best int"))
+    moves = (F.col("n") > 1) & (F.col("word") != F.lit(b""))
+    return checkpointed(classes.join(best, "word", "left").select("word", "n", F.when(moves, F.col("best")).otherwise(F.col("class")).alias("class")))
+
+
+def train_class_model(docs: DataFrame, vocabulary: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Learn from ``docs`` (text), whose word counts are ``vocabulary``; also returns (word, n, class) of all words."""
     texts = docs.count()
     head = vocabulary.orderBy(F.desc("n"), "word").limit(HEAD).collect()
     words, counts = [bytes(r["word"]) for r in head], np.array([r["n"] for r in head], float)
     clustered = min(CLUSTERED, len(words))
-    follows = count_neighbours(docs, words[:clustered])
-    symbol_class = exchange_clustering(follows, clustered)
-    size = CLASSES + ENDINGS + 1
-    member = np.zeros((len(follows), size))
-    member[np.arange(len(follows)), symbol_class] = 1
-    pairs = member.T @ follows @ member
+    founders = exchange_clustering(count_neighbours(docs, words[:clustered]), clustered)[:clustered]
+    spark = docs.sparkSession
+    founded = spark.createDataFrame(list(zip(words[:clustered], founders.tolist())), "word binary, founded int")
+    end = spark.createDataFrame([(b"", texts, CLASSES + ENDINGS)], "word binary, n long, class int")
+    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS + CLASSES).cast("int")
+    classes = checkpointed(vocabulary.join(F.broadcast(founded), "word", "left")
+                           .select("word", "n", F.coalesce("founded", ending).alias("class")).unionByName(end))
+    pairs = count_pairs(docs)
+    for _ in range(ROUNDS):
+        classes = join_classes(pairs, classes)
+    follows = _class_pairs(_with_classes(pairs, classes))
 
-    # Words outside the clustered ones, by ending: their tokens, and how many there are.
-    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending")
-    tail_tokens, tail_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for r in vocabulary.groupBy(ending).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
-        tail_tokens[r["ending"]], tail_words[r["ending"]] = r["n"], r["words"]
-    total, distinct = tail_tokens.sum() + texts, tail_words.sum() + (texts > 0)
-    endings = np.array([_ending(w) for w in words], int)
-    np.subtract.at(tail_tokens, endings[:clustered], counts[:clustered])
-    np.subtract.at(tail_words, endings[:clustered], 1)
-
-    class_of = np.concatenate([symbol_class[:clustered], CLASSES + endings[clustered:], CLASSES + np.arange(ENDINGS + 1)]).astype(int)
-    of_ending = -np.log10(tail_tokens + tail_words + 1)
-    in_class = np.maximum(np.bincount(symbol_class[:clustered], counts[:clustered], CLASSES), 1)
-    emission = np.concatenate([np.log10(counts[:clustered] / in_class[symbol_class[:clustered]]),
-                               np.log10(counts[clustered:] + 1) + of_ending[endings[clustered:]], of_ending, [0.0]])
-    single = (pairs.sum(0) + 1) / (pairs.sum() + size)
-    transition = np.log10((pairs + size * single) / (pairs.sum(1, keepdims=True) + size))
+    size = CLASSES + ENDINGS + 1
+    tokens, members = np.zeros(size), np.zeros(size)
+    for r in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        tokens[r["class"]], members[r["class"]] = r["n"], r["words"]
+    total, distinct = tokens.sum(), members.sum() - (texts == 0)
+    of_head = {bytes(r["word"]): r["class"] for r in classes.join(F.broadcast(vocabulary.orderBy(F.desc("n"), "word").limit(HEAD).select("word")), "word").collect()}
+    class_of = np.array([of_head[w] for w in words] + list(range(CLASSES, size)), int)
+    class_tokens = np.log10(np.maximum(tokens, 1))
+    of_ending = -np.log10(tokens + members + 1)
+    own = class_of[: len(words)]
+    emission = np.concatenate([np.where(own < CLASSES, np.log10(counts) - class_tokens[own], np.log10(counts + 1) + of_ending[own]),
+                               of_ending[CLASSES:-1], [0.0]])
+    single = (follows.sum(0) + 1) / (follows.sum() + size)
+    transition = np.log10((follows + size * single) / (follows.sum(1, keepdims=True) + size))
     base = np.concatenate([np.log10(counts + 1), np.zeros(ENDINGS), [np.log10(texts + 1)]])
-    return ClassModel(words, class_of, emission, base, transition, float(np.log10(total + distinct + 1)), int(total))
+    return ClassModel(words, class_of, emission, base, transition, class_tokens, float(np.log10(total + distinct + 1)), int(total)), classes
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -190,63 +268,61 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ``docs`` has doc_id and text, null being an empty text; the model learns from the rows
     where ``training`` holds.  Tokens are a text's words and then its end.
     A token's probability is that of its class after the class before it, times
-    that of the word within its class.  The 1,000 most frequent words are classed by exchange
-    clustering, other words by their ending, and within an ending all unseen
+    that of the word within its class.  Exchange clustering of the most frequent
+    words founds the classes, and all words seen twice or more join them by their
+    neighbours.  Other words are classed by their ending, and within an ending all unseen
     words together weigh as much as a word seen once would without smoothing.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (words by add-one smoothed counts), score and perplexity.
-    Repeated rows are scored each.  Counts of all words are kept: those of
-    frequent words go to every task, the others are joined by word.
+    Repeated rows are scored each.  Counts and classes of frequent words go to
+    every task, those of the others are joined by word.
     """
     learned = in_small_batches(docs).where(training)
-    vocabulary = checkpointed(count_words(learned))
-    model = train_class_model(learned, vocabulary)
+    model, classes = train_class_model(learned, checkpointed(count_words(learned)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's words that are not among the frequent ones."""
+        head = set(shared.value.head)
+        for batch in batches:
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = list(set(words_of(text.as_py())) - head)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array([row], pa.int64()), pa.array([found], pa.list_(pa.binary()))], ["row", "words"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, under a key that no word can be, and one for each of its rarer words."""
         m = shared.value
         size = len(m.head)
         symbols = _Symbols(m.head, size)
         for batch in batches:
-            texts, rare = [], ([], [], [])
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            out = []
+            for doc_id, text, rare in zip(*batch.columns):
                 words = words_of(text.as_py())
                 found = _with_ends(symbols, words, size + ENDINGS)
-                classes, own = m.class_of[found], found[1:]
-                is_rare = own[:-1] >= size
-                known = len(own) - int(is_rare.sum()) - (m.tokens == 0)
-                texts.append((row, b" %d" % row, len(own), float(m.emission[own].sum() + m.transition[classes[:-1], classes[1:]].sum()),
-                              float(m.base[own].sum()), known))
-                others = Counter([words[k] for k in np.flatnonzero(is_rare)])
-                rare[0].extend([row] * len(others))
-                rare[1].extend(others)
-                rare[2].extend(others.values())
-                if len(rare[0]) > _FLUSH:
-                    yield _scored(texts, rare)
-                    texts, rare = [], ([], [], [])
-            if texts:
-                yield _scored(texts, rare)
-
+                own, emission, base = m.class_of[found], m.emission[found], m.base[found]
+                seen = {r["word"]: (r["n"], r["class"]) for r in rare.as_py() or ()}
+                unknown = int(m.tokens == 0)
+                for k in np.flatnonzero(found[1:-1] >= size).tolist():
+                    n, own_class = seen.get(words[k], (0, None))
+                    if not n:
+                        unknown += 1
+                        continue
+                    base[k + 1] = np.log10(n + 1)
+                    if own_class < CLASSES:
+                        own[k + 1], emission[k + 1] = own_class, np.log10(n) - m.class_tokens[own_class]
+                    else:
+                        emission[k + 1] += base[k + 1]
+                n = len(words) + 1
+                total = float(emission[1:].sum() + m.transition[own[:-1], own[1:]].sum())
+                out.append((doc_id.as_py(), n, n - unknown, m.tokens, float(base[1:].sum()) - n * m.base_total, total, 10 ** (-total / n)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+
+    names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    types = [pa.int64()] * 4 + [pa.float64()] * 3
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
-    parts = rows.select("row", "text").mapInArrow(score, "row long, word binary, n long, score double, base double, known long")
-    rare_score = F.when(F.col("seen").isNotNull(), F.col("n") * F.log10(F.col("seen") + 1)).otherwise(0.0)
-    is_text = F.col("score").isNotNull()
-    sums = (parts.join(vocabulary.withColumnRenamed("n", "seen"), "word", "left").groupBy("row").agg(
-        F.sum(F.when(is_text, F.col("n"))).alias("n_tokens"),
-        F.sum(F.coalesce("known", F.when(F.col("seen").isNotNull(), F.col("n")), F.lit(0))).alias("n_known"),
-        F.sum(F.coalesce("base", rare_score)).alias("base"), F.sum(F.coalesce("score", rare_score)).alias("score")))
-    return (rows.select("row", "doc_id").join(sums, "row")
-            .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") - F.col("n_tokens") * model.base_total).alias("base_score"), "score",
-                    F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
-
-
-def _scored(texts: list[tuple], rare: tuple[list, list, list]) -> pa.RecordBatch:
-    row, word, n, score, base, known = (list(c) for c in zip(*texts))
-    none = [None] * len(rare[0])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(row + rare[0], pa.int64()), pa.array(word + rare[1], pa.binary()), pa.array(n + rare[2], pa.int64()),
-         pa.array(score + none, pa.float64()), pa.array(base + none, pa.float64()), pa.array(known + none, pa.int64())],
-        ["row", "word", "n", "score", "base", "known"])
+    rare = (rows.select("row", "text").mapInArrow(rarer, "row long, words array<binary>").select("row", F.explode("words").alias("word"))
+            .join(classes, "word").groupBy("row").agg(F.collect_list(F.struct("word", "n", "class")).alias("rare")))
+    return rows.join(rare, "row", "left").select("doc_id", "text", "rare").mapInArrow(score, (
+        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"))
