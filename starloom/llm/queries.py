@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.class_ngram import score_texts
+from starloom.llm.collocations import best_per_language, mine_collocations
 from starloom.llm.grid_join import link_vectors
 from starloom.llm.language_id import identify_languages, train_languages
 from starloom.llm.mixing import count_tokens, mix_sources
@@ -17,6 +18,8 @@ from starloom.llm.phrase_fingerprint import fingerprint_splices
 from starloom.llm.role_repair import repair_roles
 from starloom.llm.sharding import balanced_shards
 from starloom.llm.simhash import near_duplicates
+from starloom.llm.vector_search import nearest_vectors
+from starloom.llm.whitening import whiten_vectors
 
 #: The mixture's tree, and its target weights among siblings; nodes that are not listed weigh 1.
 MIXTURE_LEVELS = ("domain", "lang", "source")
@@ -113,3 +116,31 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in sequences of power-of-two length, with a checksum of the ids."""
     return pack_documents(documents(spark, folder), tokenizer_path()).withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_length")
+
+
+def whole_numbers(embedding: str, scale: int, shift: int = 0) -> Column:
+    """A vector's components as floor(scale * component) + shift; null if it is null or holds null or non-finite ones.
+
+    Products are held within 2^52 either way, where doubles stop telling whole numbers apart.
+    """
+    finite = F.forall(embedding, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    most = F.lit(2.0**52)
+    return F.when(finite, F.transform(embedding, lambda v: F.floor(F.greatest(F.least(v.cast("double") * scale, most), -most)) + shift))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its first eight principal components, each scaled to variance 1."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", whole_numbers("embedding", 1024, 100_000).alias("x"))
+    return whiten_vectors(vectors, components=8).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings of highest inner product for every fiftieth one, in steps of 1/256."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", whole_numbers("embedding", 256).alias("x"))
+    return nearest_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    found = best_per_language(mine_collocations(documents(spark, folder), least=100, longest=5), 2_000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
