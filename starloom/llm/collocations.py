@@ -15,7 +15,7 @@ from starloom.operators.joins import bounded_broadcast
 from starloom.session import checkpointed, scratch_path
 
 #: Words in the texts of one shard, more or less, and bytes of a text that are split at a time.
-_SHARD_WORDS, _SPLIT_BYTES = 2_000_000, 4 << 20
+_SHARD_WORDS, _SPLIT_BYTES = 1_000_000, 4 << 20
 #: A-Z become small, and each mark that ends a piece becomes a full stop.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
@@ -71,6 +71,11 @@ def write_shards(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before; the first always does."""
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
 class PhraseIndex:
     """An FM-index over word numbers, sorted deep enough for phrases of ``depth`` words; 0 ends a piece.
 
@@ -95,14 +100,15 @@ class PhraseIndex:
         A phrase is followed further only while its interval was reached by a left extension of a phrase that goes on, and lies within
         one that does, whose right extension it is.  With ``frequent``, pairs of words outside it end there.
         """
-        step = np.argsort(self.before, kind="stable")  # from each row, sorted by one more word in front, to the one without it
+        step = np.argsort(self.before, kind="stable").astype(np.int32)  # from each row, sorted by one more word in front, to the one without it
         front = self.before[step]
-        inside = np.cumsum(np.diff(front, prepend=-1) != 0) - 1  # the interval each row lies in
-        words = front[np.flatnonzero(np.diff(front, prepend=-1))][:, None]
+        starts = new_word = _changes(front)
+        inside = np.cumsum(starts, dtype=np.int32) - 1  # the interval each row lies in
+        words = front[starts][:, None]
         alive = words[:, 0] > 0
         for length in range(2, longest + 1):
             end = inside[step]  # the phrase that is extended to the left
-            starts = (np.diff(front, prepend=-1) != 0) | (np.diff(end, prepend=-1) != 0)
+            starts = new_word | _changes(end)
             first = np.flatnonzero(starts)
             going_on = alive[end[first]] & alive[inside[first]]
             words = np.column_stack([front[first], words[end[first]]])
@@ -110,7 +116,7 @@ class PhraseIndex:
                 going_on[going_on] = [pair in frequent for pair in zip(*words[going_on].T.tolist())]
             counts = np.diff(first, append=len(front))
             yield words[going_on], counts[going_on]
-            inside, alive = np.cumsum(starts) - 1, going_on
+            inside, alive = np.cumsum(starts, dtype=np.int32) - 1, going_on
 
 
 def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -130,13 +136,14 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
             for shard, stream, known in zip(*batch.columns):
                 place, ids = (np.array(known.values.field(k)) for k in ("place", "id"))
                 order = np.argsort(ids)
-                numbers = np.zeros(int(place.max()) + 2, np.int64)
+                numbers = np.zeros(int(place.max()) + 2, np.uint32)
                 numbers[place[order] + 1] = np.arange(1, len(ids) + 1)
                 found = np.frombuffer(stream.as_py(), np.uint32)
-                found = np.where(found < len(numbers), numbers[np.minimum(found, len(numbers) - 1)], 0)
-                found[np.concatenate([[0], found[:-1]]) + np.concatenate([found[1:], [0]]) == 0] = 0  # alone, so in no phrase
-                found = np.concatenate([[0], found[(found > 0) | (np.diff(found, prepend=0) != 0)]])
-                before = PhraseIndex.of(found, longest).before.astype(np.uint32)
+                found = np.where(found < len(numbers), numbers[np.minimum(found, len(numbers) - 1)], 0).astype(np.uint32)
+                beside = np.pad(found > 0, 1)
+                found[~(beside[:-2] | beside[2:])] = 0  # alone, so in no phrase
+                found = np.pad(found[(found > 0) | _changes(found)], (1, 0))
+                before = PhraseIndex.of(found, longest).before
                 yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()]), pa.array([before.tobytes()], pa.binary()),
                                                   pa.array([ids[order]], pa.list_(pa.int64()))], ["shard", "before", "ids"])
 
@@ -149,7 +156,7 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
         for batch in batches:
             for shard, before, ids in zip(*batch.columns):
                 ids = np.array(ids.values)
-                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32).astype(np.int64)).phrases(2):
+                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).phrases(2):
                     a, b = ids[found.T - 1]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard.as_py())), pa.array(a), pa.array(b), pa.array(n)], ["shard", "a", "b", "n"])
 
@@ -165,7 +172,7 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
             for before, ids, known in zip(*batch.columns):
                 ids = np.array(ids.values)
                 kept = set(zip(*((np.searchsorted(ids, np.array(known.values.field(k))) + 1).tolist() for k in ("a", "b"))))
-                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32).astype(np.int64)).phrases(longest, kept):
+                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).phrases(longest, kept):
                     if len(n) and found.shape[1] > 2:
                         lists = pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * found.shape[1], pa.array(ids[found - 1].ravel()))
                         yield pa.RecordBatch.from_arrays([lists, pa.array(n)], ["words", "n"])
