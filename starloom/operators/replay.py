@@ -15,9 +15,11 @@ Merging runs one after another is a fold whose result has a closed form:
 
 Each part is one aggregate over the stage, so the rebuild is a handful of
 shuffles however many runs the stage holds, instead of one job per run.
-The same aggregates give each run's changes (``run_changes``: members and
-facts a run inserted, facts it updated), the record a run-by-run merge
-would have kept.
+The aggregates combine, too: those of some runs can be saved and later be
+merged with those of others, in any grouping, as long as the members known
+by a run are at hand when its days are summed up.  The same aggregates give
+each run's changes (``run_changes``: members and facts a run inserted, facts
+it updated), the record a run-by-run merge would have kept.
 """
 
 from __future__ import annotations
@@ -26,67 +28,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_id_of
+from starloom.operators.joins import bounded_broadcast
 from starloom.operators.keys import number_rows
 from starloom.operators.stage import usable
+from starloom.session import checkpointed
 
 RUN = "insert_time"
+MEMBERS_SCHEMA = "dim STRING, name STRING, run TIMESTAMP_NTZ, id BIGINT, attr STRING"
+DAYS_SCHEMA = ("city STRING, date_id BIGINT, first_run TIMESTAMP_NTZ, run TIMESTAMP_NTZ, id BIGINT, "
+               "conditions STRING, temp DOUBLE")
+RUNS_SCHEMA = "city STRING, date_id BIGINT, run TIMESTAMP_NTZ"
 
+# Every aggregate below (min, and min_by / max_by over (run, id)) gives the
+# same answer whether or not a row's exact copies are present, so the stage is
+# used as it is, without a deduplicating shuffle.
+_ORDER = F.struct("run", "id")
 
-def replay_runs(stage: DataFrame) -> dict[str, DataFrame]:
-    # Every aggregate below (min, and min_by / max_by over (run, id)) gives the
-    # same answer whether or not a row's exact copies are present, so the
-    # stage is used as it is, without a deduplicating shuffle.
-    s = stage
-    first = F.struct(F.col(RUN), F.col("id"))
-
-    # First run of every country, city (with a country) and condition, with the
-    # attribute of its lowest-id row in that run; numbered together, each
-    # dimension by (first run, name).
-    members = s.selectExpr(
-        RUN, "id", "stack(3, 'country', country, CAST(NULL AS STRING), 'city', city, country, "
+
+def first_members(stage: DataFrame) -> DataFrame:
+    """The first run of each country, city (with a country) and condition, and the attribute of its lowest-id row there."""
+    rows = stage.selectExpr(
+        f"{RUN} AS run", "id", "stack(3, 'country', country, CAST(NULL AS STRING), 'city', city, country, "
         "'conditions', conditions, description) AS (dim, name, attr)")
-    members = members.filter(F.col("name").isNotNull() & ((F.col("dim") != "city") | F.col("attr").isNotNull()))
-    firsts = members.groupBy("dim", "name").agg(
-        F.min_by(F.struct(F.col(RUN).alias("first_run"), F.col("attr")), first).alias("f"))
-    numbered = number_rows(firsts.select("dim", "name", "f.first_run", "f.attr"), ["first_run", "name"], "key",
-                           group="dim").persist()
+    return combined_members(rows.filter(F.col("name").isNotNull() & ((F.col("dim") != "city") | F.col("attr").isNotNull())))
+
+
+def combined_members(parts: DataFrame) -> DataFrame:
+    first = parts.groupBy("dim", "name").agg(F.min_by(F.struct("run", "id", "attr"), _ORDER).alias("f"))
+    return first.select("dim", "name", "f.run", "f.id", "f.attr")
+
+
+def eligible_rows(stage: DataFrame, members: DataFrame) -> DataFrame:
+    """Usable rows of runs that know their city; ``members`` must hold those of all runs up to these."""
+    cities = members.filter(F.col("dim") == "city").select(F.col("name").alias("city"), F.col("run").alias("city_run"))
+    return (stage.filter(usable()).join(bounded_broadcast(cities), "city").filter(F.col(RUN) >= F.col("city_run"))
+            .select("city", date_id_of("date").alias("date_id"), F.col(RUN).alias("run"), "id", "conditions", "temp"))
+
+
+def city_days(eligible: DataFrame) -> DataFrame:
+    """Per city and day: the first run with an eligible row, and the values of the last one's highest id."""
+    return combined_days(eligible.withColumn("first_run", F.col("run")))
+
+
+def combined_days(parts: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("run", "id", "conditions", "temp"), _ORDER)
+    return (parts.groupBy("city", "date_id").agg(F.min("first_run").alias("first_run"), last.alias("w"))
+            .select("city", "date_id", "first_run", "w.run", "w.id", "w.conditions", "w.temp"))
+
+
+def number_replay(members: DataFrame, days: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
+    """The warehouse's tables from all members, all city-days, and the runs (city, date_id, run) that touched each.
+
+    New keys follow (first run, name), and for facts (first run, date, city).
+    """
+    numbered = number_rows(members.select("dim", "name", "run", "attr"), ["run", "name"], "key", group="dim").persist()
 
     def dim(name: str) -> DataFrame:
         return numbered.filter(F.col("dim") == name)
 
     countries = dim("country").select(F.col("key").alias("country_id"), F.col("name").alias("country_name"))
-    cities = (dim("city").select(F.col("key").alias("city_id"), F.col("name").alias("city_name"),
-                                 F.col("attr").alias("country_name"), "first_run")
-              .join(countries, "country_name"))
+    cities = (dim("city").select(F.col("key").alias("city_id"), F.col("name").alias("city_name"), F.col("attr").alias("country_name"))
+              .join(bounded_broadcast(countries), "country_name").select("city_id", "city_name", "country_id"))
     conditions = dim("conditions").select(F.col("key").alias("condition_id"), F.col("name").alias("condition_name"),
                                           F.col("attr").alias("description"))
+    city_ids = bounded_broadcast(cities.select(F.col("city_name").alias("city"), "city_id"))
+    condition_ids = bounded_broadcast(conditions.select(F.col("condition_name").alias("conditions"), "condition_id"))
+    keyed = number_rows(days.join(city_ids, "city"), ["first_run", "date_id", "city_id"], "temperature_id").persist()
+    fact = keyed.join(condition_ids, "conditions").select(
+        "temperature_id", "date_id", "city_id", "condition_id", "temp", F.col("run").alias("insert_time"))
 
-    joined = cities.select(F.col("city_name").alias("city"), "city_id", F.col("first_run").alias("city_run"))
-    eligible = (s.filter(usable()).join(joined, "city")
-                .filter(F.col(RUN) >= F.col("city_run")))
-    per_key = eligible.groupBy("city_id", date_id_of("date").alias("date_id")).agg(
-        F.min(RUN).alias("first_run"),
-        F.max_by(F.struct("conditions", "temp", F.col(RUN).alias("loaded")), first).alias("w"))
-    keyed = number_rows(per_key, ["first_run", "date_id", "city_id"], "temperature_id").persist()
-    fact = (keyed.join(conditions.select(F.col("condition_name").alias("_name"), "condition_id"),
-                       F.col("w.conditions") == F.col("_name"))
-            .select("temperature_id", "date_id", "city_id", "condition_id",
-                    F.col("w.temp").alias("temp"), F.col("w.loaded").alias("insert_time")))
-    # What each run changed: members and facts it added, facts it updated.
-    runs_per_key = eligible.select("city_id", date_id_of("date").alias("date_id"), F.col(RUN).alias("run")).distinct()
-    updates = (runs_per_key.join(keyed.select("city_id", "date_id", "temperature_id", "first_run"), ["city_id", "date_id"])
+    updates = (runs.join(keyed.select("city", "date_id", "temperature_id", "first_run"), ["city", "date_id"])
                .filter(F.col("run") > F.col("first_run"))
                .select("run", F.lit("temperature").alias("table_name"), F.col("temperature_id").alias("key"),
                        F.lit("update").alias("action")))
     inserts = keyed.select(F.col("first_run").alias("run"), F.lit("temperature").alias("table_name"),
                            F.col("temperature_id").alias("key"), F.lit("insert").alias("action"))
-    members = numbered.select(F.col("first_run").alias("run"), F.col("dim").alias("table_name"),
-                              F.col("key"), F.lit("insert").alias("action"))
-    changes = members.unionByName(inserts).unionByName(updates)
-    return {
-        "country": countries,
-        "city": cities.select("city_id", "city_name", "country_id"),
-        "conditions": conditions,
-        "temperature": fact,
-        "run_changes": changes,
-    }
+    added = numbered.select("run", F.col("dim").alias("table_name"), "key", F.lit("insert").alias("action"))
+    return {"country": countries, "city": cities, "conditions": conditions, "temperature": fact,
+            "run_changes": added.unionByName(inserts).unionByName(updates)}
+
+
+def replay_runs(stage: DataFrame) -> dict[str, DataFrame]:
+    """The tables that merging all of the stage's runs in load order would leave, computed in one go."""
+    members = checkpointed(first_members(stage))
+    eligible = eligible_rows(stage, members)
+    return number_replay(members, city_days(eligible), eligible.select("city", "date_id", "run").distinct())

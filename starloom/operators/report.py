@@ -9,10 +9,14 @@ from starloom.functions.dates import CALENDAR_DAYS, full_date_of, is_weekend, we
 from starloom.functions.ranges import temp_range
 from starloom.functions.stats import exact_mean
 from starloom.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from starloom.session import checkpointed
 
 REPORT_COLUMNS = ("temperature_id", "temp", "full_date", "city_name", "country_name",
                   "condition_name", "temp_range")
 
+# Keys that a filter lists one by one.
+FEW_KEYS = 1_000
+
 
 def report_frame(fact: DataFrame, city: DataFrame, country: DataFrame, condition: DataFrame,
                  calendar_days: int = CALENDAR_DAYS, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -36,6 +40,21 @@ def report_frame(fact: DataFrame, city: DataFrame, country: DataFrame, condition
             .withColumn("temp_range", temp_range("temp")))
 
 
+def restrict_to(fact: DataFrame, dimension: DataFrame, key: str, name: str,
+                selected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``fact`` and ``dimension`` for a report on the members whose ``name`` the table ``selected`` holds.
+
+    Such a selection may be of any size.  The report's own join then drops all
+    other facts.  So that the scan skips what it can, their keys also reach it as a
+    filter: one by one while they are few, else by their range.
+    """
+    kept = checkpointed(dimension.join(selected.select(name).distinct(), name, "left_semi"))
+    span = kept.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("low"), F.max(key).alias("high")).first()
+    if span["n"] <= FEW_KEYS:
+        return fact.filter(F.col(key).isin([r[0] for r in kept.select(key).collect()])), kept
+    return fact.filter(F.col(key).between(span["low"], span["high"])), kept
+
+
 def report_view(frame: DataFrame) -> DataFrame:
     return frame.select(*REPORT_COLUMNS)
 

@@ -18,8 +18,10 @@ from starloom.functions.dates import ntz_literal
 from starloom.operators.checks import assert_no_violations, constraint_report
 from starloom.operators.dimensions import dim_date, new_cities, new_conditions, new_countries, new_dimension_rows
 from starloom.operators.facts import new_fact, upsert_fact, winners
-from starloom.operators.replay import replay_runs
+from starloom.operators.replay import (DAYS_SCHEMA, MEMBERS_SCHEMA, RUN, RUNS_SCHEMA, city_days, combined_days, combined_members,
+                                       eligible_rows, first_members, number_replay, replay_runs)
 from starloom.session import checkpointed, scratch_path
+from starloom.sources.snapshots import TableStore
 from starloom.sources.tables import SourceTables
 from starloom.sources.warehouse import Warehouse, fact_month
 
@@ -171,15 +173,48 @@ def conditions_dimension_merge(spark: SparkSession, folder: str, root: str | Non
     return wh.read("conditions")
 
 
-def replay(stage: DataFrame, warehouse: Warehouse) -> None:
+def save_run_ranges(stage: DataFrame, store: TableStore, months: int) -> None:
+    """Sum up the stage's runs, ``months`` at a time in load order, and save each range's part when it is complete.
+
+    Ranges that ``store`` already holds are left as they are.
+    """
+    month = F.year(RUN) * 12 + F.month(RUN) - 1
+    # one value per calendar month with runs
+    ranges = sorted({r[0] // months for r in stage.select(month).distinct().collect() if r[0] is not None})
+    for number in ranges:
+        if store.noted(f"range {number}"):
+            continue
+        first, last = (_dt.datetime(m // 12, m % 12 + 1, 1) for m in (number * months, (number + 1) * months))
+        rows = stage.filter((F.col(RUN) >= ntz_literal(first)) & (F.col(RUN) < ntz_literal(last)))
+        with store.changes():
+            store.store("members", first_members(rows).withColumn("part", F.lit(number)), "part", keep=True)
+            eligible = eligible_rows(rows, combined_members(store.load("members", MEMBERS_SCHEMA, "part"))).persist()
+            store.store("days", city_days(eligible).withColumn("part", F.lit(number)), "part", keep=True)
+            runs = eligible.select("city", "date_id", "run").distinct()
+            store.store("runs", runs.withColumn("part", F.lit(number)), "part", keep=True)
+            store.note(f"range {number}", 1)
+        eligible.unpersist()
+
+
+def replay(stage: DataFrame, warehouse: Warehouse, months: int = 12) -> None:
     """Write the warehouse that merging every daily run in load order would leave.
 
-    Computed set-wise for all runs (see ``starloom.operators.replay``),
-    checked, then written; a rerun after a stop writes the same tables.
+    Runs are summed up in ranges of ``months`` calendar months (see
+    ``starloom.operators.replay``), and each finished range is saved beside the
+    warehouse.  After a stop, call it again with the same stage: it
+    goes on after the last finished range.  Once the tables are written, the next
+    call begins anew.
     """
-    # the tables' lineage reads only the stage, so caching (not a lineage cut)
+    parts = TableStore(warehouse.spark, f"{warehouse.root}/replay")
+    save_run_ranges(stage, parts, months)
+    if not parts.exists("members"):  # an empty stage
+        tables = replay_runs(stage)
+    else:
+        tables = number_replay(combined_members(parts.load("members", MEMBERS_SCHEMA, "part")),
+                               combined_days(parts.load("days", DAYS_SCHEMA, "part")), parts.load("runs", RUNS_SCHEMA, "part"))
+    # the tables' lineage reads only saved parts, so caching (not a lineage cut)
     # is enough for the checks and the writes to share them
-    tables = {k: v.persist() for k, v in replay_runs(stage).items()}
+    tables = {k: v.persist() for k, v in tables.items()}
     check_load({k: v for k, v in tables.items() if k != "run_changes"})
     with warehouse.changes():
         # one table sorted by run inside each file: readers filtering on run skip
@@ -188,6 +223,7 @@ def replay(stage: DataFrame, warehouse: Warehouse) -> None:
         warehouse.overwrite("date", dim_date(warehouse.spark))
         for name in ("country", "city", "conditions", "temperature"):
             warehouse.overwrite(name, tables[name])
+    parts.forget()
     for table in tables.values():
         table.unpersist()
 

@@ -10,6 +10,7 @@ from starloom.functions.dates import date_id_of
 from starloom.functions.stats import approx_distinct, nan_sql
 from starloom.operators.cleaning import drop_copies
 from starloom.operators.joins import bounded_broadcast
+from starloom.operators.similar_names import nearest_names
 from starloom.operators.stage import (STAGE_COLUMNS, cities_with_country, first_failed_rule,
                                       latest_per_grain, usable)
 from starloom.session import scratch_path
@@ -262,3 +263,11 @@ j AS (
   FROM latest l LEFT JOIN fact f ON f.full_date = l.full_date AND f.city_name = l.city_name)
 SELECT full_date, city_name, kind, fact_temp, stage_temp, fact_condition, stage_condition FROM j
 WHERE kind IS NOT NULL"""
+
+
+def city_name_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each staged city that the warehouse doesn't know, the known city it may be a misspelling of."""
+    t = SourceTables(spark, folder)
+    known = t.wh_city.select(F.col("city_name").alias("name"))
+    unknown = t.observations.select(F.col("city").alias("name")).distinct().join(known, "name", "left_anti")
+    return nearest_names(unknown, known).select(F.col("name").alias("city"), F.col("nearest").alias("proposal"), "distance", "equally_near")

@@ -29,14 +29,16 @@ _NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 def json_object(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """(``column`` parsed as the only element of an array, whether it is one JSON object and nothing else).
 
-    The array is there because the parser overlooks text after a value.  Where
-    a key repeats, its last value counts, for which the session's
-    ``spark.sql.variant.allowDuplicateKeys`` is set.
+    The array is there because the parser overlooks text after a value.  A text
+    that closes the array itself would hide what follows, so it must be valid
+    as the value of a key, too.  Where a key repeats, its last value counts, for
+    which the session's ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
     alone = F.size(F.try_variant_get(doc, "$", "array<variant>")) == 1
-    return doc, F.coalesce(alone & F.col(column).rlike(_OBJECT), F.lit(False))
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(column), F.lit("}"))).isNotNull()
+    return doc, F.coalesce(F.col(column).rlike(_OBJECT) & alone & closed, F.lit(False))
 
 
 def json_date(text: Column) -> Column:

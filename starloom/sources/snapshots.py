@@ -135,6 +135,11 @@ class TableStore:
         with self.changes():
             self._changed[f"#{name}"] = {"value": value}
 
+    def forget(self) -> None:
+        """Begin anew: no table and no number is left."""
+        with self.changes():
+            self._changed.clear()
+
     def noted(self, name: str) -> int | None:
         return self._tables().get(f"#{name}", {}).get("value")
 

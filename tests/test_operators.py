@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.functions.ranges import ALL_TEMP_RANGES, range_predicate, temp_range
+from starloom.functions.stats import exact_mean
 from starloom.functions.text import encode_path_segment
 from starloom.operators.keys import number_rows
 from starloom.plans import dashboard, stage_audit
@@ -133,3 +134,13 @@ def test_latest_per_grain_with_a_hot_city(spark):
     for i, c, d, _ in hot + cold:
         expected[(c, d)] = max(expected.get((c, d), -1), i)
     assert got == expected
+
+
+def test_means_of_any_numbers(spark):
+    inf = math.inf
+    groups = {"large": [1e21, 3e21], "huge": [1e300, None], "largest": [1.7e308] * 4, "many": [1e19] * 500, "mixed": [1e12, 0.1, math.nan],
+              "none": [None, math.nan], "infinite": [inf, 1.0], "both": [inf, -inf], "small": [0.1, 0.2, 0.3]}
+    rows = [(k, v) for k, values in groups.items() for v in values]
+    got = {r["k"]: r["m"] for r in spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    assert math.isnan(got.pop("both"))
+    assert got == {"large": 2e21, "huge": 1e300, "largest": 1.7e308, "many": 1e19, "mixed": 500000000000.05, "none": None, "infinite": inf, "small": 0.6 / 3}

@@ -3,7 +3,7 @@ smallest scale and on the folder of odd rows (NULLs, NaN, copies, repeated keys)
 
 import pytest
 
-from starloom.plans import archive, daily, dashboard, integrity, loads, stage_audit, upkeep
+from starloom.plans import archive, daily, dashboard, integrity, loads, series, stage_audit, upkeep
 from starloom.streaming import jobs as streaming_jobs
 from tests.oracle import assert_same, duck_result
 
@@ -25,6 +25,7 @@ JOBS = [
     (dashboard, "condition_counts_by_city"), (dashboard, "hottest_city_by_day"),
     (dashboard, "country_daily_means"),
     (dashboard, "temperature_departures"),
+    (series, "rolling_city_means"), (series, "daily_means_as_of"), (series, "retired_city_report"),
     (upkeep, "run_withdrawal"), (upkeep, "city_day_history"), (upkeep, "stage_name_cleanup"),
     (upkeep, "missing_day_requests"), (archive, "history_stage_load"), (archive, "stage_reply_reconciliation"),
     (streaming_jobs, "streaming_response_ingest"), (streaming_jobs, "streaming_reject_counts"),

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.replay import replay_runs
+from starloom.plans import loads
 from starloom.plans.loads import merge_batch
 from starloom.session import scratch_path
-from starloom.sources.tables import STAGE_SCHEMA
+from starloom.sources.tables import STAGE_SCHEMA, SourceTables
 from starloom.sources.warehouse import Warehouse
 
 D = dt.date
@@ -71,3 +73,29 @@ def test_replay_change_log_matches_sequential_runs(spark):
                     expected.append((t, table, k, "update"))
                 seen[table][k] = r
     assert got == sorted(expected)
+
+
+def test_replay_goes_on_after_a_stop(spark, root, monkeypatch):
+    stage = SourceTables(spark, f"{root}/odd").observations
+    whole = Warehouse(spark, scratch_path(spark, "replay-whole"))
+    loads.replay(stage, whole, months=100_000)
+
+    wh = Warehouse(spark, scratch_path(spark, "replay-stopped"))
+    summed, stop_at = [], 3
+    plain = loads.first_members
+
+    def counting(rows):
+        if len(summed) == stop_at:
+            raise RuntimeError("stopped")
+        summed.append(rows.agg(F.min("insert_time")).first()[0])
+        return plain(rows)
+
+    monkeypatch.setattr(loads, "first_members", counting)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.replay(stage, wh, months=7)
+    assert not wh.exists("temperature")
+    stop_at = None
+    loads.replay(stage, wh, months=7)
+    assert summed == sorted(set(summed)) and len(summed) > 3  # no range was summed up twice
+    for table in ("country", "city", "conditions", "temperature"):
+        assert sorted(map(repr, wh.read(table).collect())) == sorted(map(repr, whole.read(table).collect()))

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.session import scratch_path
 from starloom.sources.csv_export import export_csv, read_csv_text
@@ -121,3 +122,33 @@ def test_http_transport_gives_up_on_client_errors(monkeypatch):
     monkeypatch.setattr(fetch.urllib.request, "urlopen", fake_urlopen)
     assert fetch.HttpTransport("https://api.example", retries=3, backoff=0.0)("/p", "q") == (404, "no such city")
     assert len(calls) == 1
+
+
+# Made-up bodies: one JSON object, or text that only looks like one.
+BODIES = {'{"days":[]}': True, ' {"days":[{"datetime":"2024-01-01"}]}\n': True, '{"days":[]}],{}': False, '{"days":[]},{}': False,
+          '{"days":[]}{}': False, '{"days":[]},"x":{}': False, '[{"days":[]}]': False, '{"days":[]': False}
+
+
+def test_bodies_must_be_one_object(spark):
+    from starloom.plans.archive import read_lines
+    from starloom.sources.replies import split_responses
+    from starloom.sources.tables import RESPONSES_SCHEMA
+    from starloom.streaming import jobs
+
+    replies = spark.createDataFrame([(i, b) for i, b in enumerate(BODIES)], "response_id long, body string").selectExpr(
+        "response_id", "'Recife' AS city", "date'2024-01-01' AS window_start", "date'2024-01-05' AS window_end", "200 AS status", "body",
+        "timestamp_ntz'2024-01-05 00:00:00' AS fetched_at")
+    right = {i for i, whole in enumerate(BODIES.values()) if whole}
+    accepted, rejects = split_responses(replies)
+    assert {r[0] for r in accepted.select("response_id").collect()} == right
+    assert {r["reason"] for r in rejects.collect()} == {"invalid_json"}
+
+    folder, state = scratch_path(spark, "bodies"), scratch_path(spark, "bodies-state")
+    replies.write.parquet(f"{folder}/weather_responses-1.parquet")
+    jobs.start_response_ingest(jobs.stream_table(spark, folder, "weather_responses", RESPONSES_SCHEMA), state).awaitTermination()
+    rejected = jobs.read_batches(spark, f"{state}/rejects", jobs.REJECTED_SCHEMA).select("response_id").collect()
+    assert {r[0] for r in rejected} == set(range(len(BODIES))) - right
+
+    lines = replies.select(F.col("response_id").alias("line_no"), F.col("body").alias("line"))
+    invalid = read_lines(lines, "2026-01-01 00:00:00").filter("reason = 'invalid_json'").collect()
+    assert {r["line_no"] for r in invalid} == set(range(len(BODIES))) - right
