@@ -34,54 +34,54 @@ from starloom.operators.stage import usable
 from starloom.session import checkpointed
 
 RUN = "insert_time"
-MEMBERS_SCHEMA = "dim STRING, name STRING, run TIMESTAMP_NTZ, id BIGINT, attr STRING"
-DAYS_SCHEMA = ("city STRING, date_id BIGINT, first_run TIMESTAMP_NTZ, run TIMESTAMP_NTZ, id BIGINT, "
+MEMBERS_SCHEMA = "dim STRING, name STRING, loaded TIMESTAMP_NTZ, id BIGINT, attr STRING"
+DAYS_SCHEMA = ("city STRING, date_id BIGINT, first_run TIMESTAMP_NTZ, loaded TIMESTAMP_NTZ, id BIGINT, "
                "conditions STRING, temp DOUBLE")
-RUNS_SCHEMA = "city STRING, date_id BIGINT, run TIMESTAMP_NTZ"
+RUNS_SCHEMA = "city STRING, date_id BIGINT, loaded TIMESTAMP_NTZ"
 
-# Every aggregate below (min, and min_by / max_by over (run, id)) gives the
+# Every aggregate below (min, and min_by / max_by over (load time, id)) gives the
 # same answer whether or not a row's exact copies are present, so the stage is
 # used as it is, without a deduplicating shuffle.
-_ORDER = F.struct("run", "id")
+_ORDER = "struct(loaded, id)"
 
 
 def first_members(stage: DataFrame) -> DataFrame:
     """The first run of each country, city (with a country) and condition, and the attribute of its lowest-id row there."""
     rows = stage.selectExpr(
-        f"{RUN} AS run", "id", "stack(3, 'country', country, CAST(NULL AS STRING), 'city', city, country, "
+        f"{RUN} AS loaded", "id", "stack(3, 'country', country, CAST(NULL AS STRING), 'city', city, country, "
         "'conditions', conditions, description) AS (dim, name, attr)")
     return combined_members(rows.filter(F.col("name").isNotNull() & ((F.col("dim") != "city") | F.col("attr").isNotNull())))
 
 
 def combined_members(parts: DataFrame) -> DataFrame:
-    first = parts.groupBy("dim", "name").agg(F.min_by(F.struct("run", "id", "attr"), _ORDER).alias("f"))
-    return first.select("dim", "name", "f.run", "f.id", "f.attr")
+    first = parts.groupBy("dim", "name").agg(F.min_by(F.struct("loaded", "id", "attr"), F.expr(_ORDER)).alias("f"))
+    return first.select("dim", "name", "f.loaded", "f.id", "f.attr")
 
 
 def eligible_rows(stage: DataFrame, members: DataFrame) -> DataFrame:
     """Usable rows of runs that know their city; ``members`` must hold those of all runs up to these."""
-    cities = members.filter(F.col("dim") == "city").select(F.col("name").alias("city"), F.col("run").alias("city_run"))
+    cities = members.filter(F.col("dim") == "city").select(F.col("name").alias("city"), F.col("loaded").alias("city_run"))
     return (stage.filter(usable()).join(bounded_broadcast(cities), "city").filter(F.col(RUN) >= F.col("city_run"))
-            .select("city", date_id_of("date").alias("date_id"), F.col(RUN).alias("run"), "id", "conditions", "temp"))
+            .select("city", date_id_of("date").alias("date_id"), F.col(RUN).alias("loaded"), "id", "conditions", "temp"))
 
 
 def city_days(eligible: DataFrame) -> DataFrame:
     """Per city and day: the first run with an eligible row, and the values of the last one's highest id."""
-    return combined_days(eligible.withColumn("first_run", F.col("run")))
+    return combined_days(eligible.withColumn("first_run", F.col("loaded")))
 
 
 def combined_days(parts: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("run", "id", "conditions", "temp"), _ORDER)
+    last = F.max_by(F.struct("loaded", "id", "conditions", "temp"), F.expr(_ORDER))
     return (parts.groupBy("city", "date_id").agg(F.min("first_run").alias("first_run"), last.alias("w"))
-            .select("city", "date_id", "first_run", "w.run", "w.id", "w.conditions", "w.temp"))
+            .select("city", "date_id", "first_run", "w.loaded", "w.id", "w.conditions", "w.temp"))
 
 
 def number_replay(members: DataFrame, days: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
-    """The warehouse's tables from all members, all city-days, and the runs (city, date_id, run) that touched each.
+    """The warehouse's tables from all members, all city-days, and the runs (city, date_id, loaded) that touched each.
 
     New keys follow (first run, name), and for facts (first run, date, city).
     """
-    numbered = number_rows(members.select("dim", "name", "run", "attr"), ["run", "name"], "key", group="dim").persist()
+    numbered = number_rows(members.select("dim", "name", "loaded", "attr"), ["loaded", "name"], "key", group="dim").persist()
 
     def dim(name: str) -> DataFrame:
         return numbered.filter(F.col("dim") == name)
@@ -95,15 +95,15 @@ def number_replay(members: DataFrame, days: DataFrame, runs: DataFrame) -> dict[
     condition_ids = bounded_broadcast(conditions.select(F.col("condition_name").alias("conditions"), "condition_id"))
     keyed = number_rows(days.join(city_ids, "city"), ["first_run", "date_id", "city_id"], "temperature_id").persist()
     fact = keyed.join(condition_ids, "conditions").select(
-        "temperature_id", "date_id", "city_id", "condition_id", "temp", F.col("run").alias("insert_time"))
+        "temperature_id", "date_id", "city_id", "condition_id", "temp", F.col("loaded").alias("insert_time"))
 
     updates = (runs.join(keyed.select("city", "date_id", "temperature_id", "first_run"), ["city", "date_id"])
-               .filter(F.col("run") > F.col("first_run"))
-               .select("run", F.lit("temperature").alias("table_name"), F.col("temperature_id").alias("key"),
+               .filter(F.col("loaded") > F.col("first_run"))
+               .select(F.col("loaded").alias("run"), F.lit("temperature").alias("table_name"), F.col("temperature_id").alias("key"),
                        F.lit("update").alias("action")))
     inserts = keyed.select(F.col("first_run").alias("run"), F.lit("temperature").alias("table_name"),
                            F.col("temperature_id").alias("key"), F.lit("insert").alias("action"))
-    added = numbered.select("run", F.col("dim").alias("table_name"), "key", F.lit("insert").alias("action"))
+    added = numbered.select(F.col("loaded").alias("run"), F.col("dim").alias("table_name"), "key", F.lit("insert").alias("action"))
     return {"country": countries, "city": cities, "conditions": conditions, "temperature": fact,
             "run_changes": added.unionByName(inserts).unionByName(updates)}
 
@@ -112,4 +112,4 @@ def replay_runs(stage: DataFrame) -> dict[str, DataFrame]:
     """The tables that merging all of the stage's runs in load order would leave, computed in one go."""
     members = checkpointed(first_members(stage))
     eligible = eligible_rows(stage, members)
-    return number_replay(members, city_days(eligible), eligible.select("city", "date_id", "run").distinct())
+    return number_replay(members, city_days(eligible), eligible.select("city", "date_id", "loaded").distinct())

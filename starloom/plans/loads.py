@@ -190,7 +190,7 @@ def save_run_ranges(stage: DataFrame, store: TableStore, months: int) -> None:
             store.store("members", first_members(rows).withColumn("part", F.lit(number)), "part", keep=True)
             eligible = eligible_rows(rows, combined_members(store.load("members", MEMBERS_SCHEMA, "part"))).persist()
             store.store("days", city_days(eligible).withColumn("part", F.lit(number)), "part", keep=True)
-            runs = eligible.select("city", "date_id", "run").distinct()
+            runs = eligible.select("city", "date_id", "loaded").distinct()
             store.store("runs", runs.withColumn("part", F.lit(number)), "part", keep=True)
             store.note(f"range {number}", 1)
         eligible.unpersist()
@@ -231,7 +231,7 @@ def replay(stage: DataFrame, warehouse: Warehouse, months: int = 12) -> None:
 def replay_stage_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The final fact of merging each daily stage run in load order, with city names."""
     wh = Warehouse(spark, root or scratch_path(spark, "replay"))
-    replay(SourceTables(spark, folder).observations, wh)
+    replay(SourceTables(spark, folder).observations, wh, months=36)
     return (wh.read("temperature").join(wh.read("city").select("city_id", "city_name"), "city_id")
             .select("temperature_id", "date_id", "city_id", "city_name", "condition_id", "temp", "insert_time"))
 

@@ -78,7 +78,7 @@ def test_replay_change_log_matches_sequential_runs(spark):
 def test_replay_goes_on_after_a_stop(spark, root, monkeypatch):
     stage = SourceTables(spark, f"{root}/odd").observations
     whole = Warehouse(spark, scratch_path(spark, "replay-whole"))
-    loads.replay(stage, whole, months=100_000)
+    loads.replay(stage, whole, months=1200)
 
     wh = Warehouse(spark, scratch_path(spark, "replay-stopped"))
     summed, stop_at = [], 3
