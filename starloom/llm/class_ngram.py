@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import in_small_batches
-from starloom.operators.joins import bounded_broadcast
-from starloom.session import checkpointed, scratch_path
+from starloom.session import checkpointed
 
 #: The most frequent words found the classes, which all words seen twice or more then join.
 #: Words seen once or never are classed by their last two bytes.
 CLUSTERED, CLASSES, ENDINGS = 1_000, 40, 64
-#: Rounds in which all words move to their best class.
-ROUNDS = 2
+#: All classes: learned ones, endings, and the end of a text.
+_SIZE = CLASSES + ENDINGS + 1
 #: Counts of so many frequent words are sent to every task; those of all others are joined.
 HEAD = 32_768
-_FLUSH = 500_000
+#: Words that a task sums up before it hands on their counts.
+_FLUSH = 2_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -51,10 +51,11 @@ class ClassModel:
     """All that scoring needs, for head words, then endings, then the end of a text."""
 
     head: list[bytes]
+    context: np.ndarray  # what each is to the word after it: a founder's class, else its ending's
     class_of: np.ndarray
     emission: np.ndarray  # log10 of the word given its class; for endings without the word's own count
     base: np.ndarray  # log10 of the count plus one; 0 for endings
-    transition: np.ndarray  # log10 of a class after another
+    transition: np.ndarray  # log10 of a class after a context
     class_tokens: np.ndarray  # log10
     base_total: float
     tokens: int
@@ -67,7 +68,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 seen.update(words_of(text.as_py()))
-                if len(seen) > _FLUSH:
+                if len(seen) > 500_000:
                     yield _counted(seen)
                     seen = Counter()
         yield _counted(seen)
@@ -155,111 +156,126 @@ def exchange_clustering(follows: np.ndarray, words: int, classes: int = CLASSES,
     return class_of
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """(a, b, n): how often word b follows word a; an empty word stands for the end of a text.
-
-    A pair has a row for each task that met it, or several.  They are kept as Parquet, where words repeat cheaply.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[tuple[bytes, bytes]] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                words = [b"", *words_of(text.as_py()), b""]
-                seen.update(zip(words, words[1:]))
-                if len(seen) > _FLUSH:
-                    yield counted(seen)
-                    seen = Counter()
-        yield counted(seen)
-
-    def counted(seen: Counter) -> pa.RecordBatch:
-        first, second = zip(*seen) if seen else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(first, pa.binary()), pa.array(second, pa.binary()),
-                                           pa.array(list(seen.values()), pa.int64())], ["a", "b", "n"])
-
-    path = scratch_path(docs.sparkSession, "word-pairs")
-    docs.select(F.col("text").cast("string")).mapInArrow(count, "a binary, b binary, n long").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``pairs`` with the classes of both words, ``class_a`` and ``class_b``."""
-    for side in ("a", "b"):
-        of_side = classes.select(F.col("word").alias(side), F.col("class").alias(f"class_{side}"))
-        pairs = pairs.join(bounded_broadcast(of_side, 1_000_000), side)
-    return pairs
+class _Contexts(dict):
+    """Numbers of words in the order in which they are met, and what each is to its neighbours; 0 is the end of a text."""
 
+    def __init__(self, founded: dict[bytes, int]):
+        super().__init__({b"": 0})
+        self.founded, self.contexts = founded, [_SIZE - 1]
 
-def _class_pairs(pairs: DataFrame) -> np.ndarray:
-    """How often each class follows each other one."""
-    size = CLASSES + ENDINGS + 1
-    table = np.zeros((size, size))
-    for r in pairs.groupBy("class_a", "class_b").agg(F.sum("n").alias("n")).collect():
-        table[r["class_a"], r["class_b"]] = r["n"]
-    return table
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        found = self.founded.get(word)
+        self.contexts.append(CLASSES + _ending(word) if found is None else found)
+        return number
 
 
-def join_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``classes`` (word, n, class) after every word seen twice or more moved to its most likely class.
+def count_contexts(docs: DataFrame, founded: dict[bytes, int]) -> DataFrame:
+    """(word, slots, counts): how often each context stands before a word, or (from slot ``_SIZE`` on) after it.
 
-    A word's neighbours are counted by class, and it moves to the class whose
-    own neighbours make these counts likeliest.
+    Contexts are the classes of the ``founded`` words and the endings of all others, so each task counts them straight
+    from its texts and sends one packed row per word.  The empty word is the end of a text.
     """
-    size = CLASSES + ENDINGS + 1
-    classed = _with_classes(pairs, classes)
-    table = _class_pairs(classed) + 0.1
-    after, before = table[:CLASSES], table[:, :CLASSES].T
-    weights = np.concatenate([np.log(after / after.sum(1, keepdims=True)).T, np.log(before / before.sum(1, keepdims=True)).T])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, held, size = _Contexts(founded), [np.zeros(1, np.int64)], 0
+        for batch in batches:
+            for text in batch.column(0):
+                words = words_of(text.as_py())
+                held.append(np.fromiter(map(numbers.__getitem__, (*words, b"")), np.int64, len(words) + 1))
+                size += len(words)
+                if size > _FLUSH:
+                    yield packed(numbers, np.concatenate(held))
+                    numbers, held, size = _Contexts(founded), [np.zeros(1, np.int64)], 0
+        yield packed(numbers, np.concatenate(held))
+
+    def packed(numbers: _Contexts, stream: np.ndarray) -> pa.RecordBatch:
+        contexts = np.array(numbers.contexts)[stream]
+        beside = np.concatenate([stream[1:] * (2 * _SIZE) + contexts[:-1], stream[:-1] * (2 * _SIZE) + _SIZE + contexts[1:]])
+        keys, counts = np.unique(beside, return_counts=True)
+        word, slots = np.divmod(keys, 2 * _SIZE)
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        offsets = pa.array(np.append(starts, len(keys)), pa.int32())
+        words = list(numbers)
+        return pa.RecordBatch.from_arrays([
+            pa.array([words[k] for k in word[starts].tolist()], pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(slots, pa.int16())),
+            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], ["word", "slots", "counts"])
+
+    parts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, slots array<short>, counts array<long>")
+    return parts.groupBy("word").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("slots", "counts")])
+
+
+def join_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
+    """``contexts`` with n, a word's occurrences, and its most likely class, for words seen twice or more.
+
+    ``table`` says how often each class of the founding words follows each other one.  A word joins the class
+    whose own neighbours make the word's neighbours likeliest.  Words seen once have the class of their ending.
+    """
+    after, before = table[:CLASSES] + 0.1, table[:, :CLASSES].T + 0.1
+    weights = np.concatenate([np.log(before / before.sum(1, keepdims=True)).T, np.log(after / after.sum(1, keepdims=True)).T])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [int(np.argmax(np.array(n, float) @ weights[slots]))
-                     for slots, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int32())], ["word", "best"])
+            for part in (batch.slice(at, 2_000) for at in range(0, batch.num_rows, 2_000)):
+                word, slots, counts = part.columns
+                starts = np.concatenate([[0], np.cumsum([len(s) for s in slots])[:-1]])
+                slot, n = slots.flatten().to_numpy(), counts.flatten().to_numpy()
+                best = np.add.reduceat(weights[slot] * n[:, None], starts).argmax(1)
+                seen = np.add.reduceat(np.where(slot < _SIZE, n, 0), starts)
+                own = [(c if k > 1 else CLASSES + _ending(w)) if w else _SIZE - 1
+                       for w, c, k in zip(word.to_pylist(), best.tolist(), seen.tolist())]
+                yield pa.RecordBatch.from_arrays([word, pa.array(seen), pa.array(own, pa.int32()), slots, counts], names)
+
+    names = ["word", "n", "class", "slots", "counts"]
+    return contexts.mapInArrow(choose, "word binary, n long, class int, slots array<short>, counts array<long>")
+
+
+def count_transitions(classed: DataFrame) -> np.ndarray:
+    """How often each class follows each context.  Every task adds up its words first."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_SIZE * _SIZE)
+        for batch in batches:
+            own, slots, counts = batch.columns
+            slot = slots.flatten().to_numpy()
+            pair = slot.astype(np.int64) * _SIZE + np.repeat(own.to_numpy(), [len(s) for s in slots])
+            total += np.bincount(pair[slot < _SIZE], counts.flatten().to_numpy()[slot < _SIZE], len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["pair", "n"])
 
-    sides = F.array(F.struct(F.col("a").alias("word"), F.col("class_b").alias("slot")),
-                    F.struct(F.col("b").alias("word"), (F.col("class_a") + size).alias("slot")))
-    seen = F.struct("slot", "n")
-    best = (classed.select(F.explode(sides).alias("side"), "n").groupBy("side.word", "side.slot").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.collect_list(seen).alias("seen")).select("word", "seen.slot", "seen.n")
-            .mapInArrow(choose, "word binary, best int"))
-    moves = (F.col("n") > 1) & (F.col("word") != F.lit(b""))
-    return checkpointed(classes.join(best, "word", "left").select("word", "n", F.when(moves, F.col("best")).otherwise(F.col("class")).alias("class")))
+    table = np.zeros(_SIZE * _SIZE)
+    for r in classed.select("class", "slots", "counts").mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[r["pair"]] = r["n"]
+    return table.reshape(_SIZE, _SIZE)
 
 
 def train_class_model(docs: DataFrame, vocabulary: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Learn from ``docs`` (text), whose word counts are ``vocabulary``; also returns (word, n, class) of all words."""
-    texts = docs.count()
-    head = vocabulary.orderBy(F.desc("n"), "word").limit(HEAD).collect()
-    words, counts = [bytes(r["word"]) for r in head], np.array([r["n"] for r in head], float)
-    clustered = min(CLUSTERED, len(words))
-    founders = exchange_clustering(count_neighbours(docs, words[:clustered]), clustered)[:clustered]
-    spark = docs.sparkSession
-    founded = spark.createDataFrame(list(zip(words[:clustered], founders.tolist())), "word binary, founded int")
-    end = spark.createDataFrame([(b"", texts, CLASSES + ENDINGS)], "word binary, n long, class int")
-    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS + CLASSES).cast("int")
-    classes = checkpointed(vocabulary.join(F.broadcast(founded), "word", "left")
-                           .select("word", "n", F.coalesce("founded", ending).alias("class")).unionByName(end))
-    pairs = count_pairs(docs)
-    for _ in range(ROUNDS):
-        classes = join_classes(pairs, classes)
-    follows = _class_pairs(_with_classes(pairs, classes))
-
-    size = CLASSES + ENDINGS + 1
-    tokens, members = np.zeros(size), np.zeros(size)
-    for r in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+    founders = [bytes(r["word"]) for r in vocabulary.orderBy(F.desc("n"), "word").limit(CLUSTERED).collect()]
+    follows = count_neighbours(docs, founders)
+    founder_class = exchange_clustering(follows, len(founders))
+    member = np.zeros((len(follows), _SIZE))
+    member[np.arange(len(follows)), founder_class] = 1
+    founded = dict(zip(founders, founder_class.tolist()))
+    classed = checkpointed(join_classes(count_contexts(docs, founded), member.T @ follows @ member))
+    follows = count_transitions(classed)
+
+    tokens, members = np.zeros(_SIZE), np.zeros(_SIZE)
+    for r in classed.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         tokens[r["class"]], members[r["class"]] = r["n"], r["words"]
-    total, distinct = tokens.sum(), members.sum() - (texts == 0)
-    of_head = {bytes(r["word"]): r["class"] for r in classes.join(F.broadcast(vocabulary.orderBy(F.desc("n"), "word").limit(HEAD).select("word")), "word").collect()}
-    class_of = np.array([of_head[w] for w in words] + list(range(CLASSES, size)), int)
+    texts, total, distinct = tokens[-1], tokens.sum(), members.sum()
+    head = classed.where("word <> X''").orderBy(F.desc("n"), "word").limit(HEAD).select("word", "n", "class").collect()
+    words, counts = [bytes(r["word"]) for r in head], np.array([r["n"] for r in head], float)
+    own, others = np.array([r["class"] for r in head], int), np.arange(CLASSES, _SIZE)
+    context = np.array([founded[w] if w in founded else CLASSES + _ending(w) for w in words], int)
     class_tokens = np.log10(np.maximum(tokens, 1))
     of_ending = -np.log10(tokens + members + 1)
-    own = class_of[: len(words)]
     emission = np.concatenate([np.where(own < CLASSES, np.log10(counts) - class_tokens[own], np.log10(counts + 1) + of_ending[own]),
                                of_ending[CLASSES:-1], [0.0]])
-    single = (follows.sum(0) + 1) / (follows.sum() + size)
-    transition = np.log10((follows + size * single) / (follows.sum(1, keepdims=True) + size))
+    single = (follows.sum(0) + 1) / (follows.sum() + _SIZE)
+    transition = np.log10((follows + _SIZE * single) / (follows.sum(1, keepdims=True) + _SIZE))
     base = np.concatenate([np.log10(counts + 1), np.zeros(ENDINGS), [np.log10(texts + 1)]])
-    return ClassModel(words, class_of, emission, base, transition, class_tokens, float(np.log10(total + distinct + 1)), int(total)), classes
+    model = ClassModel(words, np.concatenate([context, others]), np.concatenate([own, others]), emission, base, transition,
+                       class_tokens, float(np.log10(total + distinct + 1)), int(total))
+    return model, classed.select("word", "n", "class")
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -267,11 +283,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     ``docs`` has doc_id and text, null being an empty text; the model learns from the rows
     where ``training`` holds.  Tokens are a text's words and then its end.
-    A token's probability is that of its class after the class before it, times
+    A token's probability is that of its class after the word before it, times
     that of the word within its class.  Exchange clustering of the most frequent
     words founds the classes, and all words seen twice or more join them by their
     neighbours.  Other words are classed by their ending, and within an ending all unseen
-    words together weigh as much as a word seen once would without smoothing.
+    words together weigh as much as a word seen once would without smoothing.  As the
+    word before, a founding word counts by its class and any other by its ending.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (words by add-one smoothed counts), score and perplexity.
@@ -286,10 +303,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         """Each text's words that are not among the frequent ones."""
         head = set(shared.value.head)
         for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = list(set(words_of(text.as_py())) - head)
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array([row], pa.int64()), pa.array([found], pa.list_(pa.binary()))], ["row", "words"])
+            found = [list(set(words_of(text.as_py())) - head) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.binary()))], ["key", "words"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
@@ -314,15 +329,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     else:
                         emission[k + 1] += base[k + 1]
                 n = len(words) + 1
-                total = float(emission[1:].sum() + m.transition[own[:-1], own[1:]].sum())
+                total = float(emission[1:].sum() + m.transition[m.context[found[:-1]], own[1:]].sum())
                 out.append((doc_id.as_py(), n, n - unknown, m.tokens, float(base[1:].sum()) - n * m.base_total, total, 10 ** (-total / n)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
     types = [pa.int64()] * 4 + [pa.float64()] * 3
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
-    rare = (rows.select("row", "text").mapInArrow(rarer, "row long, words array<binary>").select("row", F.explode("words").alias("word"))
-            .join(classes, "word").groupBy("row").agg(F.collect_list(F.struct("word", "n", "class")).alias("rare")))
-    return rows.join(rare, "row", "left").select("doc_id", "text", "rare").mapInArrow(score, (
+    # Rows that share a key only look up each other's words, too.
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
+    rare = (rows.select("key", "text").mapInArrow(rarer, "key long, words array<binary>").select("key", F.explode("words").alias("word"))
+            .join(classes, "word").groupBy("key").agg(F.collect_list(F.struct("word", "n", "class")).alias("rare")))
+    return rows.join(rare, "key", "left").select("doc_id", "text", "rare").mapInArrow(score, (
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"))
