@@ -15,8 +15,13 @@ _SLICE_BITS = 12
 
 
 def count_tokens(text: Column) -> Column:
-    """Words of a text, split at white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """About as many tokens as a byte-level tokenizer would make of a text; 0 for null.
+
+    That is one for each word between white space, and three for every four bytes by which UTF-8
+    exceeds one per character, so text without spaces counts, too.
+    """
+    more = F.octet_length(text) - F.length(text)
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")) + F.floor(more * 3 / 4), F.lit(0)).cast("long")
 
 
 def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: DataFrame, budget: float) -> DataFrame:
@@ -123,7 +128,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: DataFrame, frac
                 max_epochs: int = 1, seed: int = 0) -> DataFrame:
     """``docs`` with ``copies``: how often the mixture reads each document (0: not at all).
 
-    ``docs`` has doc_id, tokens and the ``levels`` columns, which form a tree
+    ``docs`` has doc_id, tokens and the ``levels`` columns, and any others but ``copies``, which the new one replaces.  The levels form a tree
     from the root down, such as domain, language and source.  Nulls in a level
     are a node of their own.  See ``share_budgets`` for how the budget (``fraction``
     of all tokens) is divided and ``plan_mixture`` for how a leaf's documents are
@@ -134,7 +139,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: DataFrame, frac
     """
     weighed = checkpointed(docs.select("doc_id", "tokens", *levels))  # texts are counted once, not at every step
     plan = plan_mixture(weighed, levels, weights, fraction, max_epochs, seed)
-    chosen = _with_leaf(docs, plan.select(*levels, "epochs", "last_place"), levels)
+    whole = docs.select("doc_id", *levels, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copies"]).alias("row"))
+    chosen = _with_leaf(whole, plan.select(*levels, "epochs", "last_place"), levels)
     partial = _place("doc_id", "epochs", seed).bitwiseXOR(F.lit(-(1 << 63))) <= F.col("last_place")
-    return (chosen.withColumn("copies", F.col("epochs") + F.coalesce(partial.cast("int"), F.lit(0)))
-            .drop("epochs", "last_place"))
+    return chosen.select("row.*", (F.col("epochs") + F.coalesce(partial.cast("int"), F.lit(0))).alias("copies"))

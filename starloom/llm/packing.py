@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -17,6 +18,10 @@ from starloom.llm.batches import in_small_batches
 #: The split pattern of byte-level BPE.
 _UNIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in a row that is left to ``tokenizers``: some hundred thousand more would end ``tiktoken``.
+_LONG_SPACE = 100_000
+_SPACES = re.compile(r"\s+")
+
 
 def _byte_of_letter() -> dict[str, int]:
     """Bytes by the letters that stand for them in a vocabulary: printable ones by themselves, others by 256 on."""
@@ -47,13 +52,14 @@ class TextEncoder:
 
     @functools.cached_property
     def _tokenizer(self):
-        """Loaded only where a text holds a special token, to save memory."""
+        """Loaded only where a text holds a special token or very long white space, to save memory."""
         from tokenizers import Tokenizer
 
         return Tokenizer.from_file(self._path)
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self._added):
+        long_space = len(text) > _LONG_SPACE and any(m.end() - m.start() > _LONG_SPACE for m in _SPACES.finditer(text))
+        if long_space or any(token in text for token in self._added):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(array("I", self._encoding.encode_ordinary(text)), "<u4").tobytes()
 

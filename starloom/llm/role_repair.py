@@ -139,15 +139,16 @@ def repair_roles(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     ``rendered`` pieces are its whole text in chat markup.  Markup inside a turn's
     text is broken by a space, so that it can't pose as a message.
 
+    Only system, user and assistant have a place in the automaton, so a tool's message becomes the speech of one of them.
     A null text is empty and an unknown or null role can be any at the price of
-    a relabel.  Rows of equal turn follow each other by role and text, repeated
+    a relabel.  Rows of equal turn follow each other by role and a hash of their text, repeated
     ones too; null turns come first, and rows without conv_id are one conversation.
 
     Conversations of any length work: turns are dealt by (conv_id, turn), and
     a part's cost from each state to each other is all that its neighbours need.
     """
-    order = ["conv_id", "turn", "role", "text"]
-    staged = checkpointed(turns.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["conv_id", "turn", "role", F.xxhash64("text")]  # Spark samples these columns to the driver, so not the texts
+    staged = checkpointed(turns.select("conv_id", "turn", "role", "text").repartitionByRange(*order).sortWithinPartitions(*order, "text")
                           .withColumn("part", F.spark_partition_id()))
     table = _steps(costs)
 

@@ -15,10 +15,11 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     each shard is one run of documents, cut where the running total of sizes
     passes an equal part of the whole; a document belongs where its middle
     lies.  So no shard is further from an equal part than one document's size.
-    Rows of equal doc_id follow each other by their other columns.  An empty
-    table gives an empty result.  The sizes of the partitions, not of the
+    Rows of equal doc_id follow each other by their other columns.  Other columns
+    stay, but for a ``shard`` or ``slot`` of their own.  An empty table gives an empty result.  The sizes of the partitions, not of the
     documents, meet on the driver.
     """
+    docs = docs.drop("shard", "slot")
     ties = sorted(c for c in docs.columns if c != "doc_id")
     placed = running_totals(docs.withColumn("_one", F.lit(1).cast("long")), ["doc_id", *ties],
                             {"_before": "size", "_row": "_one"})
