@@ -20,8 +20,13 @@ from starloom.operators.joins import bounded_broadcast
 from starloom.session import checkpointed, scratch_path
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all of them in one column ``row``, so that no operator meets the name of another."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, and set ``lang`` to the language found.
+    """Drop documents without text or letters, and give those without ``lang`` the language found.
 
     If no document names its language there is nothing to learn from, and ``lang`` stays as it is.
     """
@@ -29,7 +34,9 @@ def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = train_languages(docs)
     if model is None:
         return docs
-    return identify_languages(docs, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = identify_languages(set_aside(docs, "text"), model)
+    lang = F.coalesce("row.lang", "lang_pred")
+    return found.select(*[lang.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,21 +46,21 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     they are grouped, so repeated and null ids count as rows like any other.
     """
     path = scratch_path(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    set_aside(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=3)
-    members = checkpointed(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    kept = members.groupBy("component_id").agg(first).select("first._row")
-    repeats = checkpointed(members.select("_row").join(kept, "_row", "left_anti"))
-    return rows.join(bounded_broadcast(repeats), "_row", "left_anti").select(docs.columns)
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle=3, max_bits=3)
+    members = checkpointed(groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.number")
+    repeats = checkpointed(members.select("number").join(kept, "number", "left_anti"))
+    return rows.join(bounded_broadcast(repeats), "number", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the tokens, in the target proportions of domains, languages and sources."""
-    mixed = mix_sources(queries.with_mixture_tree(docs), queries.MIXTURE_LEVELS, queries.mixture_weights(spark),
+    mixed = mix_sources(queries.with_mixture_tree(set_aside(docs, "doc_id", "text", "lang", "source")), queries.MIXTURE_LEVELS, queries.mixture_weights(spark),
                         fraction=0.8, max_epochs=1, seed=20)
-    return mixed.where("copies > 0").select(docs.columns)
+    return mixed.where("copies > 0").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
