@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import in_small_batches
-from starloom.session import checkpointed
+from starloom.session import scratch_path
 
 #: The most frequent words found the classes, which all words seen twice or more then join.
 #: Words seen once or never are classed by their last two bytes.
@@ -21,9 +21,9 @@ CLUSTERED, CLASSES, ENDINGS = 1_000, 40, 64
 #: All classes: learned ones, endings, and the end of a text.
 _SIZE = CLASSES + ENDINGS + 1
 #: Counts of so many frequent words are sent to every task; those of all others are joined.
-HEAD = 32_768
-#: Words that a task sums up before it hands on their counts.
-_FLUSH = 2_000_000
+HEAD = 200_000
+#: Words that a task sums up before it hands on their counts, and bits of such a count.
+_FLUSH, _COUNT_BITS = 4_000_000, 23
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -57,6 +57,7 @@ class ClassModel:
     base: np.ndarray  # log10 of the count plus one; 0 for endings
     transition: np.ndarray  # log10 of a class after a context
     class_tokens: np.ndarray  # log10
+    of_ending: np.ndarray  # log10 of an unseen word, by class
     base_total: float
     tokens: int
 
@@ -171,10 +172,10 @@ class _Contexts(dict):
 
 
 def count_contexts(docs: DataFrame, founded: dict[bytes, int]) -> DataFrame:
-    """(word, slots, counts): how often each context stands before a word, or (from slot ``_SIZE`` on) after it.
+    """(word, seen): how often each context stands before a word, or (from slot ``_SIZE`` on) after it.
 
     Contexts are the classes of the ``founded`` words and the endings of all others, so each task counts them straight
-    from its texts and sends one packed row per word.  The empty word is the end of a text.
+    from its texts and sends one packed row per word: slots and counts share numbers of 32 bits.  The empty word is the end of a text.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, size = _Contexts(founded), [np.zeros(1, np.int64)], 0
@@ -183,7 +184,7 @@ def count_contexts(docs: DataFrame, founded: dict[bytes, int]) -> DataFrame:
                 words = words_of(text.as_py())
                 held.append(np.fromiter(map(numbers.__getitem__, (*words, b"")), np.int64, len(words) + 1))
                 size += len(words)
-                if size > _FLUSH:
+                if size >= _FLUSH:
                     yield packed(numbers, np.concatenate(held))
                     numbers, held, size = _Contexts(founded), [np.zeros(1, np.int64)], 0
         yield packed(numbers, np.concatenate(held))
@@ -197,11 +198,17 @@ def count_contexts(docs: DataFrame, founded: dict[bytes, int]) -> DataFrame:
         offsets = pa.array(np.append(starts, len(keys)), pa.int32())
         words = list(numbers)
         return pa.RecordBatch.from_arrays([
-            pa.array([words[k] for k in word[starts].tolist()], pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(slots, pa.int16())),
-            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], ["word", "slots", "counts"])
+            pa.array([words[k] for k in word[starts].tolist()], pa.binary()),
+            pa.ListArray.from_arrays(offsets, pa.array((slots << _COUNT_BITS | counts).astype(np.int32)))], ["word", "seen"])
 
-    parts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, slots array<short>, counts array<long>")
-    return parts.groupBy("word").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("slots", "counts")])
+    parts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, seen array<int>")
+    return parts.groupBy("word").agg(F.flatten(F.collect_list("seen")).alias("seen"))
+
+
+def _unpacked(seen: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots, counts, and how many of them each word has."""
+    codes = seen.flatten().to_numpy()
+    return codes >> _COUNT_BITS, codes & (1 << _COUNT_BITS) - 1, np.diff(seen.offsets.to_numpy())
 
 
 def join_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
@@ -216,17 +223,16 @@ def join_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 2_000) for at in range(0, batch.num_rows, 2_000)):
-                word, slots, counts = part.columns
-                starts = np.concatenate([[0], np.cumsum([len(s) for s in slots])[:-1]])
-                slot, n = slots.flatten().to_numpy(), counts.flatten().to_numpy()
+                word, packed = part.columns
+                slot, n, sizes = _unpacked(packed)
+                starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 best = np.add.reduceat(weights[slot] * n[:, None], starts).argmax(1)
                 seen = np.add.reduceat(np.where(slot < _SIZE, n, 0), starts)
                 own = [(c if k > 1 else CLASSES + _ending(w)) if w else _SIZE - 1
                        for w, c, k in zip(word.to_pylist(), best.tolist(), seen.tolist())]
-                yield pa.RecordBatch.from_arrays([word, pa.array(seen), pa.array(own, pa.int32()), slots, counts], names)
+                yield pa.RecordBatch.from_arrays([word, pa.array(seen), pa.array(own, pa.int32()), packed], ["word", "n", "class", "seen"])
 
-    names = ["word", "n", "class", "slots", "counts"]
-    return contexts.mapInArrow(choose, "word binary, n long, class int, slots array<short>, counts array<long>")
+    return contexts.mapInArrow(choose, "word binary, n long, class int, seen array<int>")
 
 
 def count_transitions(classed: DataFrame) -> np.ndarray:
@@ -234,15 +240,14 @@ def count_transitions(classed: DataFrame) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_SIZE * _SIZE)
         for batch in batches:
-            own, slots, counts = batch.columns
-            slot = slots.flatten().to_numpy()
-            pair = slot.astype(np.int64) * _SIZE + np.repeat(own.to_numpy(), [len(s) for s in slots])
-            total += np.bincount(pair[slot < _SIZE], counts.flatten().to_numpy()[slot < _SIZE], len(total))
+            slot, n, sizes = _unpacked(batch.column(1))
+            pair = slot.astype(np.int64) * _SIZE + np.repeat(batch.column(0).to_numpy(), sizes)
+            total += np.bincount(pair[slot < _SIZE], n[slot < _SIZE], len(total))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["pair", "n"])
 
     table = np.zeros(_SIZE * _SIZE)
-    for r in classed.select("class", "slots", "counts").mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+    for r in classed.select("class", "seen").mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         table[r["pair"]] = r["n"]
     return table.reshape(_SIZE, _SIZE)
 
@@ -255,7 +260,9 @@ def train_class_model(docs: DataFrame, vocabulary: DataFrame) -> tuple[ClassMode
     member = np.zeros((len(follows), _SIZE))
     member[np.arange(len(follows)), founder_class] = 1
     founded = dict(zip(founders, founder_class.tolist()))
-    classed = checkpointed(join_classes(count_contexts(docs, founded), member.T @ follows @ member))
+    path = scratch_path(docs.sparkSession, "word-classes")
+    join_classes(count_contexts(docs, founded), member.T @ follows @ member).write.option("compression", "zstd").parquet(path)
+    classed = docs.sparkSession.read.parquet(path)
     follows = count_transitions(classed)
 
     tokens, members = np.zeros(_SIZE), np.zeros(_SIZE)
@@ -274,7 +281,7 @@ def train_class_model(docs: DataFrame, vocabulary: DataFrame) -> tuple[ClassMode
     transition = np.log10((follows + _SIZE * single) / (follows.sum(1, keepdims=True) + _SIZE))
     base = np.concatenate([np.log10(counts + 1), np.zeros(ENDINGS), [np.log10(texts + 1)]])
     model = ClassModel(words, np.concatenate([context, others]), np.concatenate([own, others]), emission, base, transition,
-                       class_tokens, float(np.log10(total + distinct + 1)), int(total))
+                       class_tokens, of_ending, float(np.log10(total + distinct + 1)), int(total))
     return model, classed.select("word", "n", "class")
 
 
@@ -296,49 +303,64 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     every task, those of the others are joined by word.
     """
     learned = in_small_batches(docs).where(training)
-    model, classes = train_class_model(learned, checkpointed(count_words(learned)))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's words that are not among the frequent ones."""
-        head = set(shared.value.head)
-        for batch in batches:
-            found = [list(set(words_of(text.as_py())) - head) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.binary()))], ["key", "words"])
+    model, classes = train_class_model(learned, count_words(learned))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        """A row for each text with what frequent words add to its sums, and one for each other word and what stands before it."""
+        from pyspark import TaskContext
+
+        m, row = shared.value, TaskContext.get().partitionId() << 33
         size = len(m.head)
         symbols = _Symbols(m.head, size)
         for batch in batches:
-            out = []
-            for doc_id, text, rare in zip(*batch.columns):
+            sums, rows, rare, before = [], [], [], []
+            for doc_id, text in zip(*batch.columns):
                 words = words_of(text.as_py())
                 found = _with_ends(symbols, words, size + ENDINGS)
-                own, emission, base = m.class_of[found], m.emission[found], m.base[found]
-                seen = {r["word"]: (r["n"], r["class"]) for r in rare.as_py() or ()}
-                unknown = int(m.tokens == 0)
-                for k in np.flatnonzero(found[1:-1] >= size).tolist():
-                    n, own_class = seen.get(words[k], (0, None))
-                    if not n:
-                        unknown += 1
-                        continue
-                    base[k + 1] = np.log10(n + 1)
-                    if own_class < CLASSES:
-                        own[k + 1], emission[k + 1] = own_class, np.log10(n) - m.class_tokens[own_class]
-                    else:
-                        emission[k + 1] += base[k + 1]
-                n = len(words) + 1
-                total = float(emission[1:].sum() + m.transition[m.context[found[:-1]], own[1:]].sum())
-                out.append((doc_id.as_py(), n, n - unknown, m.tokens, float(base[1:].sum()) - n * m.base_total, total, 10 ** (-total / n)))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
-
-    names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
-    types = [pa.int64()] * 4 + [pa.float64()] * 3
-    # Rows that share a key only look up each other's words, too.
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    rare = (rows.select("key", "text").mapInArrow(rarer, "key long, words array<binary>").select("key", F.explode("words").alias("word"))
-            .join(classes, "word").groupBy("key").agg(F.collect_list(F.struct("word", "n", "class")).alias("rare")))
-    return rows.join(rare, "key", "left").select("doc_id", "text", "rare").mapInArrow(score, (
-        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"))
+                context, found = m.context[found[:-1]], found[1:]
+                others = np.flatnonzero((found >= size) & (found < size + ENDINGS))
+                rare += [words[k] for k in others.tolist()]
+                before.append(context[others])
+                rows.append(np.full(len(others), row))
+                known = np.ones(len(found), bool)
+                known[others] = False
+                own = found[known]
+                total = float((m.emission[own] + m.transition[context[known], m.class_of[own]]).sum())
+                sums.append((row, doc_id.as_py(), len(found), len(own) - int(m.tokens == 0), float(m.base[own].sum()), total))
+                row += 1
+            columns = [pa.array(c, t) for c, t in zip(zip(*sums), types)] if sums else [pa.array([], t) for t in types]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(sums), pa.binary()), pa.nulls(len(sums), pa.int32())], names)
+            if rare:
+                empty = [pa.nulls(len(rare), t) for t in types[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), *empty, pa.array(rare, pa.binary()),
+                                                  pa.array(np.concatenate(before), pa.int32())], names)
+
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            row, word, before, n, own = batch.columns
+            seen = n.fill_null(0).to_numpy()
+            ending = np.array([CLASSES + _ending(w) for w in word.to_pylist()], int)
+            own = np.where(seen > 0, own.fill_null(0).to_numpy(), ending)
+            base = np.log10(seen + 1.0)
+            within = np.where(own < CLASSES, np.log10(np.maximum(seen, 1)) - m.class_tokens[own], base + m.of_ending[own])
+            yield pa.RecordBatch.from_arrays([row, pa.array((seen > 0).astype(np.int64)), pa.array(base),
+                                              pa.array(within + m.transition[before.to_numpy(), own])], ["row", "n_known", "base", "score"])
+
+    names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "word", "before"]
+    types = [pa.int64()] * 4 + [pa.float64()] * 2
+    path = scratch_path(spark, "text-scores")
+    (docs.select("doc_id", F.col("text").cast("string")).mapInArrow(score, (
+        "row long, doc_id long, n_tokens long, n_known long, base double, score double, word binary, before int"))
+     .write.option("compression", "zstd").parquet(path))
+    parts = spark.read.parquet(path)
+    rare = (parts.where("word IS NOT NULL").select("row", "word", "before").join(classes, "word", "left").select("row", "word", "before", "n", "class")
+            .mapInArrow(score_rare, "row long, n_known long, base double, score double"))
+    empty = [F.lit(None).cast("long").alias(c) for c in ("doc_id", "n_tokens")]
+    sums = (parts.where("word IS NULL").drop("word", "before").unionByName(rare.select("*", *empty)).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *[F.sum(c).alias(c) for c in ("n_known", "base", "score")]))
+    return sums.select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                       (F.col("base") - F.col("n_tokens") * model.base_total).alias("base_score"), "score",
+                       F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
