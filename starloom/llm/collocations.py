@@ -16,6 +16,8 @@ from starloom.session import checkpointed, scratch_path
 
 #: Words in the texts of one shard, more or less, and bytes of a text that are split at a time.
 _SHARD_WORDS, _SPLIT_BYTES = 1_000_000, 4 << 20
+#: Frequent words, and pairs of them, that are sent to every task; beyond that each shard's are joined to it.
+_SENT = 400_000
 #: A-Z become small, and each mark that ends a piece becomes a full stop.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
@@ -94,7 +96,7 @@ class PhraseIndex:
             places = places[np.argsort(stream[places], kind="stable")]
         return cls(stream[places - 1])
 
-    def phrases(self, longest: int, frequent: set | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def phrases(self, longest: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(words, count) of all phrases of 2 words, then of 3, and so on; one row of ``words`` per phrase.
 
         A phrase is followed further only while its interval was reached by a left extension of a phrase that goes on, and lies within
@@ -113,7 +115,8 @@ class PhraseIndex:
             going_on = alive[end[first]] & alive[inside[first]]
             words = np.column_stack([front[first], words[end[first]]])
             if length == 2 and frequent is not None:
-                going_on[going_on] = [pair in frequent for pair in zip(*words[going_on].T.tolist())]
+                a, b = words.astype(np.int64).T
+                going_on &= np.isin(a << 32 | b, frequent[0].astype(np.int64) << 32 | frequent[1])
             counts = np.diff(first, append=len(front))
             yield words[going_on], counts[going_on]
             inside, alive = np.cumsum(starts, dtype=np.int32) - 1, going_on
@@ -127,14 +130,29 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
     totals = shards.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
     words = checkpointed(numbered.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
                          .withColumn("id", F.monotonically_increasing_id() + 1))
-    listed = (numbered.select("shard", "lang", "place", "word").join(bounded_broadcast(words.drop("n"), 500_000), ["lang", "word"])
-              .groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("listed")))
+    shared, given = None, ["lang", "words"]
+    if words.count() <= _SENT:
+        sent: dict[str, dict[bytes, int]] = {}
+        for r in words.collect():
+            sent.setdefault(r["lang"], {})[bytes(r["word"])] = r["id"]
+        shared = docs.sparkSession.sparkContext.broadcast(sent)
+    else:
+        listed = (numbered.select("shard", "lang", "place", "word").join(words.drop("n"), ["lang", "word"])
+                  .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "id"))).alias("listed")))
+        shards, given = shards.join(listed, "shard"), ["listed.place", "listed.id"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep each shard's frequent words, numbered from 1 in the order of their ids, and index them."""
         for batch in batches:
-            for shard, stream, known in zip(*batch.columns):
-                place, ids = (np.array(known.values.field(k)) for k in ("place", "id"))
+            for shard, stream, *known in zip(*batch.columns):
+                if shared:
+                    ids = np.array([shared.value.get(known[0].as_py(), {}).get(w, 0) for w in known[1].as_py()])
+                    place = np.flatnonzero(ids)
+                    ids = ids[place]
+                else:
+                    place, ids = (np.array(k.values) for k in known)
+                if not len(ids):
+                    continue
                 order = np.argsort(ids)
                 numbers = np.zeros(int(place.max()) + 2, np.uint32)
                 numbers[place[order] + 1] = np.arange(1, len(ids) + 1)
@@ -148,7 +166,7 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
                                                   pa.array([ids[order]], pa.list_(pa.int64()))], ["shard", "before", "ids"])
 
     path = scratch_path(docs.sparkSession, "phrase-index")
-    shards.select("shard", "stream").join(listed, "shard").mapInArrow(index, "shard long, before binary, ids array<long>").write.option(
+    shards.select("shard", "stream", *given).mapInArrow(index, "shard long, before binary, ids array<long>").write.option(
         "compression", "zstd").parquet(path)
     indexes = docs.sparkSession.read.parquet(path)
 
@@ -164,21 +182,25 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
     indexes.mapInArrow(pairs, "shard long, a long, b long, n long").write.option("compression", "zstd").parquet(path)
     in_shards = docs.sparkSession.read.parquet(path)
     frequent = checkpointed(in_shards.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    going_on = (in_shards.join(bounded_broadcast(frequent.select("a", "b"), 500_000), ["a", "b"])
-                .groupBy("shard").agg(F.collect_list(F.struct("a", "b")).alias("pairs")))
+    if few := frequent.count() <= _SENT:
+        sent_pairs = frequent.select("a", "b").toPandas().to_numpy(np.int64).T
+        pairs_sent, going_on = docs.sparkSession.sparkContext.broadcast(sent_pairs), indexes.select("before", "ids")
+    else:
+        going_on = indexes.join(in_shards.join(frequent.select("a", "b"), ["a", "b"]).groupBy("shard").agg(
+            F.collect_list(F.struct("a", "b")).alias("pairs")), "shard").select("before", "ids", "pairs.a", "pairs.b")
 
     def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for before, ids, known in zip(*batch.columns):
+            for before, ids, *known in zip(*batch.columns):
                 ids = np.array(ids.values)
-                kept = set(zip(*((np.searchsorted(ids, np.array(known.values.field(k))) + 1).tolist() for k in ("a", "b"))))
-                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).phrases(longest, kept):
+                both = pairs_sent.value if few else np.array([k.values for k in known])
+                both = both[:, np.isin(both, ids).all(0)]
+                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).phrases(longest, tuple(np.searchsorted(ids, both) + 1)):
                     if len(n) and found.shape[1] > 2:
                         lists = pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * found.shape[1], pa.array(ids[found - 1].ravel()))
                         yield pa.RecordBatch.from_arrays([lists, pa.array(n)], ["words", "n"])
 
-    rest = (indexes.join(going_on, "shard").select("before", "ids", "pairs").mapInArrow(longer, "words array<long>, n long")
-            .groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    rest = going_on.mapInArrow(longer, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     phrases = checkpointed(words.select(F.array("id").alias("words"), "n").unionByName(frequent.select(F.array("a", "b").alias("words"), "n")).unionByName(rest))
     spelled = (phrases.select("words", F.posexplode("words").alias("place", "id")).join(words.select("id", "lang", "word"), "id")
                .groupBy("words").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", F.col("word").cast("string").alias("word")))).alias("phrase")))

@@ -29,9 +29,10 @@ def plain_collocations(docs, least, longest):
     return sorted(found)
 
 
-@pytest.mark.parametrize("shard_words", [300, 1_000_000])
-def test_collocations(spark, monkeypatch, shard_words):
+@pytest.mark.parametrize("shard_words,sent", [(300, 3), (300, 400_000), (1_000_000, 400_000)])
+def test_collocations(spark, monkeypatch, shard_words, sent):
     monkeypatch.setattr(collocations, "_SHARD_WORDS", shard_words)
+    monkeypatch.setattr(collocations, "_SENT", sent)  # at 3, words and pairs are joined to their shards
     monkeypatch.setattr(collocations, "_SPLIT_BYTES", 200)
     rng = random.Random(4)
     words = ["The", "the", "a b", "ß", "日本", "q\x1fr", "New", "York", "city", "x"]
