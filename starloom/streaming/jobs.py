@@ -9,18 +9,22 @@ and a (spark, folder) job that streams a data folder's table to completion
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import date_id_of, full_date_of, in_calendar, month_key
-from starloom.functions.stats import exact_mean
+from starloom.functions.dates import date_id_of, full_date_of, month_key
+from starloom.functions.stats import MEAN_SCALE, finite_or_null, mean_parts, saved_mean, sum_parts
 from starloom.operators.dimensions import new_conditions, new_countries
 from starloom.operators.facts import upsert_fact
 from starloom.operators.keys import max_key, number_rows
 from starloom.operators.partitioning import ensure_parallel
 from starloom.operators.joins import bounded_broadcast
+from starloom.operators.stage import usable
 from starloom.session import checkpointed, scratch_path
 from starloom.sources.replies import classify_replies, flatten_days
 from starloom.sources.snapshots import TableStore
@@ -36,7 +40,7 @@ REJECTED_SCHEMA = "response_id BIGINT, city STRING, status INT, reason STRING, b
 LATEST_SCHEMA = "city STRING, date DATE, temp DOUBLE, conditions STRING, id BIGINT"
 CITY_STATE_SCHEMA = ("city STRING, first_seen TIMESTAMP_NTZ, country_row BIGINT, country STRING, "
                      "countries ARRAY<STRING>")
-DAILY_MEANS_SCHEMA = "date DATE, cities BIGINT, avg_temp DOUBLE"
+DAILY_SUMS_SCHEMA = f"date_id INT, cities BIGINT, small DECIMAL(38,{MEAN_SCALE}), large DOUBLE, valued BIGINT"
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema: str,
@@ -126,16 +130,11 @@ def streaming_reject_counts(spark: SparkSession, folder: str, root: str | None =
     return reject_counts_state(spark, root)
 
 
-# Observation state shared by the daily means and the fact upsert -----------------
-
-def _eligible(batch: DataFrame) -> DataFrame:
-    return batch.filter(F.col("city").isNotNull() & F.col("date").isNotNull() & F.col("temp").isNotNull()
-                        & F.col("conditions").isNotNull() & in_calendar("date"))
-
+# Observation state of the fact upsert and the dimension growth --------------------
 
 def _fold_latest(store: TableStore, batch: DataFrame) -> list:
     """Highest-id eligible row per (city, date), bucketed by month."""
-    rows = _eligible(batch).select("city", "date", "temp", "conditions", "id",
+    rows = batch.filter(usable()).select("city", "date", "temp", "conditions", "id",
                                    month_key("date").alias("bucket"))
     return fold_into(store, "latest", LATEST_SCHEMA, rows, "bucket",
                      latest_reduce(["city", "date"], ["temp", "conditions"]))
@@ -197,37 +196,67 @@ def streaming_dimension_growth(spark: SparkSession, folder: str, root: str | Non
 
 # Daily means ------------------------------------------------------------------------
 
-def _daily_means(latest: DataFrame, cities: DataFrame) -> DataFrame:
-    counted = latest.join(cities.select("city"), "city", "left_semi")
-    return (counted.groupBy("date").agg(F.count(F.lit(1)).alias("cities"), exact_mean("temp").alias("avg_temp"))
-            .withColumn("bucket", month_key("date")))
+#: What the state store keeps of a city: its best row of each day.
+_DAYS = np.dtype([("day", "i4"), ("id", "i8"), ("temp", "f8")])
+
+
+def _revise(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold a city's new rows into its state; gives the values to add to the series (sign 1) and to take back (-1).
+
+    A city counts once some row has named its country.  Then all days known by then are added.
+    """
+    listed, packed = state.get if state.exists else (False, b"")
+    days = {int(r["day"]): (int(r["id"]), float(r["temp"])) for r in np.frombuffer(packed, _DAYS)}
+    was_listed, changes = listed, []
+    for rows in batches:
+        listed = listed or bool(rows["located"].any())
+        latest = rows[rows["eligible"]].sort_values("id").drop_duplicates("day", keep="last")
+        for day, row_id, temp in zip(latest["day"].tolist(), latest["id"].tolist(), latest["temp"].tolist()):
+            old = days.get(day)
+            if old is None or row_id > old[0]:
+                if was_listed:
+                    changes += [(day, temp, 1)] if old is None else [(day, old[1], -1), (day, temp, 1)]
+                days[day] = row_id, temp
+    if listed and not was_listed:
+        changes = [(day, temp, 1) for day, (_, temp) in days.items()]
+    state.update((listed, np.array([(day, *row) for day, row in days.items()], _DAYS).tobytes()))
+    yield pd.DataFrame(changes, columns=["date_id", "temp", "sign"]).astype({"date_id": "int32", "temp": "float64", "sign": "int32"})
 
 
 def start_daily_means(observations: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Daily mean series kept current: per batch, the months whose inputs changed are recomputed.
+    """Daily mean series kept current by differences.
 
-    Changed months are those of the batch's eligible rows and, for cities
-    that gained a country in this batch, every month they have rows in.
+    Spark's state store keeps, per city, the best row of each day, at most one for
+    each day of the calendar.  A revision takes the old value back from the
+    day's sums and adds the new one, so a batch costs what it holds, whatever
+    came before.  The sums change once per batch, also if a stopped batch is repeated.
     """
+    eligible = F.coalesce(usable(), F.lit(False)).alias("eligible")
+    rows = observations.select("city", date_id_of("date").cast("int").alias("day"), "id", "temp", eligible,
+                               F.col("country").isNotNull().alias("located"))
+    changes = (rows.filter(F.col("city").isNotNull() & (F.col("eligible") | F.col("located"))).groupBy("city")
+               .applyInPandasWithState(_revise, "date_id int, temp double, sign int", "listed boolean, days binary", "append", "NoTimeout"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, root)
-        batch = ensure_parallel(batch, key="id").persist()
-        with store.changes():  # a batch that is stopped leaves no trace, so its retry sees the same gains
-            before = _known_cities(store).select("city")
-            months = set(_fold_latest(store, batch))
-            _fold_cities(store, batch)
-            cities = _known_cities(store)
-            latest = read_state(store, "latest", LATEST_SCHEMA, "bucket")
-            months |= _months_of(latest, checkpointed(cities.select("city").join(before, "city", "left_anti")))
-            if months:
-                fresh = checkpointed(_daily_means(latest.filter(F.col("bucket").isin(sorted(months))), cities))
-                store.store("daily_means", fresh, "bucket", keep=True)
-        batch.unpersist()
-    return _start(observations, root, handle, available_now)
+        last = store.noted("last batch")
+        if last is not None and last >= batch_id:
+            return
+        signed = mean_parts(F.col("temp") * F.col("sign"))
+        signed["valued"] = F.coalesce(F.sum(F.when(finite_or_null("temp").isNotNull(), F.col("sign"))), F.lit(0))
+        new = batch.groupBy("date_id").agg(F.sum("sign").alias("cities"), *[part.alias(name) for name, part in signed.items()])
+        sums = read_state(store, "daily_sums", DAILY_SUMS_SCHEMA).unionByName(new)
+        sums = sums.groupBy("date_id").agg(F.sum("cities").alias("cities"), *sum_parts()).filter("cities <> 0")
+        with store.changes():
+            store.store("daily_sums", sums.coalesce(1))  # one row per day of the calendar at most
+            store.note("last batch", batch_id)
+
+    return _start(changes, root, handle, available_now)
 
 
 def daily_means_state(spark: SparkSession, root: str) -> DataFrame:
-    return read_state(TableStore(spark, root), "daily_means", DAILY_MEANS_SCHEMA, "bucket").drop("bucket")
+    sums = read_state(TableStore(spark, root), "daily_sums", DAILY_SUMS_SCHEMA)
+    return sums.select(full_date_of("date_id").alias("date"), "cities", saved_mean().alias("avg_temp"))
 
 
 def streaming_daily_means(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
