@@ -1,5 +1,5 @@
 """Upkeep of stage and warehouse: withdrawing a bad run, standard spellings,
-the history of refetched values, and requests for missing days."""
+the history of refetched values, requests for missing days, and tidy storage."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from starloom.operators.cleaning import drop_copies, drop_missing
 from starloom.operators.facts import FACT_COLUMNS
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.stage import GRAIN, cities_with_country, usable
-from starloom.plans.loads import RUN_LOAD_TIME, full_reload
+from starloom.plans.loads import RUN_LOAD_TIME, full_reload, merge_batch, seeded_warehouse
 from starloom.session import checkpointed, scratch_path
 from starloom.sources.tables import SourceTables
 from starloom.sources.warehouse import Warehouse, fact_month
@@ -206,3 +206,16 @@ g AS (SELECT city, day, date_diff('day', DATE '2000-01-01', day)
                         - row_number() OVER (PARTITION BY city ORDER BY day) AS run FROM m)
 SELECT city, min(day) AS window_start, max(day) AS window_end, CAST(count(*) AS INTEGER) AS days
 FROM g GROUP BY city, run"""
+
+
+def warehouse_upkeep(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the stage into a copy of the warehouse, lay out its facts by day and city, and remove the folders replaced meanwhile.
+
+    Returns what each table then takes on disk, and how many replaced folders it has lost.
+    """
+    wh = seeded_warehouse(spark, folder, with_fact=True, root=root)
+    merge_batch(SourceTables(spark, folder).observations, wh, RUN_LOAD_TIME)
+    wh.cluster_fact()
+    removed = spark.createDataFrame([(f.split("/")[0],) for f in wh.tidy()], "table_name STRING")
+    return (wh.storage().join(removed.groupBy("table_name").agg(F.count(F.lit(1)).alias("removed")), "table_name", "left")
+            .select("table_name", "folders", "files", "bytes", F.coalesce("removed", F.lit(0)).alias("removed")))

@@ -3,18 +3,19 @@
 Every write goes to a new folder.  A small pointer file lists the folders that
 make up each table, and a new pointer takes effect in one step, when all data
 are complete.  A job that stops half-way leaves the pointer as it was, so a
-rerun starts from the same tables.  Replaced folders stay on disk; remove
-those that no pointer file names when no reader needs them.
+rerun starts from the same tables.  Replaced folders stay on disk until
+``tidy`` removes those that this store wrote itself; ``unused`` lists all others.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Folders of one table before an append rewrites them as one.
@@ -28,6 +29,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._changed: dict | None = None
+        self._written: set[str] = set()  # folders that this store made, and may remove
 
     def _files(self, path: str):
         """Hadoop's file system for ``path``, which may be local, HDFS or an object store."""
@@ -100,18 +102,23 @@ class TableStore:
         return reader.parquet(*[f"{base}/{f}" for f in folders]).drop("run")
 
     def store(self, table: str, df: DataFrame, part: str | None = None, keep: bool = False,
-              gone: Iterable[int] = ()) -> None:
+              gone: Iterable[int] = (), order: Column | None = None, rows_per_file: int = 0) -> None:
         """Write ``df`` as the table.
 
         With ``keep`` the old rows stay: all of them, or with ``part`` those of
         the parts that ``df`` has no rows of, except those listed in ``gone``.
+        ``order`` sorts a part's rows over its files, of ``rows_per_file`` at most.
         """
         run = f"run={uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{run}"
         with self.changes():
+            self._written.add(f"{table}/{run}")
             if part:
-                # one shuffle by part keeps the number of files near the number of parts
-                df.hint("rebalance", part).write.partitionBy(part).parquet(path)
+                if order is None:  # one shuffle by part keeps the number of files near the number of parts
+                    placed = df.hint("rebalance", part)
+                else:
+                    placed = df.repartitionByRange(part, order).sortWithinPartitions(part, order)
+                placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(part).parquet(path)
                 fresh = {n.split("=")[1]: f"{run}/{n}" for n in self._names(path) if n.startswith(f"{part}=")}
             else:
                 df.write.parquet(path)
@@ -130,6 +137,33 @@ class TableStore:
             else:
                 self.store(table, df, keep=True)
 
+    def unused(self, older_than: float = 0) -> list[str]:
+        """Folders under the root that no table uses any more, last changed over ``older_than`` seconds ago.
+
+        For a partitioned table a folder counts as a whole: it is in use while one of its parts is.
+        """
+        used = {f"{table}/{folder.split('/')[0]}" for table, folders in self._tables().items() if not table.startswith("#")
+                for folder in folders.values()}
+        found, before = [], 1000 * (time.time() - older_than)
+        for table in self._names(self.root):
+            for run in self._names(f"{self.root}/{table}"):
+                files, place = self._files(f"{self.root}/{table}/{run}")
+                if run.startswith("run=") and f"{table}/{run}" not in used and files.getFileStatus(place).getModificationTime() <= before:
+                    found.append(f"{table}/{run}")
+        return found
+
+    def tidy(self, older_than: float = 0) -> list[str]:
+        """Remove the unused folders that this store wrote itself, and return them.
+
+        Give the time that the longest reader of an older state of the tables may still need.
+        """
+        gone = [f for f in self.unused(older_than) if f in self._written]
+        for folder in gone:
+            files, place = self._files(f"{self.root}/{folder}")
+            files.delete(place, True)
+            self._written.discard(folder)
+        return gone
+
     def note(self, name: str, value: int) -> None:
         """Keep a number with the tables, published with them."""
         with self.changes():

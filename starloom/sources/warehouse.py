@@ -35,6 +35,9 @@ FACT_PARTITION = "month"
 # Emptying order of a reset: the fact first, then the dimensions it references.
 RESET_ORDER = ("temperature", "conditions", "city", "country", "date")
 
+# Bits of day and of city that the curve tells apart.
+_CURVE_BITS = 16
+
 
 def fact_month(date_id_col="date_id"):
     return F.coalesce(month_key(full_date_of(date_id_col)), F.lit(0)).cast("int")
@@ -79,6 +82,35 @@ class Warehouse(TableStore):
             self.store(FACT_TABLE, rows.withColumn(FACT_PARTITION, fact_month()), FACT_PARTITION, keep, gone)
             self.note("largest fact key", max(before, largest(df, "temperature_id")))
 
+    def cluster_fact(self, rows_per_file: int = 2_000_000) -> None:
+        """Write the fact anew so that reports on few cities, or few days, skip most files of each month.
+
+        Rows follow a space-filling curve: the bits of day and city key alternate, so
+        each file holds a few days of a few cities.  Rows and keys stay as they are; later
+        merges write the months that they touch in plain order.
+        """
+        fact = self.read(FACT_TABLE, with_partition=True)
+        most = largest(fact, "city_id") + 1
+        place = {"day": F.dayofmonth(full_date_of("date_id")) * (1 << _CURVE_BITS) / 32,
+                 "city": F.greatest("city_id", F.lit(0)) * (1 << _CURVE_BITS) / most}
+        curve = F.lit(0).cast("long")
+        for shift, cell in enumerate(place.values()):
+            cell = F.coalesce(F.floor(cell), F.lit(0)).cast("long")
+            for bit in range(_CURVE_BITS):
+                curve = curve.bitwiseOR(F.shiftleft(F.shiftright(cell, bit).bitwiseAND(F.lit(1).cast("long")), 2 * bit + shift))
+        self.store(FACT_TABLE, fact, FACT_PARTITION, order=curve, rows_per_file=rows_per_file)
+
+    def storage(self) -> DataFrame:
+        """(table_name, folders, files, bytes) of what each table uses now."""
+        rows = []
+        for table in sorted(t for t in self._tables() if not t.startswith("#")):
+            sizes = []
+            for folder in self.folders(table):
+                files, place = self._files(f"{self.root}/{table}/{folder}")
+                sizes += [f.getLen() for f in files.listStatus(place) if f.getPath().getName().endswith(".parquet")]
+            rows.append((table, len(self.folders(table)), len(sizes), sum(sizes)))
+        return self.spark.createDataFrame(rows, "table_name STRING, folders BIGINT, files BIGINT, bytes BIGINT")
+
     def largest_fact_key(self) -> int:
         """Kept with the fact, so that merges need not scan it."""
         return self.noted("largest fact key") or 0

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.plans.archive import load_lines, reconcile
 from starloom.plans.daily import profile, run_daily
-from starloom.plans.loads import full_reload
+from starloom.plans.loads import full_reload, seeded_warehouse
 from starloom.plans.upkeep import apply_withdrawal, clean_names, missing_days, withdrawal_plan
 from starloom.session import scratch_path
+from starloom.sources.snapshots import TableStore
 from starloom.sources.tables import (CITY_SCHEMA, FACT_SCHEMA, PLACES_SCHEMA, REPLY_STAGE_SCHEMA, RESPONSES_SCHEMA,
                                      STAGE_SCHEMA)
 from starloom.sources.warehouse import Warehouse
@@ -118,3 +119,33 @@ def test_reconciliation_pairs_days_and_rows_once(spark):
         [(1, 1.0), (1, 1.0), (1, 1.0), (3, 1.0), (4, 2.0), (9, None)])], REPLY_STAGE_SCHEMA)
     assert sorted(map(tuple, reconcile(replies, rows).collect())) == [
         (1, True, 2, 3, 0, 1), (2, True, 0, 0, 0, 0), (3, False, 0, 1, 0, 1), (4, True, 1, 1, 1, 1), (9, False, 0, 1, 0, 1)]
+
+
+def test_replaced_folders_go_and_others_stay(spark):
+    root = scratch_path(spark, "tidy")
+    first, second = TableStore(spark, root), TableStore(spark, root)
+    first.store("t", spark.range(3))
+    for n in (4, 5):
+        second.store("t", spark.range(n))
+    assert len(second.unused()) == 2 and second.unused(older_than=3600) == []
+    gone = second.tidy()
+    assert len(gone) == 1 and len(second.unused()) == 1  # the first store's folder is not its own
+    assert second.load("t", "id BIGINT").count() == 5 and first.tidy() and second.unused() == []
+
+
+def test_clustered_facts_are_skipped_by_city_and_day(spark, root):
+    wh = seeded_warehouse(spark, f"{root}/sf0.01", with_fact=True)
+    before = sorted(map(repr, wh.read("temperature").collect()))
+
+    def files_with(column, value):
+        """Files whose range of ``column`` includes the value, and all files."""
+        spans = wh.read("temperature").groupBy(F.input_file_name()).agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        return spans.where(f"{value} BETWEEN low AND high").count(), spans.count()
+
+    wh._write_fact(wh.read("temperature"), keep=False)
+    assert files_with("city_id", 60)[0] == files_with("city_id", 60)[1]
+    wh.cluster_fact(rows_per_file=50)
+    assert sorted(map(repr, wh.read("temperature").collect())) == before
+    for column, value in (("city_id", 60), ("date_id", 9000)):
+        hit, files = files_with(column, value)
+        assert hit < files / 2
