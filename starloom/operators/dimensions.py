@@ -12,6 +12,7 @@ from starloom.functions.dates import CALENDAR_END, CALENDAR_START, is_weekend, w
 from starloom.operators.cleaning import first_per_key
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.keys import max_key, new_members, number_rows
+from starloom.session import checkpointed
 
 
 def dim_date(spark: SparkSession, start: _dt.date = CALENDAR_START, end: _dt.date = CALENDAR_END,
@@ -90,9 +91,9 @@ def dimension_firsts(stage: DataFrame) -> DataFrame:
         "'conditions', conditions, description) AS (dim, name, attr)")
     rows = rows.filter(F.col("name").isNotNull() & ((F.col("dim") != "city") | F.col("attr").isNotNull()))
     # The lowest id per name is a hash aggregate on fixed-width values; the
-    # attribute is then fetched by joining the few (dim, name, id) winners
-    # back, instead of carrying strings through a sort-based aggregate.
-    lowest = rows.groupBy("dim", "name").agg(F.min("id").alias("id"))
+    # attribute is then fetched by sending the few (dim, name, id) winners to
+    # the rows, instead of carrying strings through a shuffle of the stage.
+    lowest = bounded_broadcast(checkpointed(rows.groupBy("dim", "name").agg(F.min("id").alias("id"))))
     return rows.join(lowest, ["dim", "name", "id"], "left_semi").dropDuplicates(["dim", "name"]).drop("id")
 
 

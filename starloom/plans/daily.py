@@ -36,10 +36,7 @@ def stage_replies(responses: DataFrame, warehouse: Warehouse, load_time) -> bool
     accepted = classified.filter(F.col("reason").isNull())
     rejects = classified.filter(F.col("reason").isNotNull())
     batch = stage_batch(flatten_days(accepted), load_time)
-    run = str(load_time)
-    (rejects.select("response_id", "city", "status", "reason", F.lit(run).alias("batch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-     .parquet(warehouse.path("reply_rejects")))
+    warehouse.quarantine(rejects, load_time)
     classified.unpersist()
     if batch.isEmpty():
         return False

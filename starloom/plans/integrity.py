@@ -110,15 +110,18 @@ def stage_grain_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """City-days held by two or more distinct stage ids among usable rows.
 
     Every aggregate here ignores copies of one id, so no deduplication
-    shuffle is needed; NaN counts as one temperature value.
+    shuffle is needed; NaN counts as one temperature value.  A city-day has a
+    handful of revisions, whose set each task gathers before the one shuffle.
     """
     s = SourceTables(spark, folder).observations
     usable = s.filter(F.col("city").isNotNull() & F.col("date").isNotNull()
                       & F.col("temp").isNotNull() & F.col("conditions").isNotNull())
     return (usable.groupBy("city", "date")
-            .agg(F.count_distinct("id").alias("ids"), F.count_distinct("temp").alias("temps"),
+            .agg(F.collect_set(F.struct("id", (F.col("temp") + 0.0).alias("temp"))).alias("seen"),
                  F.min("id").alias("min_id"), F.max("id").alias("max_id"))
-            .filter("ids >= 2"))
+            .filter("min_id < max_id")
+            .select("city", "date", F.size(F.array_distinct("seen.id")).cast("bigint").alias("ids"),
+                    F.size(F.array_distinct("seen.temp")).cast("bigint").alias("temps"), "min_id", "max_id"))
 
 
 STAGE_GRAIN_DUPLICATES_SQL = """

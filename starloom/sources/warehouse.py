@@ -8,6 +8,7 @@ touches.  All writes of a load take effect together (see ``snapshots``).
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ WAREHOUSE_SCHEMAS = {
 }
 FACT_TABLE = "temperature"
 FACT_PARTITION = "month"
+# INT columns by which tables are partitioned.
+PARTITIONS = {FACT_TABLE: FACT_PARTITION, "reply_rejects": "minute"}
 # Emptying order of a reset: the fact first, then the dimensions it references.
 RESET_ORDER = ("temperature", "conditions", "city", "country", "date")
 
@@ -46,19 +49,14 @@ def fact_month(date_id_col="date_id"):
 class Warehouse(TableStore):
     """A warehouse stored as Parquet folders under ``root``."""
 
-    def path(self, table: str) -> str:
-        """The folder of a log that jobs write beside the tables."""
-        return f"{self.root}/{table}"
-
     def columns(self, table: str) -> list[str]:
         return [c.strip().split(" ")[0] for c in WAREHOUSE_SCHEMAS[table].split(",")]
 
     def read(self, table: str, with_partition: bool = False) -> DataFrame:
         """The table's rows; a table that was never written raises FileNotFoundError."""
-        if table != FACT_TABLE:
-            return self.load(table, WAREHOUSE_SCHEMAS[table])
-        fact = self.load(table, WAREHOUSE_SCHEMAS[table], FACT_PARTITION)
-        return fact if with_partition else fact.drop(FACT_PARTITION)
+        part = PARTITIONS.get(table)
+        rows = self.load(table, WAREHOUSE_SCHEMAS[table], part)
+        return rows if with_partition or not part else rows.drop(part)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         if table == FACT_TABLE:
@@ -70,6 +68,12 @@ class Warehouse(TableStore):
         """Add rows to a table other than the fact."""
         self.add(table, df.select(*self.columns(table)), WAREHOUSE_SCHEMAS[table])
 
+    def quarantine(self, rejects: DataFrame, load_time: _dt.datetime) -> None:
+        """Keep a run's rejected replies, in place of those that an earlier attempt at the run left."""
+        minute = int((load_time - _dt.datetime(1970, 1, 1)).total_seconds() // 60)
+        rows = rejects.withColumn("batch", F.lit(str(load_time))).select(*self.columns("reply_rejects"))
+        self.store("reply_rejects", rows.withColumn("minute", F.lit(minute)), "minute", keep=True, gone=[minute])
+
     def overwrite_fact_months(self, df: DataFrame, months: Iterable[int] = ()) -> None:
         """Replace only the fact months present in ``df``; those of ``months`` that it has no rows of become empty."""
         with self.changes():

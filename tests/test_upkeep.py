@@ -149,3 +149,11 @@ def test_clustered_facts_are_skipped_by_city_and_day(spark, root):
     for column, value in (("city_id", 60), ("date_id", 9000)):
         hit, files = files_with(column, value)
         assert hit < files / 2
+
+
+def test_a_rerun_replaces_its_rejects(spark):
+    wh = Warehouse(spark, scratch_path(spark, "rejects"))
+    good, bad = reply(1, "Recife", [{"datetime": "2025-06-01", "temp": 20, "conditions": "Rain"}]), reply(2, "Natal", [], status=500)
+    for rows, time in (([good, bad], LOAD), ([good, bad], LOAD + dt.timedelta(days=1)), ([good], LOAD)):
+        run_daily(spark.createDataFrame(rows, RESPONSES_SCHEMA), wh, time)
+    assert [(r["response_id"], r["reason"], r["batch"]) for r in wh.read("reply_rejects").collect()] == [(2, "http_status", "2026-01-02 00:00:00")]
