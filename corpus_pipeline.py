@@ -8,7 +8,7 @@ by the next one, so that a lost executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import queries
@@ -21,8 +21,13 @@ from starloom.session import checkpointed, scratch_path
 
 
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:
-    """The ``used`` columns, and all of them in one column ``row``, so that no operator meets the name of another."""
-    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    """Text and the ``used`` columns, and all columns but text in one, ``row``, so that no operator meets the name of another."""
+    return docs.select("text", *used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+
+
+def restored(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns as they were before ``set_aside``, but for the ``changed`` ones."""
+    return rows.select(*[(changed[c] if c in changed else F.col("text" if c == "text" else f"row.`{c}`")).alias(c) for c in columns])
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +39,8 @@ def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = train_languages(docs)
     if model is None:
         return docs
-    found = identify_languages(set_aside(docs, "text"), model)
-    lang = F.coalesce("row.lang", "lang_pred")
-    return found.select(*[lang.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+    found = identify_languages(set_aside(docs), model)
+    return restored(found, docs.columns, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,19 +52,19 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     path = scratch_path(spark, "numbered-documents")
     set_aside(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle=3, max_bits=3)
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), shingle=3, max_bits=3)
     members = checkpointed(groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first")
     kept = members.groupBy("component_id").agg(first).select("first.number")
     repeats = checkpointed(members.select("number").join(kept, "number", "left_anti"))
-    return rows.join(bounded_broadcast(repeats), "number", "left_anti").select("row.*")
+    return restored(rows.join(bounded_broadcast(repeats), "number", "left_anti"), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the tokens, in the target proportions of domains, languages and sources."""
-    mixed = mix_sources(queries.with_mixture_tree(set_aside(docs, "doc_id", "text", "lang", "source")), queries.MIXTURE_LEVELS, queries.mixture_weights(spark),
+    mixed = mix_sources(queries.with_mixture_tree(set_aside(docs, "doc_id", "lang", "source")), queries.MIXTURE_LEVELS, queries.mixture_weights(spark),
                         fraction=0.8, max_epochs=1, seed=20)
-    return mixed.where("copies > 0").select("row.*")
+    return restored(mixed.where("copies > 0"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
