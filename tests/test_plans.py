@@ -4,10 +4,8 @@ scans, pushed filters, and merges that read only the months they touch."""
 import contextlib
 import io
 
-from pyspark.sql import functions as F
-
-from starloom.plans import dashboard, stage_audit
-from starloom.plans.loads import seeded_warehouse
+from starloom.plans import dashboard, loads, stage_audit
+from starloom.sources.tables import SourceTables
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -38,8 +36,11 @@ def test_stage_aggregates_reduce_before_shuffle(spark, root):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_merge_reads_only_touched_months(spark, root):
-    wh = seeded_warehouse(spark, f"{root}/sf0.001", with_fact=True)
-    touched = wh.read("temperature", with_partition=True).filter(F.col("month").isin([202301, 202302]))
-    plan = plan_of(touched)
-    assert "PartitionFilters: [month" in plan and "IN (202301,202302)" in plan
+def test_merge_reads_only_touched_months(spark, root, monkeypatch):
+    wh = loads.seeded_warehouse(spark, f"{root}/sf0.001", with_fact=True)
+    seen, plain = [], loads.upsert_fact
+    monkeypatch.setattr(loads, "upsert_fact", lambda existing, *rest: seen.append(plan_of(existing)) or plain(existing, *rest))
+    batch = SourceTables(spark, f"{root}/sf0.001").observations.filter("date BETWEEN DATE'2023-01-05' AND DATE'2023-02-10'")
+    loads.merge_batch(batch, wh, loads.RUN_LOAD_TIME)
+    assert "PartitionFilters: [month" in seen[0]
+    assert "IN (202301,202302)" in seen[0] or "IN (202302,202301)" in seen[0]
