@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from starloom.session import checkpointed, scratch_path
 
 #: Words in the texts of one shard, more or less, and bytes of a text that are split at a time.
 _SHARD_WORDS, _SPLIT_BYTES = 1_000_000, 4 << 20
-#: Frequent words, and pairs of them, that are sent to every task; beyond that each shard's are joined to it.
+#: Frequent words, and phrases of each length, that are sent to every task; beyond that each shard's are joined to it.
 _SENT = 400_000
 #: A-Z become small, and each mark that ends a piece becomes a full stop.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -78,11 +77,37 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]])
 
 
+class KnownPhrases:
+    """Phrases of one length, each a first word and the ``rest``, which is a phrase itself; all three are ids.
+
+    ``of`` keeps those whose parts a shard has; a phrase's number is its place among these.
+    """
+
+    def __init__(self, first: np.ndarray, rest: np.ndarray, ids: np.ndarray):
+        self.first, self.rest, self.ids = first, rest, ids
+
+    def of(self, words: np.ndarray, shorter: np.ndarray) -> KnownPhrases:
+        here = np.isin(self.first, words) & np.isin(self.rest, shorter)
+        ids, order = np.unique(self.ids[here], return_index=True)
+        found = KnownPhrases(np.searchsorted(words, self.first[here][order]), np.searchsorted(shorter, self.rest[here][order]), ids)
+        found.keys = found.first * len(shorter) + found.rest
+        found.order, found.shorter = np.argsort(found.keys), len(shorter)
+        return found
+
+    def numbers(self, first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """The number of each phrase, -1 where it isn't known."""
+        if not len(self.ids):
+            return np.full(len(first), -1)
+        keys = first * self.shorter + rest
+        found = self.order[np.minimum(np.searchsorted(self.keys, keys, sorter=self.order), len(self.ids) - 1)]
+        return np.where(self.keys[found] == keys, found, -1)
+
+
 class PhraseIndex:
     """An FM-index over word numbers, sorted deep enough for phrases of ``depth`` words; 0 ends a piece.
 
     Row r stands for one place of the stream; rows are sorted by the words that begin there, and ``before[r]`` is the word in
-    front of them.  The rows of a phrase are an interval.  ``extend`` puts every possible word in front of every phrase at once.
+    front of them.  The rows of a phrase are an interval.
     """
 
     def __init__(self, before: np.ndarray):
@@ -96,34 +121,35 @@ class PhraseIndex:
             places = places[np.argsort(stream[places], kind="stable")]
         return cls(stream[places - 1])
 
-    def phrases(self, longest: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(words, count) of all phrases of 2 words, then of 3, and so on; one row of ``words`` per phrase.
+    def longer(self, words: np.ndarray, known: list[KnownPhrases]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first word, rest, count) of all phrases one word longer than the last ``known`` ones, which begin with 2 words.
 
-        A phrase is followed further only while its interval was reached by a left extension of a phrase that goes on, and lies within
-        one that does, whose right extension it is.  With ``frequent``, pairs of words outside it end there.
+        ``words`` are the ids of the word numbers from 1, in rising order.  Every word is put in front of every phrase at
+        once.  A phrase is followed only while its interval was reached by a left extension of a known phrase, and lies
+        within that of a known one, whose right extension it is.
         """
         step = np.argsort(self.before, kind="stable").astype(np.int32)  # from each row, sorted by one more word in front, to the one without it
-        front = self.before[step]
+        front = self.before[step].astype(np.int64) - 1
         starts = new_word = _changes(front)
-        inside = np.cumsum(starts, dtype=np.int32) - 1  # the interval each row lies in
-        words = front[starts][:, None]
-        alive = words[:, 0] > 0
-        for length in range(2, longest + 1):
+        number, ids = front[starts], words
+        for phrases in [*known, None]:
+            inside = np.cumsum(starts, dtype=np.int32) - 1  # the interval each row lies in
             end = inside[step]  # the phrase that is extended to the left
             starts = new_word | _changes(end)
             first = np.flatnonzero(starts)
-            going_on = alive[end[first]] & alive[inside[first]]
-            words = np.column_stack([front[first], words[end[first]]])
-            if length == 2 and frequent is not None:
-                a, b = words.astype(np.int64).T
-                going_on &= np.isin(a << 32 | b, frequent[0].astype(np.int64) << 32 | frequent[1])
-            counts = np.diff(first, append=len(front))
-            yield words[going_on], counts[going_on]
-            inside, alive = np.cumsum(starts, dtype=np.int32) - 1, going_on
-
-
-def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, n: all its words) and (lang, words: array of numbers, phrase: array of words, n) of every phrase seen ``least`` times."""
+            rest = number[end[first]]
+            going_on = (rest >= 0) & (number[inside[first]] >= 0)
+            if phrases is None:
+                counts = np.diff(first, append=len(front))
+                return words[front[first[going_on]]], ids[rest[going_on]], counts[going_on]
+            phrases = phrases.of(words, ids)
+            number = np.full(len(first), -1)
+            number[going_on] = phrases.numbers(front[first[going_on]], rest[going_on])
+            ids = phrases.ids
+
+
+def index_shards(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(lang, n: all its words), (id, lang, word, n) of the words seen ``least`` times, and (shard, before, ids): an index over these."""
     shards = write_shards(docs)
     numbered = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "seen"))
     numbered = numbered.select("shard", "lang", "place", F.col("seen.words").alias("word"), F.col("seen.counts").alias("n"))
@@ -168,43 +194,55 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
     path = scratch_path(docs.sparkSession, "phrase-index")
     shards.select("shard", "stream", *given).mapInArrow(index, "shard long, before binary, ids array<long>").write.option(
         "compression", "zstd").parquet(path)
-    indexes = docs.sparkSession.read.parquet(path)
+    return totals, words, docs.sparkSession.read.parquet(path)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, before, ids in zip(*batch.columns):
-                ids = np.array(ids.values)
-                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).phrases(2):
-                    a, b = ids[found.T - 1]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard.as_py())), pa.array(a), pa.array(b), pa.array(n)], ["shard", "a", "b", "n"])
-
-    path = scratch_path(docs.sparkSession, "word-pairs")
-    indexes.mapInArrow(pairs, "shard long, a long, b long, n long").write.option("compression", "zstd").parquet(path)
-    in_shards = docs.sparkSession.read.parquet(path)
-    frequent = checkpointed(in_shards.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    if few := frequent.count() <= _SENT:
-        sent_pairs = frequent.select("a", "b").toPandas().to_numpy(np.int64).T
-        pairs_sent, going_on = docs.sparkSession.sparkContext.broadcast(sent_pairs), indexes.select("before", "ids")
-    else:
-        going_on = indexes.join(in_shards.join(frequent.select("a", "b"), ["a", "b"]).groupBy("shard").agg(
-            F.collect_list(F.struct("a", "b")).alias("pairs")), "shard").select("before", "ids", "pairs.a", "pairs.b")
 
-    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
+    """(lang, n: all its words) and (lang, words: array of numbers, phrase: array of words, n) of every phrase seen ``least`` times.
+
+    Phrases grow by a word a round.  A round counts those whose first and last words but one are frequent over all shards.
+    """
+    totals, words, indexes = index_shards(docs, least, longest)
+    shorter = words.select("id", "lang", F.array("id").alias("words"), F.array(F.col("word").cast("string")).alias("phrase"), "n")
+    first = shorter.select(F.col("id").alias("first"), F.col("words").alias("first_words"), F.col("phrase").alias("first_phrase"))
+    found, sent, listed = shorter, {}, None
+    for length in range(2, longest + 1):
+        in_shards = _longer_phrases(indexes, length, dict(sent), listed)
+        frequent = checkpointed(in_shards.groupBy("first", "rest").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                                .withColumn("id", F.monotonically_increasing_id()))
+        if (many := frequent.count()) == 0:
+            break
+        shorter = checkpointed(frequent.join(shorter.select(F.col("id").alias("rest"), "lang", "words", "phrase"), "rest").join(first, "first")
+                               .select("id", "lang", F.concat("first_words", "words").alias("words"), F.concat("first_phrase", "phrase").alias("phrase"), "n"))
+        found = found.unionByName(shorter)
+        if length == longest:
+            break
+        if many <= _SENT:
+            table = frequent.select("first", "rest", "id").toPandas().to_numpy(np.int64).T
+            sent[length] = docs.sparkSession.sparkContext.broadcast(table)
+        else:
+            own = in_shards.join(frequent.drop("n"), ["first", "rest"]).select("shard", F.lit(length).alias("length"), "first", "rest", "id")
+            own = checkpointed(own)
+            listed = own if listed is None else listed.unionByName(own)
+    return totals, found.drop("id")
+
+
+def _longer_phrases(indexes: DataFrame, length: int, sent: dict, listed: DataFrame | None) -> DataFrame:
+    """(shard, first, rest, n) of each shard's phrases of ``length`` words; the shorter ones are ``sent``, or ``listed`` by shard."""
+    if listed is not None:
+        lists = listed.groupBy("shard").agg(F.collect_list(F.struct("length", "first", "rest", "id")).alias("known"))
+        indexes = indexes.join(lists, "shard").select("shard", "before", "ids", "known.length", "known.first", "known.rest", "known.id")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for before, ids, *known in zip(*batch.columns):
-                ids = np.array(ids.values)
-                both = pairs_sent.value if few else np.array([k.values for k in known])
-                both = both[:, np.isin(both, ids).all(0)]
-                for found, n in PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).phrases(longest, tuple(np.searchsorted(ids, both) + 1)):
-                    if len(n) and found.shape[1] > 2:
-                        lists = pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * found.shape[1], pa.array(ids[found - 1].ravel()))
-                        yield pa.RecordBatch.from_arrays([lists, pa.array(n)], ["words", "n"])
-
-    rest = going_on.mapInArrow(longer, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    phrases = checkpointed(words.select(F.array("id").alias("words"), "n").unionByName(frequent.select(F.array("a", "b").alias("words"), "n")).unionByName(rest))
-    spelled = (phrases.select("words", F.posexplode("words").alias("place", "id")).join(words.select("id", "lang", "word"), "id")
-               .groupBy("words").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", F.col("word").cast("string").alias("word")))).alias("phrase")))
-    return totals, phrases.join(spelled, "words").select("lang", "words", F.col("phrase.word").alias("phrase"), "n")
+            for shard, before, ids, *known in zip(*batch.columns):
+                lengths, *own = [np.array(k.values) for k in known] or [None]
+                tables = [KnownPhrases(*(sent[k].value if k in sent else [c[lengths == k] for c in own])) for k in range(2, length)]
+                first, rest, n = PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).longer(np.array(ids.values), tables)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard.as_py())), pa.array(first), pa.array(rest), pa.array(n)],
+                                                 ["shard", "first", "rest", "n"])
+
+    return indexes.mapInArrow(count, "shard long, first long, rest long, n long")
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
@@ -218,7 +256,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5) -> Da
     phrase of at most ``longest`` words is left out.
 
     Each shard of texts has an FM-index over the numbers of its frequent words.  Pairs of words are counted in it and
-    summed over all shards; only frequent pairs are then extended, as a phrase is never more frequent than its parts.
+    summed over all shards.  Only frequent ones are extended to three words, and so on, as a phrase is never more frequent than its parts.
     """
     totals, phrases = count_phrases(docs, least, longest)
     phrases = checkpointed(phrases)
