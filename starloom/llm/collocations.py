@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import in_small_batches
+from starloom.llm.ordering import running_totals
 from starloom.operators.joins import bounded_broadcast
 from starloom.session import checkpointed, scratch_path
 
@@ -43,27 +44,27 @@ def write_shards(docs: DataFrame) -> DataFrame:
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        made, held, size = TaskContext.get().partitionId() << 32, {}, 0
+        made, held = TaskContext.get().partitionId() << 32, {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 numbers, streams = held.setdefault(lang, (_Numbers({b".": 0}), []))
                 for words in _split(text.as_py() or ""):
-                    streams.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
-                    streams.append(np.zeros(1, np.uint32))
-                    size += len(words)
-            if size > _SHARD_WORDS:
-                yield from flush(held, made)
-                made, held, size = made + len(held), {}, 0
-        yield from flush(held, made)
-
-    def flush(held: dict, made: int) -> Iterator[pa.RecordBatch]:
-        for shard, (lang, (numbers, streams)) in enumerate(held.items(), made):
-            if len(numbers) > 1:
-                stream = np.concatenate(streams)
-                counts = np.bincount(stream, minlength=len(numbers))
-                columns = [pa.array([shard], pa.int64()), pa.array([lang]), pa.array([stream.tobytes()], pa.binary()),
-                           pa.array([list(numbers)[1:]], pa.list_(pa.binary())), pa.array([counts[1:]], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "stream", "words", "counts"])
+                    streams.append(np.fromiter(map(numbers.__getitem__, [*words, b"."]), np.uint32, len(words) + 1))
+            sizes = {lang: sum(map(len, streams)) for lang, (_, streams) in held.items()}
+            for lang, size in sizes.items():
+                if size > _SHARD_WORDS or sum(sizes.values()) > 4 * _SHARD_WORDS:
+                    yield from flush(made, lang, *held.pop(lang))
+                    made += 1
+        for shard, lang in enumerate(held, made):
+            yield from flush(shard, lang, *held[lang])
+
+    def flush(shard: int, lang: str, numbers: _Numbers, streams: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if len(numbers) > 1:
+            stream = np.concatenate(streams)
+            counts = np.bincount(stream, minlength=len(numbers))
+            columns = [pa.array([shard], pa.int64()), pa.array([lang]), pa.array([stream.tobytes()], pa.binary()),
+                       pa.array([list(numbers)[1:]], pa.list_(pa.binary())), pa.array([counts[1:]], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "stream", "words", "counts"])
 
     texts = in_small_batches(docs).select(F.coalesce("lang", F.lit("und")), F.col("text").cast("string"))
     path = scratch_path(docs.sparkSession, "word-numbers")
@@ -154,8 +155,10 @@ def index_shards(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
     numbered = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "seen"))
     numbered = numbered.select("shard", "lang", "place", F.col("seen.words").alias("word"), F.col("seen.counts").alias("n"))
     totals = shards.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
-    words = checkpointed(numbered.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                         .withColumn("id", F.monotonically_increasing_id() + 1))
+    frequent = numbered.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # common words get small ids, which leaves little to shuffle of the many pairs
+    words = checkpointed(running_totals(checkpointed(frequent.select("*", (-F.col("n")).alias("order"), F.lit(1).cast("long").alias("one"))),
+                                        ["order", "lang", "word"], {"id": "one"}).select("lang", "word", "n", (F.col("id") + 1).alias("id")))
     shared, given = None, ["lang", "words"]
     if words.count() <= _SENT:
         sent: dict[str, dict[bytes, int]] = {}
