@@ -1,5 +1,6 @@
 """Jobs over older data: loading a historical JSON-lines export into the
-stage, and proving that staged rows are what archived replies delivered."""
+stage, proving that staged rows are what archived replies delivered, and
+building one warehouse from all history at hand."""
 
 from __future__ import annotations
 
@@ -7,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import ntz_literal
-from starloom.plans.loads import RUN_LOAD_TIME
+from starloom.operators.joins import bounded_broadcast
+from starloom.operators.stage import STAGE_COLUMNS, latest_per_grain, usable
+from starloom.plans.loads import RUN_LOAD_TIME, fact_with_names, full_reload
 from starloom.session import checkpointed, scratch_path
-from starloom.sources.replies import DEFAULT_COUNTRY, classify_replies, flatten_days, json_date, json_number, json_object
+from starloom.sources.replies import DEFAULT_COUNTRY, classify_replies, flatten_days, json_date, json_number, json_object, stage_batch
 from starloom.sources.tables import read_source
 from starloom.sources.warehouse import Warehouse
 
@@ -96,6 +99,58 @@ def stage_reply_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(read_source(spark, folder, "reply_archive"), read_source(spark, folder, "reply_stage"))
 
 
+def rebuild_from_history(sources: dict[str, DataFrame], warehouse: Warehouse, load_time) -> dict[str, tuple[int, int]]:
+    """Stage rows of several sources one after the other and reload the warehouse from them all.
+
+    ``sources`` maps a name to stage rows whose ids give their order within the
+    source; a later source counts as newer.  Ids are shifted so that sources follow
+    each other, and the highest id wins a city and day as in any other load.  Stage,
+    dimensions and fact change together after the checks, so a stopped rebuild
+    leaves the old tables and can simply run again.  Returns each source's first and
+    last id in the stage; a source without rows has none.
+    """
+    staged, ranges, last = warehouse.empty("stage"), {}, 0
+    for name, rows in sources.items():
+        low, high = rows.agg(F.min("id"), F.max("id")).first()
+        if low is None:
+            continue
+        staged = staged.unionByName(rows.select(*STAGE_COLUMNS).withColumn("id", F.col("id") - low + last + 1))
+        ranges[name] = (last + 1, high - low + last + 1)
+        last = ranges[name][1]
+    with warehouse.changes():
+        warehouse.overwrite("stage", staged)
+        full_reload(warehouse.read("stage"), warehouse, load_time)
+    return ranges
+
+
+def full_history_rebuild(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One warehouse from the old export, the archived replies and the current stage, newest last.
+
+    Lines and replies that can't be staged are kept with their reason.  Returns every fact with its names and the
+    table that its value came from.
+    """
+    wh = Warehouse(spark, root or scratch_path(spark, "history"))
+    lines = checkpointed(read_lines(read_source(spark, folder, "history_lines"), RUN_LOAD_TIME))
+    replies = classify_replies(read_source(spark, folder, "reply_archive")).persist()
+    with wh.changes():
+        wh.create()
+        wh.overwrite("line_rejects", lines.filter("reason IS NOT NULL"))
+        wh.quarantine(replies.filter("reason IS NOT NULL"), RUN_LOAD_TIME)
+        ranges = rebuild_from_history({
+            "history_lines": lines.filter("reason IS NULL").withColumnRenamed("line_no", "id"),
+            "reply_archive": checkpointed(stage_batch(flatten_days(replies.filter("reason IS NULL")), RUN_LOAD_TIME)),
+            "observations": read_source(spark, folder, "observations")}, wh, RUN_LOAD_TIME)
+    replies.unpersist()
+    source = F.lit(None).cast("string")
+    for name, (first, last) in ranges.items():
+        source = F.when(F.col("id").between(first, last), name).otherwise(source)
+    origin = latest_per_grain(wh.read("stage").filter(usable()), ("id", "city", "date")).select(
+        F.col("city").alias("city_name"), F.col("date").alias("full_date"), source.alias("source"))
+    countries = wh.read("city").join(wh.read("country"), "country_id").select("city_id", "country_name")
+    return (fact_with_names(wh).join(bounded_broadcast(countries), "city_id").join(origin, ["city_name", "full_date"])
+            .select("full_date", "city_name", "country_name", "condition_name", "temp", "source"))
+
+
 # Reference SQL ---------------------------------------------------------------
 
 _NUMBER = "'-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?'"
@@ -159,3 +214,23 @@ SELECT i.response_id, i.response_id IN (SELECT response_id FROM a) AS accepted,
        count(p.staged) AS staged_rows, count(*) FILTER (WHERE p.day IS NOT NULL AND p.staged IS NULL) AS missing,
        count(*) FILTER (WHERE p.staged IS NOT NULL AND p.day IS NULL) AS surplus
 FROM ids i LEFT JOIN pairs p ON p.response_id = i.response_id GROUP BY i.response_id"""
+
+FULL_HISTORY_REBUILD_SQL = f"""
+WITH b AS (SELECT response_id, city, CAST(body AS JSON) AS body FROM reply_archive
+           WHERE status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'),
+l AS (SELECT response_id, city, CAST(json_extract(body, '$.days') AS JSON[]) AS days FROM b WHERE json_type(body, '$.days') = 'ARRAY'),
+e AS (SELECT response_id, city, unnest(days) AS j, unnest(range(len(days))) AS place FROM l),
+d AS (SELECT response_id, place, city, {_day('datetime')} AS date, {_number('temp')} AS temp, {_string('conditions')} AS conditions FROM e),
+a AS (SELECT 1 AS part, line_no AS id, 0 AS place, city, country, date, temp, conditions, 'history_lines' AS source
+      FROM ({HISTORY_STAGE_LOAD_SQL}) WHERE reason IS NULL
+      UNION ALL
+      SELECT 2, response_id, place, city, 'Brazil', date, temp, conditions, 'reply_archive' FROM d
+      WHERE response_id NOT IN (SELECT response_id FROM d WHERE date IS NULL)
+      UNION ALL
+      SELECT 3, id, 0, city, country, date, temp, conditions, 'observations' FROM observations),
+c AS (SELECT city, country FROM a WHERE city IS NOT NULL AND country IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY city ORDER BY part, id, place) = 1)
+SELECT a.date AS full_date, a.city AS city_name, c.country AS country_name, a.conditions AS condition_name, a.temp, a.source
+FROM a JOIN c ON c.city = a.city
+WHERE a.temp IS NOT NULL AND a.conditions IS NOT NULL AND a.date BETWEEN DATE '2000-01-01' AND DATE '2099-01-01'
+QUALIFY row_number() OVER (PARTITION BY a.city, a.date ORDER BY a.part DESC, a.id DESC, a.place DESC) = 1"""

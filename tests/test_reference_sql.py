@@ -28,6 +28,7 @@ JOBS = [
     (series, "rolling_city_means"), (series, "daily_means_as_of"), (series, "retired_city_report"),
     (upkeep, "run_withdrawal"), (upkeep, "city_day_history"), (upkeep, "stage_name_cleanup"),
     (upkeep, "missing_day_requests"), (archive, "history_stage_load"), (archive, "stage_reply_reconciliation"),
+    (archive, "full_history_rebuild"),
     (streaming_jobs, "streaming_response_ingest"), (streaming_jobs, "streaming_reject_counts"),
     (streaming_jobs, "streaming_fact_upsert"), (streaming_jobs, "streaming_daily_means"),
     (streaming_jobs, "streaming_dimension_growth"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.stats import exact_mean
+from starloom.plans.archive import rebuild_from_history
 from starloom.plans.daily import run_daily
 from starloom.plans.loads import merge_batch, seeded_warehouse
 from starloom.session import scratch_path
@@ -52,6 +53,24 @@ def test_merge_stopped_during_a_write(spark, root, monkeypatch, write):
     assert content(wh) == content(undisturbed)
 
 
+def test_history_rebuild_stopped_during_a_write(spark, monkeypatch):
+    day = dt.date(2024, 5, 1)
+    older = [(7, "Natal", None, day, 20.0, "Rain", "Rain", LOAD), (9, "Natal", "Brazil", day, 21.0, "Rain", "Rain", LOAD)]
+    newer = [(-3, "Natal", "Chile", day, None, "Clear", "Clear", LOAD), (-5, "Natal", "Chile", dt.date(2024, 5, 2), 25.0, "Clear", None, LOAD)]
+    sources = {name: spark.createDataFrame(rows, STAGE_SCHEMA) for name, rows in (("older", older), ("none", []), ("newer", newer))}
+    wh = Warehouse(spark, scratch_path(spark, "rebuild"))
+    wh.create()
+    before = content(wh)
+    with monkeypatch.context() as patch:
+        stop_at(patch, 4)
+        with pytest.raises(OSError):
+            rebuild_from_history(sources, wh, LOAD)
+    assert content(Warehouse(spark, wh.root)) == before
+    assert rebuild_from_history(sources, wh, LOAD) == {"older": (1, 3), "newer": (4, 6)}
+    assert [r["temp"] for r in wh.read("temperature").orderBy("date_id").collect()] == [21.0, 25.0]
+    assert [tuple(r) for r in wh.read("city").collect()] == [(1, "Natal", 1)]
+
+
 def test_first_merge_creates_all_tables_and_a_failed_stage_write_keeps_the_old_one(spark, root, monkeypatch):
     replies = read_source(spark, f"{root}/sf0.001", "weather_responses")
     wh = Warehouse(spark, scratch_path(spark, "first-merge"))
