@@ -1,6 +1,6 @@
 """Reports that follow temperatures over time: smoothed city curves, the daily
-series as it stood at earlier loads, summaries saved for later filtering, and
-the report of cities that are no longer requested."""
+series as it stood at earlier loads, forecasts, summaries saved for later
+filtering, and the report of cities that are no longer requested."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from starloom.functions.dates import full_date_of, ntz_literal
 from starloom.functions.stats import DISTINCT_SKETCH_LG_K, exact_mean, mean_parts, mean_sql, saved_mean, sum_parts
 from starloom.functions.text import format_metric
 from starloom.operators import report as rep
+from starloom.operators.forecast import forecast_days
 from starloom.operators.stage import usable
 from starloom.plans.dashboard import REPORT_ROWS_SQL, load_report_frame, select_facets
 from starloom.session import scratch_path
@@ -96,6 +97,11 @@ w AS (SELECT o.* FROM o JOIN c USING (as_of, city)
 SELECT as_of, date AS full_date, CAST(count(*) AS BIGINT) AS cities, {mean_sql("temp")} AS avg_temp FROM w GROUP BY 1, 2"""
 
 
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every city's expected temperature for each day of the last quarter of 2025, from facts before it."""
+    return forecast_days(load_report_frame(spark, folder), _dt.date(2025, 10, 1), _dt.date(2025, 12, 31))
+
+
 SUMMARY_FACETS = ("condition_name", "country_name", "temp_range")
 
 
