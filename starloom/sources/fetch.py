@@ -24,6 +24,8 @@ from starloom.functions.text import encode_path_segment
 # Request options: metric units, one record per day, JSON replies.
 REQUEST_QUERY = "unitGroup=metric&include=days&contentType=json"
 LOOKBACK_DAYS = 4
+# No fetch sends so many requests in a millisecond, so the ids of two fetches never meet.
+IDS_PER_MILLISECOND = 1 << 21
 FETCH_SCHEMA = ("city STRING, window_start DATE, window_end DATE, status INT, body STRING, "
                 "fetched_at TIMESTAMP_NTZ")
 
@@ -99,10 +101,14 @@ def _sender(transport):
 def fetch_responses(plan: DataFrame, transport, target: str, parallelism: int | None = None) -> DataFrame:
     """Send every planned request in parallel, save (city, window, status, body) once, read it back.
 
-    ``parallelism`` bounds the concurrent requests (one task per slice).
+    ``parallelism`` bounds the concurrent requests (one task per slice).  Each reply's
+    ``response_id`` goes on from the time at which the fetch began, so replies of later
+    fetches have higher ids, and several saved fetches can be staged together.
     """
     n = parallelism or plan.sparkSession.sparkContext.defaultParallelism
+    first_id = time.time_ns() // 1_000_000 * IDS_PER_MILLISECOND
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # of the row in its partition
     replies = (plan.repartition(n).mapInPandas(_sender(transport), FETCH_SCHEMA)
-               .withColumn("response_id", F.monotonically_increasing_id()))
+               .withColumn("response_id", F.lit(first_id) + place * n + F.spark_partition_id()))
     replies.write.mode("overwrite").parquet(target)
     return plan.sparkSession.read.parquet(target)

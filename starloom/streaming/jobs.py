@@ -9,6 +9,7 @@ and a (spark, folder) job that streams a data folder's table to completion
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,8 @@ REJECTED_SCHEMA = "response_id BIGINT, city STRING, status INT, reason STRING, b
 LATEST_SCHEMA = "city STRING, date DATE, temp DOUBLE, conditions STRING, id BIGINT"
 CITY_STATE_SCHEMA = ("city STRING, first_seen TIMESTAMP_NTZ, country_row BIGINT, country STRING, "
                      "countries ARRAY<STRING>")
-DAILY_SUMS_SCHEMA = f"date_id INT, cities BIGINT, small DECIMAL(38,{MEAN_SCALE}), large DOUBLE, valued BIGINT"
+DAILY_SUMS_SCHEMA = (f"date_id INT, cities BIGINT, small DECIMAL(38,{MEAN_SCALE}), large DOUBLE, valued BIGINT, "
+                     "endless_high BIGINT, endless_low BIGINT")
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema: str,
@@ -199,6 +201,9 @@ def streaming_dimension_growth(spark: SparkSession, folder: str, root: str | Non
 #: What the state store keeps of a city: its best row of each day.
 _DAYS = np.dtype([("day", "i4"), ("id", "i8"), ("temp", "f8")])
 
+#: Counts kept beside a day's sums, and the value that each counts.
+_ENDLESS = {"endless_high": math.inf, "endless_low": -math.inf}
+
 
 def _revise(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Fold a city's new rows into its state; gives the values to add to the series (sign 1) and to take back (-1).
@@ -242,11 +247,14 @@ def start_daily_means(observations: DataFrame, root: str, available_now: bool =
         last = store.noted("last batch")
         if last is not None and last >= batch_id:
             return
-        signed = mean_parts(F.col("temp") * F.col("sign"))
+        signed = mean_parts(F.when(F.abs("temp") < math.inf, F.col("temp") * F.col("sign")))
         signed["valued"] = F.coalesce(F.sum(F.when(finite_or_null("temp").isNotNull(), F.col("sign"))), F.lit(0))
+        # counted, because a sum never gets rid of an infinite value
+        signed |= {name: F.sum(F.when(F.col("temp") == value, F.col("sign")).otherwise(0)) for name, value in _ENDLESS.items()}
         new = batch.groupBy("date_id").agg(F.sum("sign").alias("cities"), *[part.alias(name) for name, part in signed.items()])
         sums = read_state(store, "daily_sums", DAILY_SUMS_SCHEMA).unionByName(new)
-        sums = sums.groupBy("date_id").agg(F.sum("cities").alias("cities"), *sum_parts()).filter("cities <> 0")
+        sums = sums.groupBy("date_id").agg(F.sum("cities").alias("cities"), *sum_parts(),
+                                          *[F.sum(name).alias(name) for name in _ENDLESS]).filter("cities <> 0")
         with store.changes():
             store.store("daily_sums", sums.coalesce(1))  # one row per day of the calendar at most
             store.note("last batch", batch_id)
@@ -256,7 +264,8 @@ def start_daily_means(observations: DataFrame, root: str, available_now: bool =
 
 def daily_means_state(spark: SparkSession, root: str) -> DataFrame:
     sums = read_state(TableStore(spark, root), "daily_sums", DAILY_SUMS_SCHEMA)
-    return sums.select(full_date_of("date_id").alias("date"), "cities", saved_mean().alias("avg_temp"))
+    endless = sum(F.when(F.col(name) > 0, value).otherwise(0.0) for name, value in _ENDLESS.items())  # NaN if both occur
+    return sums.select(full_date_of("date_id").alias("date"), "cities", (saved_mean() + endless).alias("avg_temp"))
 
 
 def streaming_daily_means(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -47,6 +47,14 @@ def test_fetch_saved_once(spark):
     assert all("key=" not in r[2] for r in first)
 
 
+def test_reply_ids_never_start_again(spark):
+    plan = spark.range(50).selectExpr("string(id) AS city", "date'2024-01-04' AS window_start", "date'2024-01-08' AS window_end",
+                                      "'/timeline' AS request_path", "'q' AS query")
+    first, second = (sorted(r[0] for r in fetch_responses(plan, CountingTransport(), scratch_path(spark, f"fetch-ids-{k}"), parallelism=3)
+                            .select("response_id").collect()) for k in range(2))
+    assert len(set(first)) == len(set(second)) == 50 and 0 < first[-1] < second[0]
+
+
 def test_previews_isolate_failures(spark):
     ok = spark.range(1200).toDF("n")
 

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer for any batch split and arrival
 order, and survive a stop and restart without losing or repeating rows."""
 
+import datetime as dt
+import math
 import tempfile
 
 import pyarrow.parquet as pq
@@ -52,6 +54,20 @@ def test_daily_means_and_city_growth_split_batches(spark, root):
                 duck_result(f"{root}/odd", jobs.STREAMING_DIMENSION_GROWTH_SQL), rel=0.0)
 
 
+def test_a_revision_takes_back_any_reading(spark):
+    # made up: the first file holds readings that the second corrects
+    time, day = dt.datetime(2024, 5, 2), dt.date(2024, 5, 1)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    readings = [[(1, "A", math.inf), (2, "B", 20.0), (3, "C", -math.inf), (4, "D", math.nan)], [(5, "A", 10.0), (6, "C", 30.0)]]
+    state, seen = scratch_path(spark, "stream-endless-test"), []
+    for i, rows in enumerate(readings):
+        part = spark.createDataFrame([(k, city, "X", day, temp, "Rain", None, time) for k, city, temp in rows], STAGE_SCHEMA)
+        pq.write_table(part.toArrow(), f"{folder}/observations-{i:03d}.parquet")
+        jobs.start_daily_means(jobs.stream_table(spark, folder, "observations", STAGE_SCHEMA), state).awaitTermination()
+        seen.append(jobs.daily_means_state(spark, state).first())
+    assert math.isnan(seen[0]["avg_temp"]) and tuple(seen[1]) == (day, 4, 20.0)
+
+
 def test_reply_ingest_and_reject_counts_with_restart(spark, root):
     folder = land(spark, root, "weather_responses", RESPONSES_SCHEMA, 3, descending=False)
     staged, counts = scratch_path(spark, "stream-ingest-test"), scratch_path(spark, "stream-rejects-test")
