@@ -256,7 +256,7 @@ def start_daily_means(observations: DataFrame, root: str, available_now: bool =
         sums = sums.groupBy("date_id").agg(F.sum("cities").alias("cities"), *sum_parts(),
                                           *[F.sum(name).alias(name) for name in _ENDLESS]).filter("cities <> 0")
         with store.changes():
-            store.store("daily_sums", sums.coalesce(1))  # one row per day of the calendar at most
+            store.store("daily_sums", sums.repartition(1))  # one row per day of the calendar at most
             store.note("last batch", batch_id)
 
     return _start(changes, root, handle, available_now)

@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from starloom.session import scratch_path
+from starloom.sources.snapshots import TableStore
 from starloom.sources.tables import RESPONSES_SCHEMA, STAGE_SCHEMA
 from starloom.streaming import jobs
 from tests.oracle import assert_same, duck_result
@@ -68,6 +69,18 @@ def test_a_revision_takes_back_any_reading(spark):
     assert math.isnan(seen[0]["avg_temp"]) and tuple(seen[1]) == (day, 4, 20.0)
 
 
+def test_daily_sums_are_added_up_in_many_tasks(spark, root, monkeypatch):
+    plans, store = [], TableStore.store
+
+    def noted(self, table, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        store(self, table, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "store", noted)
+    assert jobs.streaming_daily_means(spark, f"{root}/odd").count() > 0
+    assert plans and not any("Repartition 1, false" in plan for plan in plans)  # only the sums, once ready, go to one task
+
+
 def test_reply_ingest_and_reject_counts_with_restart(spark, root):
     folder = land(spark, root, "weather_responses", RESPONSES_SCHEMA, 3, descending=False)
     staged, counts = scratch_path(spark, "stream-ingest-test"), scratch_path(spark, "stream-rejects-test")
