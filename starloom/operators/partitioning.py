@@ -20,3 +20,11 @@ def ensure_parallel(df: DataFrame, minimum: int | None = None, key: str | None =
     if df.rdd.getNumPartitions() >= n:
         return df
     return df.repartition(n, key) if key else df.repartition(n)
+
+
+def tasks_for(df: DataFrame, rows: int = 200_000) -> int:
+    """How many tasks hold about ``rows`` rows of ``df`` each; no fewer than can run at once.
+
+    Meant for tables read straight from Parquet, whose row count Spark takes from the file footers.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))

@@ -10,6 +10,7 @@ from starloom.functions.dates import date_id_of
 from starloom.functions.stats import approx_distinct, nan_sql
 from starloom.operators.cleaning import drop_copies
 from starloom.operators.joins import bounded_broadcast
+from starloom.operators.partitioning import tasks_for
 from starloom.operators.similar_names import nearest_names
 from starloom.operators.stage import (STAGE_COLUMNS, cities_with_country, first_failed_rule,
                                       latest_per_grain, usable)
@@ -44,15 +45,16 @@ GROUP BY city HAVING count(DISTINCT country) >= 2"""
 def unresolved_rows(stage: DataFrame) -> DataFrame:
     """Stage rows (one per id) that a full reload would not load, with the first reason.
 
-    The latest id of each city-day comes from an aggregate over the scan, so no
-    step gathers a city's rows: the joins on a city's days and on the list
-    of cities with a country can both be split where a city is large.
+    Only rows that pass all rules on their own columns depend on their city's country and on later
+    revisions.  So both are first found per city-day, and then joined to the rows at once: no step gathers
+    a city's rows, and more rows mean more tasks.
     """
+    tasks = tasks_for(stage)
     sound = first_failed_rule(F.lit(True)).isNull()
-    top = stage.filter(sound).groupBy("city", "date").agg(F.max("id").alias("_top"))
     has = cities_with_country(stage).withColumn("_has_city_row", F.lit(True))
+    top = stage.filter(sound).groupBy("city", "date").agg(F.max("id").alias("_top")).join(has, "city", "left")
     reason = first_failed_rule(F.coalesce(F.col("_has_city_row"), F.lit(False)))
-    r = (stage.join(top, ["city", "date"], "left").join(has, "city", "left")
+    r = (stage.repartition(tasks, "city", "date").join(top.repartition(tasks, "city", "date"), ["city", "date"], "left")
          .withColumn("reason", F.coalesce(reason, F.when(F.col("id") < F.col("_top"), F.lit("superseded")))))
     # copies of one id share every rule's outcome, so only the rejected rows need deduplicating
     return drop_copies(r.filter(F.col("reason").isNotNull()).select(*STAGE_COLUMNS, "reason"))

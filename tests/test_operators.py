@@ -13,6 +13,8 @@ from starloom.functions.ranges import ALL_TEMP_RANGES, range_predicate, temp_ran
 from starloom.functions.stats import exact_mean
 from starloom.functions.text import encode_path_segment
 from starloom.operators.keys import number_rows
+from starloom.operators.partitioning import tasks_for
+from starloom.plans import stage_audit
 from starloom.plans import dashboard, stage_audit
 from starloom.plans.daily import RUN_DATE, request_plan
 from tests.oracle import duck_result
@@ -144,3 +146,12 @@ def test_means_of_any_numbers(spark):
     got = {r["k"]: r["m"] for r in spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(exact_mean("v").alias("m")).collect()}
     assert math.isnan(got.pop("both"))
     assert got == {"large": 2e21, "huge": 1e300, "largest": 1.7e308, "many": 1e19, "mixed": 500000000000.05, "none": None, "infinite": inf, "small": 0.6 / 3}
+
+
+def test_rejected_rows_of_a_large_stage_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stage_audit, "tasks_for", lambda stage: tasks_for(stage, rows=10))
+    stage = spark.range(200).selectExpr("id", "'A' city", "if(id < 190, NULL, 'X') country", "date'2024-01-01' + cast(id % 50 as int) date", "1D temp",
+                                        "'Rain' conditions", "'' description", "timestamp_ntz'2024-03-01 06:00:00' insert_time")
+    found = stage_audit.unresolved_rows(stage.union(stage))
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted((r["id"], r["reason"]) for r in found.collect()) == [(i, "superseded") for i in range(150)]
