@@ -12,13 +12,15 @@ def ensure_parallel(df: DataFrame, minimum: int | None = None, key: str | None =
     its rows there would use one core.  Inputs that are already split widely
     (the normal case on a cluster) are returned as they are, with no shuffle.
     With ``key`` the rows are hash-partitioned on it, which avoids the local
-    sort Spark adds before a round-robin repartition.
+    sort Spark adds before a round-robin repartition.  Without ``minimum`` a
+    larger input gets more tasks, not larger ones.
     """
     if df.isStreaming:
         return df  # each micro-batch is spread when it is processed
     n = minimum or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= n:
         return df
+    n = minimum or tasks_for(df)
     return df.repartition(n, key) if key else df.repartition(n)
 
 

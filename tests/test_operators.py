@@ -13,7 +13,7 @@ from starloom.functions.ranges import ALL_TEMP_RANGES, range_predicate, temp_ran
 from starloom.functions.stats import exact_mean
 from starloom.functions.text import encode_path_segment
 from starloom.operators.keys import number_rows
-from starloom.operators.partitioning import tasks_for
+from starloom.operators.partitioning import ensure_parallel, tasks_for
 from starloom.plans import stage_audit
 from starloom.plans import dashboard, stage_audit
 from starloom.plans.daily import RUN_DATE, request_plan
@@ -148,6 +148,11 @@ def test_means_of_any_numbers(spark):
     assert got == {"large": 2e21, "huge": 1e300, "largest": 1.7e308, "many": 1e19, "mixed": 500000000000.05, "none": None, "infinite": inf, "small": 0.6 / 3}
 
 
+def test_more_data_are_spread_over_more_tasks(spark):
+    few, many = spark.range(0, 100, 1, 1), spark.range(0, 1_900_000, 1, 1)
+    assert [ensure_parallel(rows, key="id").rdd.getNumPartitions() for rows in (few, many)] == [4, 10]
+
+
 def test_rejected_rows_of_a_large_stage_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(stage_audit, "tasks_for", lambda stage: tasks_for(stage, rows=10))
     stage = spark.range(200).selectExpr("id", "'A' city", "if(id < 190, NULL, 'X') country", "date'2024-01-01' + cast(id % 50 as int) date", "1D temp",
