@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import report as rep
+from starloom.operators import similar_names
 from starloom.operators.similar_names import nearest_names
 from starloom.plans import dashboard, series
 from starloom.plans.loads import full_reload
@@ -91,3 +92,11 @@ def test_nearest_names_equal_brute_force(spark):
         near = [n for n in near if n[0] == near[0][0] and n[0] <= 2]
         expected.append((name, near[0][2], near[0][0], len(near)) if near else (name, None, None, 0))
     assert sorted(map(repr, map(tuple, nearest_names(*table).collect()))) == sorted(map(repr, expected))
+
+
+def test_only_names_without_a_nearer_one_are_compared_further(spark, monkeypatch):
+    compared, search = [], similar_names._names_at
+    monkeypatch.setattr(similar_names, "_names_at", lambda asked, forms, distance: compared.append(asked.count()) or search(asked, forms, distance))
+    asked, known = (spark.createDataFrame([(n,) for n in names], "name string") for names in (["OLINDA", "Olinde", "Olimde", "Natal"], ["Olinda"]))
+    assert {r["name"]: r["distance"] for r in nearest_names(asked, known).collect()} == {"OLINDA": 0, "Olinde": 1, "Olimde": 2, "Natal": None}
+    assert compared == [4, 3, 2]
