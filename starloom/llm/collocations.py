@@ -18,6 +18,8 @@ from starloom.session import checkpointed, scratch_path
 _SHARD_WORDS, _SPLIT_BYTES = 1_000_000, 4 << 20
 #: Frequent words, and phrases of each length, that are sent to every task; beyond that each shard's are joined to it.
 _SENT = 400_000
+#: Shards in one file.  They are large rows, of which a Parquet file's writer and reader hold many at once.
+_SHARDS_PER_FILE = 8
 #: A-Z become small, and each mark that ends a piece becomes a full stop.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
@@ -69,7 +71,7 @@ def write_shards(docs: DataFrame) -> DataFrame:
     texts = in_small_batches(docs).select(F.coalesce("lang", F.lit("und")), F.col("text").cast("string"))
     path = scratch_path(docs.sparkSession, "word-numbers")
     texts.mapInArrow(shards, "shard long, lang string, stream binary, words array<binary>, counts array<long>").write.option(
-        "compression", "zstd").parquet(path)
+        "compression", "zstd").option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -159,44 +161,51 @@ def index_shards(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
     # common words get small ids, which leaves little to shuffle of the many pairs
     words = checkpointed(running_totals(checkpointed(frequent.select("*", (-F.col("n")).alias("order"), F.lit(1).cast("long").alias("one"))),
                                         ["order", "lang", "word"], {"id": "one"}).select("lang", "word", "n", (F.col("id") + 1).alias("id")))
-    shared, given = None, ["lang", "words"]
+    shared = listed = None
     if words.count() <= _SENT:
         sent: dict[str, dict[bytes, int]] = {}
         for r in words.collect():
             sent.setdefault(r["lang"], {})[bytes(r["word"])] = r["id"]
         shared = docs.sparkSession.sparkContext.broadcast(sent)
     else:
-        listed = (numbered.select("shard", "lang", "place", "word").join(words.drop("n"), ["lang", "word"])
-                  .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "id"))).alias("listed")))
-        shards, given = shards.join(listed, "shard"), ["listed.place", "listed.id"]
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep each shard's frequent words, numbered from 1 in the order of their ids, and index them."""
+        listed = numbered.select("shard", "lang", "place", "word").join(words.drop("n"), ["lang", "word"]).select(F.col("shard").alias("of"), "place", "id")
+
+    def index(shard: int, stream: bytes, place: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        """Keep a shard's frequent words, numbered from 1 in the order of their ids, and index them."""
+        order = np.argsort(ids)
+        numbers = np.zeros(int(place.max(initial=0)) + 2, np.uint32)
+        numbers[place[order] + 1] = np.arange(1, len(ids) + 1)
+        found = np.frombuffer(stream, np.uint32)
+        found = np.where(found < len(numbers), numbers[np.minimum(found, len(numbers) - 1)], 0).astype(np.uint32)
+        beside = np.pad(found > 0, 1)
+        found[~(beside[:-2] | beside[2:])] = 0  # alone, so in no phrase
+        found = np.pad(found[(found > 0) | _changes(found)], (1, 0))
+        before = PhraseIndex.of(found, longest).before
+        return pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([before.tobytes()], pa.binary()), pa.array([ids[order]], pa.list_(pa.int64()))],
+                                          ["shard", "before", "ids"])
+
+    def index_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, stream, *known in zip(*batch.columns):
-                if shared:
-                    ids = np.array([shared.value.get(known[0].as_py(), {}).get(w, 0) for w in known[1].as_py()])
-                    place = np.flatnonzero(ids)
-                    ids = ids[place]
-                else:
-                    place, ids = (np.array(k.values) for k in known)
-                if not len(ids):
-                    continue
-                order = np.argsort(ids)
-                numbers = np.zeros(int(place.max()) + 2, np.uint32)
-                numbers[place[order] + 1] = np.arange(1, len(ids) + 1)
-                found = np.frombuffer(stream.as_py(), np.uint32)
-                found = np.where(found < len(numbers), numbers[np.minimum(found, len(numbers) - 1)], 0).astype(np.uint32)
-                beside = np.pad(found > 0, 1)
-                found[~(beside[:-2] | beside[2:])] = 0  # alone, so in no phrase
-                found = np.pad(found[(found > 0) | _changes(found)], (1, 0))
-                before = PhraseIndex.of(found, longest).before
-                yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()]), pa.array([before.tobytes()], pa.binary()),
-                                                  pa.array([ids[order]], pa.list_(pa.int64()))], ["shard", "before", "ids"])
-
+            for shard, stream, lang, words in zip(*batch.columns):
+                known = shared.value.get(lang.as_py(), {})
+                ids = np.array([known.get(w, 0) for w in words.as_py()])
+                if ids.any():
+                    yield index(shard.as_py(), stream.as_py(), np.flatnonzero(ids), ids[ids > 0])
+
+    def index_listed(shard: pa.Table, own: pa.Table) -> pa.Table:
+        if not shard.num_rows or not own.num_rows:
+            return schema.empty_table()
+        return pa.Table.from_batches([index(shard["shard"][0].as_py(), shard["stream"][0].as_py(), own["place"].to_numpy(), own["id"].to_numpy())])
+
+    schema = pa.schema([("shard", pa.int64()), ("before", pa.binary()), ("ids", pa.list_(pa.int64()))])
+    columns = "shard long, before binary, ids array<long>"
+    if shared:
+        indexed = shards.select("shard", "stream", "lang", "words").mapInArrow(index_known, columns)
+    else:
+        indexed = shards.select("shard", "stream").groupBy("shard").cogroup(listed.groupBy("of")).applyInArrow(index_listed, columns)
     path = scratch_path(docs.sparkSession, "phrase-index")
-    shards.select("shard", "stream", *given).mapInArrow(index, "shard long, before binary, ids array<long>").write.option(
-        "compression", "zstd").parquet(path)
+    indexed.write.option(
+        "compression", "zstd").option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(path)
     return totals, words, docs.sparkSession.read.parquet(path)
 
 
@@ -224,7 +233,7 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
             table = frequent.select("first", "rest", "id").toPandas().to_numpy(np.int64).T
             sent[length] = docs.sparkSession.sparkContext.broadcast(table)
         else:
-            own = in_shards.join(frequent.drop("n"), ["first", "rest"]).select("shard", F.lit(length).alias("length"), "first", "rest", "id")
+            own = in_shards.join(frequent.drop("n"), ["first", "rest"]).select(F.col("shard").alias("of"), F.lit(length).alias("length"), "first", "rest", "id")
             own = checkpointed(own)
             listed = own if listed is None else listed.unionByName(own)
     return totals, found.drop("id")
@@ -232,20 +241,27 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame,
 
 def _longer_phrases(indexes: DataFrame, length: int, sent: dict, listed: DataFrame | None) -> DataFrame:
     """(shard, first, rest, n) of each shard's phrases of ``length`` words; the shorter ones are ``sent``, or ``listed`` by shard."""
-    if listed is not None:
-        lists = listed.groupBy("shard").agg(F.collect_list(F.struct("length", "first", "rest", "id")).alias("known"))
-        indexes = indexes.join(lists, "shard").select("shard", "before", "ids", "known.length", "known.first", "known.rest", "known.id")
+    def count(shard: int, before: bytes, ids: np.ndarray, own: dict[int, list[np.ndarray]]) -> pa.RecordBatch:
+        tables = [KnownPhrases(*(sent[k].value if k in sent else own[k])) for k in range(2, length)]
+        first, rest, n = PhraseIndex(np.frombuffer(before, np.uint32)).longer(ids, tables)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard)), pa.array(first), pa.array(rest), pa.array(n)], ["shard", "first", "rest", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, before, ids, *known in zip(*batch.columns):
-                lengths, *own = [np.array(k.values) for k in known] or [None]
-                tables = [KnownPhrases(*(sent[k].value if k in sent else [c[lengths == k] for c in own])) for k in range(2, length)]
-                first, rest, n = PhraseIndex(np.frombuffer(before.as_py(), np.uint32)).longer(np.array(ids.values), tables)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard.as_py())), pa.array(first), pa.array(rest), pa.array(n)],
-                                                 ["shard", "first", "rest", "n"])
-
-    return indexes.mapInArrow(count, "shard long, first long, rest long, n long")
+            for shard, before, ids in zip(*batch.columns):
+                yield count(shard.as_py(), before.as_py(), np.array(ids.values), {})
+
+    def count_listed(index: pa.Table, known: pa.Table) -> pa.Table:
+        if not index.num_rows or not known.num_rows:
+            return pa.schema([(name, pa.int64()) for name in ("shard", "first", "rest", "n")]).empty_table()
+        lengths, *columns = (known[c].to_numpy() for c in ("length", "first", "rest", "id"))
+        own = {k: [c[lengths == k] for c in columns] for k in range(2, length)}
+        return pa.Table.from_batches([count(index["shard"][0].as_py(), index["before"][0].as_py(), np.array(index["ids"][0].values), own)])
+
+    columns = "shard long, first long, rest long, n long"
+    if listed is None:
+        return indexes.mapInArrow(count_sent, columns)
+    return indexes.groupBy("shard").cogroup(listed.groupBy("of")).applyInArrow(count_listed, columns)
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:

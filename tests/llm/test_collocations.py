@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import collocations
 
@@ -51,3 +52,11 @@ def test_collocations(spark, monkeypatch, shard_words, sent):
 
 def test_no_texts(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_a_file_holds_few_shards(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "_SHARD_WORDS", 20)
+    monkeypatch.setattr("starloom.llm.batches.BATCH_BYTES", 1_000)
+    texts = spark.range(0, 600, 1, 1).selectExpr("concat('some words of text ', id) text", "'en' lang")
+    files = collocations.write_shards(texts).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(r["count"] for r in files) <= 8
