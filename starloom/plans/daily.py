@@ -32,7 +32,7 @@ def stage_replies(responses: DataFrame, warehouse: Warehouse, load_time) -> bool
     stage is replaced only when the batch has rows; otherwise the old stage
     stays.  Returns whether a batch was staged.
     """
-    classified = classify_replies(responses).persist()
+    classified = classify_replies(responses).drop("body").persist()
     accepted = classified.filter(F.col("reason").isNull())
     rejects = classified.filter(F.col("reason").isNotNull())
     batch = stage_batch(flatten_days(accepted), load_time)

@@ -20,6 +20,8 @@ from starloom.operators.partitioning import ensure_parallel
 DEFAULT_COUNTRY = "Brazil"
 # Schema-of-variant names of JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# Replies that one task parses: with its parsed days, each takes a few kilobytes.
+REPLIES_PER_TASK = 20_000
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 # A JSON number, which a quoted temperature must be: not NaN, Infinity, 30f or 0x1p3.
@@ -60,12 +62,12 @@ def _valid_day(day: Column) -> Column:
 def classify_replies(responses: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
     """Add ``days`` (the parsed day elements, NULL when absent) and ``reason``
     (NULL for an accepted reply).  Bodies are spread over the cluster first
-    when the input arrives in too few partitions.
+    when the input arrives in too few or too large partitions.
 
     The body must be one object and nothing else.
     """
     key = "response_id" if "response_id" in responses.columns else None
-    responses = ensure_parallel(responses, key=key)
+    responses = ensure_parallel(responses, key=key, rows=REPLIES_PER_TASK)
     doc, is_object = json_object(responses, body)
     days = F.try_variant_get(doc, "$[0].days", "array<variant>")
     reason = (F.when(F.col(status) != 200, F.lit("http_status"))

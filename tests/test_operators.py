@@ -17,6 +17,7 @@ from starloom.operators.partitioning import ensure_parallel, tasks_for
 from starloom.plans import stage_audit
 from starloom.plans import dashboard, stage_audit
 from starloom.plans.daily import RUN_DATE, request_plan
+from starloom.sources.replies import classify_replies
 from tests.oracle import duck_result
 
 
@@ -153,6 +154,13 @@ def test_more_data_are_spread_over_more_tasks(spark):
     assert [ensure_parallel(rows, key="id").rdd.getNumPartitions() for rows in (few, many)] == [4, 10]
 
 
+def test_large_files_are_spread_over_more_tasks(spark):
+    # made-up replies, in more files than tasks run at once
+    replies = spark.range(0, 130_000, 1, 5).selectExpr("id response_id", "'A' city", "200 status", "'{}' body")
+    assert ensure_parallel(spark.range(0, 1_900_000, 1, 5), key="id").rdd.getNumPartitions() == 10
+    assert classify_replies(replies).rdd.getNumPartitions() == 7
+
+
 def test_rejected_rows_of_a_large_stage_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(stage_audit, "tasks_for", lambda stage: tasks_for(stage, rows=10))
     stage = spark.range(200).selectExpr("id", "'A' city", "if(id < 190, NULL, 'X') country", "date'2024-01-01' + cast(id % 50 as int) date", "1D temp",
