@@ -79,7 +79,7 @@ def start_response_ingest(replies: DataFrame, root: str, available_now: bool = T
     attempt instead of adding rows twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_replies(batch).persist()
+        classified = classify_replies(batch).drop("body").persist()
         days = flatten_days(classified.filter(F.col("reason").isNull()))
         (days.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/stage"))
