@@ -97,6 +97,27 @@ def test_repeats_that_stand_twice_on_each_page():
     assert without_repeats(pages) == [f"a{i} b{i}\nc{i} d{i}\ne{i} f{i}" for i in range(200)]
 
 
+def test_size_of_a_host_changes_no_text(spark, monkeypatch):
+    # made-up pages of one host: phrases of its own, and others that few or many pages share, whole or in part
+    draw = np.random.default_rng(3)
+    phrases = [[f"p{k}w{i}" for i in range(draw.integers(4, 30))] for k in range(12)]
+    rows = []
+    for i in range(150):
+        blocks = []
+        for k in draw.choice(12, 5, p=np.arange(1, 13) / 78):
+            first = draw.integers(0, 3)
+            blocks.append(" ".join([*[f"x{draw.integers(40)}"] * draw.integers(0, 3), *phrases[k][first:], *[f"y{draw.integers(40)}"] * draw.integers(0, 3)]))
+        mark = "article" if i % 3 else "div"
+        rows.append((i, f"http://h.example/{i}", f"<{mark}><p>own{i} {'<p>'.join(blocks)}<p>end{i}</{mark}>"))
+    pages = spark.createDataFrame(rows + [(i + 150, *r[1:]) for i, r in enumerate(rows[:20])], "page_id long, url string, html string")
+    found = []
+    for size in (1 << 30, 20_000):
+        monkeypatch.setattr(page_text, "_TOGETHER", size)
+        found.append({r["page_id"]: r["text"] for r in page_text.extract_pages(pages).collect()})
+    assert found[0] == found[1]
+    assert sum(text != page_text.main_text(rows[i % 150][2]) for i, text in found[0].items() if i < 150) > 50
+
+
 def test_suffix_array():
     stream = np.random.default_rng(1).integers(0, 3, 200)
     order, shared = page_text.suffix_array(stream)
